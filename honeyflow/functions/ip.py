@@ -59,7 +59,7 @@ def cidr_bounds(cidr: Column) -> tuple[Column, Column, Column]:
     valid = F.coalesce(cidr.rlike(CIDR4_RE), F.lit(False))
     prefix = F.split(cidr, "/").getItem(1).cast("int")
     base = ipv4_to_long(F.split(cidr, "/").getItem(0))
-    size = F.shiftleft(F.lit(1).cast("bigint"), 32 - prefix)
+    size = F.pow(F.lit(2.0), F.lit(32) - prefix).cast("bigint")
     low = base - F.pmod(base, size)
     return (F.when(valid, low), F.when(valid, low + size - 1), F.when(valid, prefix))
 

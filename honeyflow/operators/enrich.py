@@ -27,7 +27,7 @@ def geo_table(geo_blocks: DataFrame) -> RangeTable:
     pieces = disjoint_ranges(
         geo_blocks, "ip_lo", "ip_hi",
         order=[F.col("ip_hi") - F.col("ip_lo"), F.col("ip_lo")],
-        payload=[F.col(c).alias(c) for c in GEO_PAYLOAD])
+        payload=GEO_PAYLOAD)
     return RangeTable(pieces, geo_blocks.count())
 
 
@@ -56,13 +56,14 @@ def add_country(df: DataFrame, ip_col: str, geo: RangeTable) -> DataFrame:
 def reputation_table(cidrs: DataFrame) -> RangeTable:
     """Valid IPv4 CIDR rules; the winner is the lowest priority, longest prefix, cidr text."""
     lo, hi, prefix = cidr_bounds(F.col("cidr"))
-    rules = cidrs.select("priority", "cidr", "reputation", "categories", "confidence",
+    rules = cidrs.select("priority", "cidr", F.col("reputation").alias("_rep"),
+                         F.col("categories").alias("_cats"), F.col("confidence").alias("_conf"),
+                         F.col("cidr").alias("_cidr"),
                          lo.alias("_rlo"), hi.alias("_rhi"), prefix.alias("_prefix"))
     pieces = disjoint_ranges(
         rules, "_rlo", "_rhi",
         order=[F.col("priority"), -F.col("_prefix"), F.col("cidr")],
-        payload=[F.col("reputation").alias("_rep"), F.col("categories").alias("_cats"),
-                 F.col("confidence").alias("_conf"), F.col("cidr").alias("_cidr")])
+        payload=["_rep", "_cats", "_conf", "_cidr"])
     return RangeTable(pieces, cidrs.count())
 
 

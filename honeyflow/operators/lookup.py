@@ -33,7 +33,7 @@ def disjoint_ranges(ranges: DataFrame, lo: str, hi: str, order: list[Column],
     ranked = clean.select(
         F.col(lo).alias("_lo"), F.col(hi).alias("_hi"),
         *[o.alias(f"_o{i}") for i, o in enumerate(order)],
-        *payload)
+        *[F.col(c) for c in payload])
     pieces = ranked.withColumn(
         "bucket", F.explode(F.sequence(F.shiftright("_lo", bucket_bits),
                                        F.shiftright("_hi", bucket_bits)))
