@@ -49,8 +49,11 @@ def severity_rank(severity: Column) -> Column:
 
 
 def rank_name(rank: Column) -> Column:
-    """Inverse of ``severity_rank``."""
-    return F.element_at(F.array(*[F.lit(n) for n in SEVERITY_ORDER]), rank + 1)
+    """Inverse of ``severity_rank``; null for a null rank."""
+    expr = F.lit(None).cast("string")
+    for i, name in reversed(list(enumerate(SEVERITY_ORDER))):
+        expr = F.when(rank == i, F.lit(name)).otherwise(expr)
+    return expr
 
 
 def is_threat(severity: Column) -> Column:
