@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters Python's str.isspace() accepts, as a Java regex class body.
-# Spark's trim() only removes spaces, so strip() needs this explicit set.
+# The characters Python's str.isspace() accepts.  Spark's trim() removes only
+# spaces by default, so strip() passes this explicit set to btrim().
 PY_WHITESPACE = (
-    "\\t\\n\\x0b\\x0c\\r\\x1c-\\x20\\x85\\xa0\\u1680\\u2000-\\u200a"
-    "\\u2028\\u2029\\u202f\\u205f\\u3000"
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
 
@@ -30,7 +31,7 @@ def decode_utf8_strict(raw: Column) -> Column:
 
 def py_strip(text: Column) -> Column:
     """Remove leading and trailing Unicode white space, like ``str.strip()``."""
-    return F.regexp_replace(text, f"^[{PY_WHITESPACE}]+|[{PY_WHITESPACE}]+$", "")
+    return F.btrim(text, F.lit(PY_WHITESPACE))
 
 
 def py_str(text: Column) -> Column:

@@ -254,10 +254,15 @@ TEMPLATES = {
 }
 
 
-def conform_all(messages: DataFrame, family: str) -> DataFrame:
-    """Typed documents of one family with ``_failed`` (null when accepted)."""
+def conform_all(messages: DataFrame, family: str, decoded: DataFrame | None = None) -> DataFrame:
+    """Typed documents of one family with ``_failed`` (null when accepted).
+
+    ``decoded`` may pass the output of ``decode_messages`` over more topics,
+    so that several families share one decoding pass.
+    """
     topics, spec = TEMPLATES[family]
-    docs = decode_messages(messages, topics).where(F.col("reject_reason").isNull())
+    source = decoded if decoded is not None else decode_messages(messages, topics)
+    docs = source.where(F.col("reject_reason").isNull() & F.col("topic").isin(*topics))
     return _conform(docs, spec)
 
 
@@ -267,9 +272,10 @@ def conform_documents(messages: DataFrame, family: str) -> DataFrame:
         .drop("_failed", "value")
 
 
-def conform_rejects(messages: DataFrame, family: str, stage: str) -> DataFrame:
+def conform_rejects(messages: DataFrame, family: str, stage: str,
+                    decoded: DataFrame | None = None) -> DataFrame:
     """Documents a template rejects, with the first failing field as the reason."""
-    bad = conform_all(messages, family).where(F.col("_failed").isNotNull())
+    bad = conform_all(messages, family, decoded).where(F.col("_failed").isNotNull())
     return bad.select(
         F.lit(stage).alias("stage"),
         F.concat_ws(":", "topic", "partition", "offset").alias("source_ref"),

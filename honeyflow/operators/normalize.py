@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from honeyflow.functions import jsonv as J
-from honeyflow.functions.frames import computed_once
+from honeyflow.functions.frames import computed_once, spread
 from honeyflow.functions.severity import firewall_severity, honeypot_severity
 from honeyflow.functions.text import decode_utf8_lossy, iso_micros, py_str, py_strip
 
@@ -57,7 +57,7 @@ def parse_cowrie(lines: DataFrame) -> DataFrame:
     """
     text = py_strip(decode_utf8_lossy(F.col("line")))
     parsed = computed_once(
-        lines.where(F.col("tag") == COWRIE_TAG)
+        spread(lines.where(F.col("tag") == COWRIE_TAG))
         .select(*LINE_ID, "ingest_time", "line", text.alias("text"))
         .withColumn("v", J.parse_object(F.col("text"))))
     fields = J.Fields(_COWRIE_KEYS)
@@ -119,7 +119,7 @@ def parse_firewall(lines: DataFrame) -> DataFrame:
     pattern = _JAVA_FLAGS + FIREWALL_PATTERN
     whole = _JAVA_FLAGS + "^(?s:.*?)" + FIREWALL_PATTERN + "(?s:.*)$"
     groups = _SEP.join(["$4", "$5", "$6", "$7", "$8", "$3", "$2"])
-    base = lines.where(F.col("tag") == FIREWALL_TAG) \
+    base = spread(lines.where(F.col("tag") == FIREWALL_TAG)) \
         .select(*LINE_ID, "ingest_time", "line", text.alias("text"))
     vendor = F.lower(F.col("text")).contains("paloalto")
     matched = vendor & F.col("text").rlike(pattern)
@@ -193,14 +193,14 @@ def collect_records(lines: DataFrame) -> DataFrame:
     text = py_strip(decode_utf8_lossy(F.col("line")))
     tag = F.col("tag")
     is_json = tag.isin(COWRIE_TAG, DIONAEA_TAG, JOURNAL_TAG)
-    base = computed_once(lines.select(
+    base = computed_once(spread(lines).select(
         "tag", *LINE_ID, "ingest_time", text.alias("text"),
         F.when(is_json, J.parse_object(text)).alias("v")))
     fields = J.Fields(["timestamp", "_SYSTEMD_UNIT", "__REALTIME_TIMESTAMP"])
     f = fields.extract(base, F.col("v"))
 
-    json_record = F.transform_values(J.object_entries(F.col("v")),
-                                     lambda _, x: J.as_text_unquoted(x))
+    # Top-level fields as text: strings unquoted, nested values as JSON.
+    json_record = F.try_variant_get(F.col("v"), "$", "map<string,string>")
     t = F.col("text")
     auth_ok = t.rlike(AUTH_RE)
     fw_ok = t.rlike(FIREWALL_SYSLOG_RE)

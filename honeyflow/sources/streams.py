@@ -8,14 +8,27 @@ from pyspark.sql import functions as F
 from honeyflow.session import configure
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.isFile(hpath)
+
+
 def read_parquet_stream(spark: SparkSession, path: str, schema=None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Tail a Parquet folder (or glob) as a stream; new files are read once each."""
+    """Tail a Parquet folder as a stream; new files are read once each.
+
+    A single file is streamed as its folder filtered to that file name.
+    """
     configure(spark)
     schema = schema or spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_file(spark, path):
+        folder, _, name = path.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder or "/")
     return reader.parquet(path)
 
 
