@@ -23,25 +23,26 @@ def related_events(events: DataFrame, lookback_s: int = 3600) -> DataFrame:
     Rows are partitioned by ``(source_ip, bucket)`` with buckets one lookback
     wide; each event also enters the next bucket as context only, so every
     frame is complete inside its partition and a hot address is spread over
-    as many tasks as it has active buckets.
+    as many tasks as it has active buckets.  Both copies come from one
+    ``explode``, so the input is read once.  Events without an address (or
+    time) get a bucket of their own and therefore an empty frame.
     """
     L = lookback_s * MICROS
-    base = events.select("event_key", "source_ip", "timestamp", "event_type",
-                         F.unix_micros("timestamp").alias("us"))
-    known = base.where(F.col("source_ip").isNotNull() & F.col("timestamp").isNotNull())
-    bucket = F.floor(F.col("us") / F.lit(L)).cast("bigint")
-    targets = known.select("*", bucket.alias("b"), F.lit(True).alias("target"))
-    context = known.select("*", (bucket + 1).alias("b"), F.lit(False).alias("target"))
+    us = F.unix_micros("timestamp")
+    known = F.col("source_ip").isNotNull() & F.col("timestamp").isNotNull()
+    bucket = F.floor(us / F.lit(L)).cast("bigint")
+    copies = F.when(known, F.array(
+        F.struct(bucket.alias("b"), F.lit(True).alias("target")),
+        F.struct((bucket + 1).alias("b"), F.lit(False).alias("target")))) \
+        .otherwise(F.array(F.struct(F.xxhash64("event_key").alias("b"), F.lit(True).alias("target"))))
+    rows = events.select("event_key", "source_ip", "timestamp", "event_type", us.alias("us"),
+                         F.inline(copies))
     w = Window.partitionBy("source_ip", "b").orderBy("us").rangeBetween(-L, -1)
-    framed = targets.unionByName(context).select(
+    framed = rows.select(
         "event_key", "source_ip", "timestamp", "target",
         F.count(F.lit(1)).over(w).alias("related_count"),
         F.array_sort(F.collect_set("event_type").over(w)).alias("related_types"))
-    found = framed.where("target").drop("target")
-    rest = base.where(F.col("source_ip").isNull() | F.col("timestamp").isNull()).select(
-        "event_key", "source_ip", "timestamp", F.lit(0).cast("bigint").alias("related_count"),
-        F.array().cast("array<string>").alias("related_types"))
-    return found.unionByName(rest)
+    return framed.where("target").drop("target")
 
 
 def historical_patterns(events: DataFrame) -> DataFrame:

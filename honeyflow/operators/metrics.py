@@ -10,7 +10,7 @@ hour).  Instead, for each tick only the first and the last sample inside
 * resets between positions ``a`` and ``b`` are ``C_b - C_a`` for the running
   sum ``C`` of the value before each drop.
 
-Each sample therefore emits about one tick per role, and an equi-join on
+Each sample therefore emits about one tick per role, and a grouping on
 ``(series, t)`` pairs first and last.  The only window function is per series,
 ordered by time, and a series holds one sample per scrape, so its size is
 bounded by the time span, not by the data set.
@@ -80,16 +80,6 @@ def last_in_range(seq: DataFrame, range_s: int, start: datetime, end: datetime,
                                        step_s * MICROS)).alias("t_us"))
 
 
-def first_in_range(seq: DataFrame, range_s: int, start: datetime, end: datetime,
-                   step_s: int = STEP_SECONDS) -> DataFrame:
-    """Per series and tick t: the earliest sample in ``(t - R, t]``."""
-    r = range_s * MICROS
-    lo = F.greatest(F.coalesce(F.col("prev_us") + r, F.col("us")), F.col("us"))
-    return seq.select("series", "pos", "us", "value", "resets",
-                      F.explode(_ticks(lo, F.col("us") + r, _micros(start), _micros(end),
-                                       step_s * MICROS)).alias("t_us"))
-
-
 def counter_increase(samples: DataFrame, series_cols: list[str], range_s: int,
                      start: datetime, end: datetime, step_s: int = STEP_SECONDS) -> DataFrame:
     """Reset-corrected, edge-extrapolated increase per series and grid tick.
@@ -100,20 +90,38 @@ def counter_increase(samples: DataFrame, series_cols: list[str], range_s: int,
     the range edges, each replaced by half the mean sample spacing when it is
     at least 1.1 times that spacing; ``head`` is capped by the time the counter
     would take to grow from zero; ``increase = delta * (span + head + tail) / span``.
+
+    Both roles of a sample are emitted in one pass and paired by a grouping on
+    ``(series, t)``; the data is already hash-partitioned by series for the
+    sequencing window, so the grouping needs no further shuffle.
     """
     seq = sequence_samples(samples, series_cols)
-    a = first_in_range(seq, range_s, start, end, step_s).select(
-        "series", "t_us", F.col("pos").alias("a_pos"), F.col("us").alias("a_us"),
-        F.col("value").alias("first"), F.col("resets").alias("a_resets"))
-    b = last_in_range(seq, range_s, start, end, step_s).select(
-        "series", "t_us", F.col("pos").alias("b_pos"), F.col("us").alias("b_us"),
-        F.col("value").alias("last"), F.col("resets").alias("b_resets"))
-    pair = a.join(b, on=["series", "t_us"]).where(F.col("b_pos") > F.col("a_pos"))
+    r = range_s * MICROS
+    start_us, end_us, step_us = _micros(start), _micros(end), step_s * MICROS
+    last_hi = F.coalesce(F.least(F.col("next_us"), F.col("us") + r), F.col("us") + r)
+    first_lo = F.greatest(F.coalesce(F.col("prev_us") + r, F.col("us")), F.col("us"))
+    roles = F.concat(
+        F.transform(_ticks(first_lo, F.col("us") + r, start_us, end_us, step_us),
+                    lambda t: F.struct(t.alias("t_us"), F.lit(True).alias("first"))),
+        F.transform(_ticks(F.col("us"), last_hi, start_us, end_us, step_us),
+                    lambda t: F.struct(t.alias("t_us"), F.lit(False).alias("first"))))
+    emitted = seq.select("series", "pos", "us", "value", "resets", F.explode(roles).alias("role"))
+    first = F.col("role.first")
+    pair = emitted.groupBy("series", F.col("role.t_us").alias("t_us")).agg(
+        F.max(F.when(first, F.col("pos"))).alias("a_pos"),
+        F.max(F.when(first, F.col("us"))).alias("a_us"),
+        F.max(F.when(first, F.col("value"))).alias("first"),
+        F.max(F.when(first, F.col("resets"))).alias("a_resets"),
+        F.max(F.when(~first, F.col("pos"))).alias("b_pos"),
+        F.max(F.when(~first, F.col("us"))).alias("b_us"),
+        F.max(F.when(~first, F.col("value"))).alias("last"),
+        F.max(F.when(~first, F.col("resets"))).alias("b_resets")
+    ).where(F.col("b_pos") > F.col("a_pos"))
     n = (F.col("b_pos") - F.col("a_pos") + 1).cast("double")
     delta = F.col("last") - F.col("first") + (F.col("b_resets") - F.col("a_resets"))
     span = (F.col("b_us") - F.col("a_us")) / F.lit(float(MICROS))
     avg = span / (n - 1)
-    head0 = (F.col("a_us") - (F.col("t_us") - range_s * MICROS)) / F.lit(float(MICROS))
+    head0 = (F.col("a_us") - (F.col("t_us") - r)) / F.lit(float(MICROS))
     tail0 = (F.col("t_us") - F.col("b_us")) / F.lit(float(MICROS))
     staged = pair.select(
         "series", "t_us", F.col("first"), delta.alias("delta"), span.alias("span"),

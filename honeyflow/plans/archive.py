@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from honeyflow.operators import documents as D
 from honeyflow.operators.enrich import add_country, geo_table
+from honeyflow.session import work_dir
+from honeyflow.sources.sinks import write_canonical
 from honeyflow.sources.tables import GEO_BLOCKS, TOPIC_MESSAGES, load
 
 
@@ -37,6 +39,20 @@ def canonical_events(messages: DataFrame, geo_blocks: DataFrame) -> DataFrame:
     return add_country(events, "source_ip", geo_table(geo_blocks)).select(*D.CANONICAL_COLUMNS)
 
 
+def canonical_table(spark: SparkSession, base: str) -> DataFrame:
+    """The canonical events written once under the shared work folder and read back.
+
+    Jobs that feed the events into several branches (self-joins, per-day
+    summaries joined back, source and destination addresses) read this table
+    instead of parsing the bus once per branch.  It is partitioned by month
+    like the stored canonical table.
+    """
+    path = work_dir(spark, "canonical")
+    write_canonical(canonical_events(load(spark, base, TOPIC_MESSAGES),
+                                     load(spark, base, GEO_BLOCKS)), path)
+    return spark.read.parquet(path).drop("month")
+
+
 def canonical_security_events(spark: SparkSession, base: str) -> DataFrame:
     """Honeypot, firewall and SIEM feeds as one typed event table with identity and country."""
     return canonical_events(load(spark, base, TOPIC_MESSAGES), load(spark, base, GEO_BLOCKS))
