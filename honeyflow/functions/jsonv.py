@@ -3,7 +3,7 @@
 Log lines and bus messages are parsed once with ``try_parse_json`` into a
 VARIANT.  Unlike ``from_json`` with a fixed schema, a variant keeps the JSON
 type of every value, so a job can tell an absent key from an explicit null and
-a JSON integer from a numeric string, which the parsers' contracts depend on.
+a JSON integer from a numeric string, which the parsers depend on.
 """
 
 from __future__ import annotations

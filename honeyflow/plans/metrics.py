@@ -150,7 +150,7 @@ def unique_source_ip_counter(spark: SparkSession, base: str) -> DataFrame:
         F.sum(F.coalesce(F.col("n"), F.lit(0))).over(w).cast("double").alias("value"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the ``metric_samples`` table that state what the
 # counter jobs return; the test suite compares the jobs with them.
 

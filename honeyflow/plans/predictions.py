@@ -4,7 +4,7 @@ The agent files every triaged event with its analysis.  This job learns the
 threat level from the filed event documents with Spark MLlib (hashed tokens
 of the event JSON and a multinomial logistic regression, both distributed)
 and publishes a prediction per event as ``ml-predictions`` records.
-Training uses the records whose hashed reference falls outside the held-out
+Training uses the records whose hashed event reference falls outside the held-out
 share; ``held_out`` marks the rows the model never saw, so accuracy on them is
 an honest estimate.
 """

@@ -59,7 +59,7 @@ def test_uniqueness_violations(spark):
     assert got == [("IP", "address", "1.1.1.1", 2, [1, 2])]
 
 
-def test_uniqueness_matches_reference_sql(spark, medium):
+def test_uniqueness_matches_duckdb_sql(spark, medium):
     con = duckdb.connect()
     con.sql(f"CREATE VIEW graph_vertices AS SELECT * FROM '{medium}/graph_vertices.parquet'")
     want = sorted((a, b, c, d, list(e)) for a, b, c, d, e in con.sql(ENTITY_UNIQUENESS_VIOLATIONS_SQL).fetchall())

@@ -105,7 +105,7 @@ def normalise(rows, float_cols):
     ("events_per_second_panel", {5}),
     ("top_source_ips_panel", {3}),
 ])
-def test_matches_reference_sql(spark, medium, name, float_cols):
+def test_matches_duckdb_sql(spark, medium, name, float_cols):
     job = getattr(PM, name)
     sql = getattr(PM, name.upper() + "_SQL")
     got = normalise([tuple(r) for r in job(spark, medium).collect()], float_cols)
