@@ -127,9 +127,11 @@ class Fields:
     evaluates each lookup once per row.
     """
 
-    def __init__(self, names: list[str], prefix: str = "_j"):
+    def __init__(self, names: list[str], prefix: str = "_j", typed: list[str] | None = None):
         self.names = list(dict.fromkeys(names))
         self.prefix = prefix
+        # Fields whose JSON type is staged as a column; others derive it on use.
+        self.typed = set(self.names if typed is None else typed)
 
     def _col(self, kind: str, name: str) -> str:
         return f"{self.prefix}{kind}_{self.names.index(name)}"
@@ -139,17 +141,18 @@ class Fields:
         first = df.select("*", *[
             F.try_variant_get(v, paths.get(n, path(n)), "variant").alias(self._col("f", n))
             for n in self.names])
-        return first.select("*", *[
-            c for n in self.names for c in (
-                jtype(F.col(self._col("f", n))).alias(self._col("t", n)),
-                as_string(F.col(self._col("f", n))).alias(self._col("s", n)))])
+        types = [jtype(F.col(self._col("f", n))).alias(self._col("t", n))
+                 for n in self.names if n in self.typed]
+        texts = [as_string(F.col(self._col("f", n))).alias(self._col("s", n)) for n in self.names]
+        return first.select("*", *types, *texts)
 
     def drop(self, df):
-        return df.drop(*[self._col(k, n) for n in self.names for k in ("f", "t", "s")])
+        return df.drop(*[c for c in df.columns if c.startswith(self.prefix)])
 
     def __getitem__(self, name: str) -> "Field":
-        return Field(F.col(self._col("f", name)), F.col(self._col("t", name)),
-                     F.col(self._col("s", name)))
+        f = F.col(self._col("f", name))
+        t = F.col(self._col("t", name)) if name in self.typed else jtype(f)
+        return Field(f, t, F.col(self._col("s", name)))
 
 
 class Field:
@@ -198,8 +201,9 @@ class Field:
 
     @property
     def scalar_text(self) -> Column:
-        """Any non-null scalar as text, as Python's str() of a parsed value would mostly give."""
-        return F.when(self.given, self.s)
+        """The value as text: strings unquoted, numbers and booleans as JSON text,
+        nested values as JSON; null when absent or JSON null."""
+        return self.s
 
     @property
     def json_int(self) -> Column:
@@ -207,8 +211,12 @@ class Field:
 
     @property
     def decimal(self) -> Column:
-        return (F.when(self.is_numeric, F.try_variant_get(self.f, "$", "decimal(38,6)"))
-                .when(self.is_string & self.s.rlike(NUMBER_RE), self.s.try_cast("decimal(38,6)")))
+        """JSON numbers and strings holding a JSON number, as decimal(38,6).
+
+        A number's text and a numeric string's text both follow the JSON
+        number grammar; booleans, objects and other strings do not.
+        """
+        return F.when(self.s.rlike(NUMBER_RE), self.s.try_cast("decimal(38,6)"))
 
     def whole(self, target: str = "bigint") -> Column:
         d = self.decimal

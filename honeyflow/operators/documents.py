@@ -296,7 +296,7 @@ def canonical_from_documents(docs: DataFrame) -> DataFrame:
 
     Country is left to the caller, which joins the location lookup.
     """
-    fields = J.Fields(_CANONICAL_FIELDS)
+    fields = J.Fields(_CANONICAL_FIELDS, typed=["risk_score"])
     staged = fields.extract(docs, F.col("v"))
 
     def s(name: str) -> Column:
@@ -317,7 +317,7 @@ def canonical_from_documents(docs: DataFrame) -> DataFrame:
     risk = fields["risk_score"]
     return staged.select(
         F.concat_ws(":", "topic", "partition", "offset").alias("event_key"),
-        F.coalesce(J.iso_timestamp(fields["timestamp"].text),
+        F.coalesce(J.iso_timestamp(fields["timestamp"].scalar_text),
                    J.epoch_seconds_to_ts(fields["@timestamp"].decimal),
                    F.col("timestamp")).alias("timestamp"),
         F.col("timestamp").alias("ingest_time"),

@@ -60,7 +60,7 @@ def parse_cowrie(lines: DataFrame) -> DataFrame:
         spread(lines.where(F.col("tag") == COWRIE_TAG))
         .select(*LINE_ID, "ingest_time", "line", text.alias("text"))
         .withColumn("v", J.parse_object(F.col("text"))))
-    fields = J.Fields(_COWRIE_KEYS)
+    fields = J.Fields(_COWRIE_KEYS, typed=["src_port", "dst_port"])
     f = fields.extract(parsed, F.col("v"))
     source_ip = fields["src_ip"].scalar_text
     events = f.select(
@@ -78,7 +78,7 @@ def parse_cowrie(lines: DataFrame) -> DataFrame:
         fields["eventid"].scalar_text.alias("event_type"),
         honeypot_severity(fields["eventid"].scalar_text).alias("severity"),
         F.col("text").alias("raw_log"),
-        J.iso_timestamp(fields["timestamp"].text).alias("event_time"),
+        J.iso_timestamp(fields["timestamp"].scalar_text).alias("event_time"),
         F.when(F.length("text") == 0, "empty_line")
         .when(F.col("v").isNull(), "not_json_object").alias("reject_reason"),
     )
@@ -196,7 +196,7 @@ def collect_records(lines: DataFrame) -> DataFrame:
     base = computed_once(spread(lines).select(
         "tag", *LINE_ID, "ingest_time", text.alias("text"),
         F.when(is_json, J.parse_object(text)).alias("v")))
-    fields = J.Fields(["timestamp", "_SYSTEMD_UNIT", "__REALTIME_TIMESTAMP"])
+    fields = J.Fields(["timestamp", "_SYSTEMD_UNIT", "__REALTIME_TIMESTAMP"], typed=[])
     f = fields.extract(base, F.col("v"))
 
     # Top-level fields as text: strings unquoted, nested values as JSON.
@@ -216,11 +216,11 @@ def collect_records(lines: DataFrame) -> DataFrame:
               .when((tag == AUTH_TAG) & auth_ok, auth_record)
               .when((tag == FIREWALL_TAG) & fw_ok, fw_record)
               .otherwise(failed))
-    unit = fields["_SYSTEMD_UNIT"].text
+    unit = fields["_SYSTEMD_UNIT"].scalar_text
     keep = (tag != JOURNAL_TAG) | F.coalesce(unit == "ssh.service", F.lit(False))
     out_tag = F.when(tag == JOURNAL_TAG, F.lit(AUTH_TAG)).otherwise(tag)
 
-    json_time = fields["timestamp"].text
+    json_time = fields["timestamp"].scalar_text
     syslog_text = F.when((tag == AUTH_TAG) & auth_ok, F.regexp_extract(t, AUTH_RE, 1)) \
         .when((tag == FIREWALL_TAG) & fw_ok, F.regexp_extract(t, FIREWALL_SYSLOG_RE, 1))
     journal_us = fields["__REALTIME_TIMESTAMP"].scalar_text

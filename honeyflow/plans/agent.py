@@ -19,10 +19,10 @@ BURST_SOURCE = "processed-security-events"
 def burst_input(messages: DataFrame) -> DataFrame:
     """honeypot-cowrie records as (timestamp, source_ip, event_type, severity)."""
     docs = D.decode_messages(messages, [BURST_TOPIC]).where(F.col("reject_reason").isNull())
-    fields = J.Fields(["timestamp", "source_ip", "event_type", "severity"])
+    fields = J.Fields(["timestamp", "source_ip", "event_type", "severity"], typed=[])
     staged = fields.extract(docs, F.col("v"))
     return staged.select(
-        J.iso_timestamp(fields["timestamp"].text).alias("timestamp"),
+        J.iso_timestamp(fields["timestamp"].scalar_text).alias("timestamp"),
         fields["source_ip"].scalar_text.alias("source_ip"),
         fields["event_type"].scalar_text.alias("event_type"),
         fields["severity"].scalar_text.alias("severity"))
@@ -59,7 +59,7 @@ def agent_inputs(messages: DataFrame) -> DataFrame:
         F.to_json(F.struct(*BURST_COLUMNS),
                   {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss"}).alias("event_json"))
     snaps = D.decode_messages(messages, [D.HEALTH_TOPIC]).where(F.col("reject_reason").isNull())
-    fields = J.Fields(["source_ip", "severity", "event_type"])
+    fields = J.Fields(["source_ip", "severity", "event_type"], typed=[])
     staged = fields.extract(snaps, F.col("v"))
     snap_rows = staged.select(
         F.lit(D.HEALTH_TOPIC).alias("event_source"),
