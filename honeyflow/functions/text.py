@@ -14,13 +14,20 @@ PY_WHITESPACE = (
 )
 
 
+# A noncharacter that stands in for genuine U+FFFD while invalid bytes are dropped.
+_SHIELD = "\U0010ffff"
+
+
 def decode_utf8_lossy(raw: Column) -> Column:
-    """Decode bytes as UTF-8 and drop invalid sequences.
+    """Decode bytes as UTF-8 and drop invalid sequences, like ``errors='ignore'``.
 
-    ``make_valid_utf8`` replaces each bad sequence by U+FFFD; removing those
-    replacement characters afterwards matches decoding with ``errors='ignore'``.
+    ``make_valid_utf8`` replaces each bad sequence by U+FFFD, which is then
+    removed.  ``replace`` works on the raw UTF-8 bytes, so U+FFFD characters
+    that were already in the input are shielded first and restored after.
     """
-    return F.regexp_replace(F.make_valid_utf8(raw.cast("string")), "\ufffd", "")
+    text = F.replace(raw.cast("string"), F.lit("\ufffd"), F.lit(_SHIELD))
+    cleaned = F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit(""))
+    return F.replace(cleaned, F.lit(_SHIELD), F.lit("\ufffd"))
 
 
 def decode_utf8_strict(raw: Column) -> Column:

@@ -20,29 +20,59 @@ MICROS = 1_000_000
 def related_events(events: DataFrame, lookback_s: int = 3600) -> DataFrame:
     """Count and distinct types of the same address's events in ``[t - lookback, t)``.
 
-    Rows are partitioned by ``(source_ip, bucket)`` with buckets one lookback
-    wide; each event also enters the next bucket as context only, so every
-    frame is complete inside its partition and a hot address is spread over
-    as many tasks as it has active buckets.  Both copies come from one
-    ``explode``, so the input is read once.  Events without an address (or
-    time) get a bucket of their own and therefore an empty frame.
+    Time is cut into buckets one lookback ``L`` wide, so an event's frame
+    spans its own bucket ``b`` and the one before.
+
+    * Count: within a partition of ``(source_ip, b)`` holding bucket ``b`` and a
+      context copy of bucket ``b - 1``, the count is ``#(< t) - #(< t - L)``, two
+      running counts over unbounded-preceding frames, so the work is linear
+      in the partition, not frame times rows.
+    * Types: type ``X`` occurs in the frame exactly when ``t <= max_X(b - 1) + L``
+      or ``t > min_X(b)``.  A summary per ``(source_ip, bucket, type)`` (partial
+      aggregation, so a busy address is reduced before the shuffle) is packed
+      into one row per ``(source_ip, b)`` and joined to each event once.
+
+    Events without an address or time have no related events.
     """
     L = lookback_s * MICROS
     us = F.unix_micros("timestamp")
-    known = F.col("source_ip").isNotNull() & F.col("timestamp").isNotNull()
-    bucket = F.floor(us / F.lit(L)).cast("bigint")
-    copies = F.when(known, F.array(
-        F.struct(bucket.alias("b"), F.lit(True).alias("target")),
-        F.struct((bucket + 1).alias("b"), F.lit(False).alias("target")))) \
-        .otherwise(F.array(F.struct(F.xxhash64("event_key").alias("b"), F.lit(True).alias("target"))))
-    rows = events.select("event_key", "source_ip", "timestamp", "event_type", us.alias("us"),
-                         F.inline(copies))
-    w = Window.partitionBy("source_ip", "b").orderBy("us").rangeBetween(-L, -1)
-    framed = rows.select(
-        "event_key", "source_ip", "timestamp", "target",
-        F.count(F.lit(1)).over(w).alias("related_count"),
-        F.array_sort(F.collect_set("event_type").over(w)).alias("related_types"))
-    return framed.where("target").drop("target")
+    base = events.select("event_key", "source_ip", "timestamp", "event_type", us.alias("us"),
+                         F.floor(us / F.lit(L)).cast("bigint").alias("b"))
+    known = base.where(F.col("source_ip").isNotNull() & F.col("timestamp").isNotNull())
+
+    copies = F.array(F.struct(F.col("b").alias("pb"), F.lit(True).alias("target")),
+                     F.struct((F.col("b") + 1).alias("pb"), F.lit(False).alias("target")))
+    rows = known.select("event_key", "source_ip", "timestamp", "us", F.inline(copies))
+    before = Window.partitionBy("source_ip", "pb").orderBy("us")
+    counted = rows.select(
+        "event_key", "source_ip", "timestamp", "us", F.col("pb").alias("b"), "target",
+        (F.count(F.lit(1)).over(before.rangeBetween(Window.unboundedPreceding, -1))
+         - F.count(F.lit(1)).over(before.rangeBetween(Window.unboundedPreceding, -L - 1)))
+        .alias("related_count")).where("target").drop("target")
+
+    per_type = known.where(F.col("event_type").isNotNull()) \
+        .groupBy("source_ip", "b", "event_type") \
+        .agg(F.min("us").alias("first_us"), F.max("us").alias("last_us"))
+    marks = per_type.select("source_ip", "b", F.struct(
+        F.col("event_type").alias("t"), F.col("first_us").alias("since"),
+        F.lit(None).cast("bigint").alias("until")).alias("m")).unionByName(
+        per_type.select("source_ip", (F.col("b") + 1).alias("b"), F.struct(
+            F.col("event_type").alias("t"), F.lit(None).cast("bigint").alias("since"),
+            (F.col("last_us") + L).alias("until")).alias("m")))
+    packed = marks.groupBy("source_ip", "b").agg(F.collect_list("m").alias("marks"))
+
+    joined = counted.join(packed, ["source_ip", "b"], "left")
+    t = F.col("us")
+    active = F.filter(F.coalesce("marks", F.array().cast(packed.schema["marks"].dataType)),
+                      lambda m: (m["since"].isNotNull() & (t > m["since"]))
+                      | (m["until"].isNotNull() & (t <= m["until"])))
+    found = joined.select(
+        "event_key", "source_ip", "timestamp", F.col("related_count").cast("bigint"),
+        F.array_sort(F.array_distinct(F.transform(active, lambda m: m["t"]))).alias("related_types"))
+    rest = base.where(F.col("source_ip").isNull() | F.col("timestamp").isNull()).select(
+        "event_key", "source_ip", "timestamp", F.lit(0).cast("bigint").alias("related_count"),
+        F.array().cast("array<string>").alias("related_types"))
+    return found.unionByName(rest)
 
 
 def historical_patterns(events: DataFrame) -> DataFrame:
