@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from honeyflow.functions import jsonv as J
 from honeyflow.operators import documents as D
-from honeyflow.operators.correlate import BURST_COLUMNS, correlate_bursts
-from honeyflow.operators.enrich import agent_reputation
-from honeyflow.operators.triage import action_id, analyse, complete_actions, top_severity, triage
+from honeyflow.operators import agent as A
+from honeyflow.operators.correlate import correlate_bursts
+from honeyflow.operators.triage import action_id, top_severity, triage
 from honeyflow.sources.tables import TOPIC_MESSAGES, load
 
 BURST_TOPIC = "honeypot-cowrie"
-BURST_SOURCE = "processed-security-events"
 
 
 def burst_input(messages: DataFrame) -> DataFrame:
@@ -37,51 +36,15 @@ def burst_correlator(spark: SparkSession, base: str) -> DataFrame:
     return bursts(load(spark, base, TOPIC_MESSAGES))
 
 
-def _burst_ref(df: DataFrame) -> F.Column:
-    return F.concat(F.date_format("window_start", "yyyy-MM-dd'T'HH:mm:ss"), F.lit("|"),
-                    F.col("source_ip"))
-
-
 def agent_inputs(messages: DataFrame) -> DataFrame:
-    """Bursts and health snapshots as the agent reads them, fields by name.
-
-    Columns: event_source, event_ref, created_at, source_ip, severity,
-    event_type_present, event_type, event_json.  Bursts carry no severity or
-    event type; snapshots are read for those fields by name.
-    """
-    b = bursts(messages)
-    burst_rows = b.select(
-        F.lit(BURST_SOURCE).alias("event_source"), _burst_ref(b).alias("event_ref"),
-        F.col("window_end").alias("created_at"), "source_ip",
-        F.lit(None).cast("string").alias("severity"),
-        F.lit(False).alias("event_type_present"),
-        F.lit(None).cast("string").alias("event_type"),
-        F.to_json(F.struct(*BURST_COLUMNS),
-                  {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss"}).alias("event_json"))
+    """Bursts and health snapshots as the agent reads them, fields by name."""
     snaps = D.decode_messages(messages, [D.HEALTH_TOPIC]).where(F.col("reject_reason").isNull())
-    fields = J.Fields(["source_ip", "severity", "event_type"], typed=[])
-    staged = fields.extract(snaps, F.col("v"))
-    snap_rows = staged.select(
-        F.lit(D.HEALTH_TOPIC).alias("event_source"),
-        F.concat_ws(":", "topic", "partition", "offset").alias("event_ref"),
-        F.col("timestamp").alias("created_at"),
-        fields["source_ip"].scalar_text.alias("source_ip"),
-        fields["severity"].scalar_text.alias("severity"),
-        (~fields["event_type"].absent).alias("event_type_present"),
-        fields["event_type"].scalar_text.alias("event_type"),
-        F.to_json(F.col("v")).alias("event_json"))
-    return burst_rows.unionByName(snap_rows)
+    return A.burst_inputs(bursts(messages)).unionByName(A.snapshot_inputs(snaps))
 
 
 def agent_events(messages: DataFrame) -> DataFrame:
     """Every burst and snapshot with its analysis, action and reputation."""
-    inputs = agent_inputs(messages)
-    category = F.when(F.col("event_type_present"), F.col("event_type")).otherwise(F.lit("unknown"))
-    analysed = analyse(inputs, F.col("severity"), category, F.col("event_type"), F.col("source_ip"))
-    rep, cats, conf = agent_reputation(F.col("source_ip"))
-    return complete_actions(analysed).select(
-        "*", rep.alias("reputation"), cats.alias("reputation_categories"),
-        conf.alias("reputation_confidence"))
+    return A.analysed(agent_inputs(messages))
 
 
 SECURITY_AGENT_COLUMNS = [
@@ -108,26 +71,12 @@ def planned_actions(spark: SparkSession, base: str) -> DataFrame:
 
 def training_records(spark: SparkSession, base: str) -> DataFrame:
     """Each triaged event with its analysis filed under ``ml-training-yyyy-MM``."""
-    ev = agent_events(load(spark, base, TOPIC_MESSAGES))
-    return ev.select(
-        F.concat(F.lit("ml-training-"), F.date_format("created_at", "yyyy-MM")).alias("index_name"),
-        "event_ref", "created_at", "event_json", "threat_level", "attack_category",
-        F.lit(1).alias("action_count"))
+    return A.training_rows(agent_events(load(spark, base, TOPIC_MESSAGES)))
 
 
-def alerts(messages: DataFrame) -> DataFrame:
+def alerts(messages: DataFrame, min_level: str = "low") -> DataFrame:
     """The alert the agent publishes for every event: ``{ts, threat_level, analysis, actions}``."""
-    ev = agent_events(messages)
-    analysis = F.struct(
-        "threat_level", "confidence", "attack_category",
-        F.array(F.struct(F.col("action_type").alias("action"), "priority", "description",
-                         "automated")).alias("recommendations"),
-        "auto_response")
-    actions = F.array(F.struct(
-        action_id(F.col("event_ref"), F.lit(0)).alias("id"), F.col("action_type").alias("type"),
-        "priority", "description", "automated", "status", "created_at", "completed_at"))
-    return ev.select("event_ref", F.col("created_at").alias("ts"), "threat_level",
-                     analysis.alias("analysis"), actions.alias("actions"))
+    return A.alert_records(agent_events(messages), min_level)
 
 
 def burst_triage_promoted(spark: SparkSession, base: str) -> DataFrame:

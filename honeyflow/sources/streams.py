@@ -48,10 +48,14 @@ def read_topics(spark: SparkSession, bootstrap_servers: str, topics: list[str],
             .select("key", "value", "topic", "partition", "offset", "timestamp"))
 
 
-def to_topic_records(df: DataFrame, topic: str, key_col: str | None = None) -> DataFrame:
+def to_topic_records(df: DataFrame, topic: str, key_col: str | None = None,
+                     timestamp_format: str | None = None) -> DataFrame:
     """Rows as bus records: JSON values with nulls kept, an optional key, a topic."""
     value_cols = [c for c in df.columns if c != key_col]
-    value = F.to_json(F.struct(*value_cols), {"ignoreNullFields": "false"})
+    options = {"ignoreNullFields": "false"}
+    if timestamp_format:
+        options["timestampFormat"] = timestamp_format
+    value = F.to_json(F.struct(*value_cols), options)
     key = F.col(key_col).cast("binary") if key_col else F.lit(None).cast("binary")
     return df.select(key.alias("key"), value.cast("binary").alias("value"),
                      F.lit(topic).alias("topic"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from honeyflow.operators import agent as A
 from honeyflow.operators import documents as D
 from honeyflow.operators import normalize as N
 from honeyflow.operators.correlate import correlate_bursts
@@ -104,9 +105,47 @@ def publish_bursts(bursts: DataFrame, topic_path: str, checkpoint: str,
                    available_now: bool = True) -> StreamingQuery:
     """Write closed bursts as JSON records to processed-security-events."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        to_topic_records(batch, "processed-security-events") \
+        to_topic_records(batch, A.BURST_SOURCE, timestamp_format=A.BURST_TIME_FORMAT) \
             .write.mode("overwrite").parquet(_folder(topic_path, batch_id))
     w = bursts.writeStream.outputMode("append").foreachBatch(handle) \
         .option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")
     return w.start()
+
+
+def _file_agent_outputs(events: DataFrame, alerts_path: str, training_path: str, batch_id: int,
+                        min_level: str) -> None:
+    A.alert_records(events, min_level).write.mode("overwrite").parquet(_folder(alerts_path, batch_id))
+    A.training_rows(events).write.mode("overwrite").partitionBy("index_name") \
+        .parquet(_folder(training_path, batch_id))
+
+
+def agent_burst_stream(burst_records: DataFrame, alerts_path: str, training_path: str,
+                       checkpoint: str, min_level: str = "low",
+                       available_now: bool = True) -> StreamingQuery:
+    """Triage bursts read from processed-security-events records as they arrive.
+
+    Alerts go to the alerts-critical folder and training records to their
+    monthly ``ml-training`` index, one folder per micro-batch, so a replayed
+    batch rewrites its alerts instead of repeating them.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        events = A.analysed(A.burst_inputs(A.bursts_from_records(batch))).persist()
+        _file_agent_outputs(events, alerts_path, training_path, batch_id, min_level)
+        events.unpersist()
+    return _start(burst_records, handle, checkpoint, available_now)
+
+
+def agent_snapshot_stream(messages: DataFrame, alerts_path: str, training_path: str,
+                          checkpoint: str, redelivery_window: str = "1 hour", min_level: str = "low",
+                          available_now: bool = True) -> StreamingQuery:
+    """Triage host health snapshots from enriched-events as they arrive (each identity once)."""
+    unique = messages.where(F.col("topic") == D.HEALTH_TOPIC) \
+        .withWatermark("timestamp", redelivery_window).dropDuplicatesWithinWatermark(D.IDENTITY)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        docs = D.decode_messages(batch, [D.HEALTH_TOPIC]).where(F.col("reject_reason").isNull())
+        events = A.analysed(A.snapshot_inputs(docs)).persist()
+        _file_agent_outputs(events, alerts_path, training_path, batch_id, min_level)
+        events.unpersist()
+    return _start(unique, handle, checkpoint, available_now)

@@ -72,3 +72,27 @@ def test_burst_stream_rows_are_batch_rows(spark, medium):
                                           "window_start timestamp, source_ip string, event_count bigint").alias("b")) \
         .select("b.*")
     assert parsed.subtract(batch.select("window_start", "source_ip", "event_count")).count() == 0
+
+
+def test_agent_streams_file_every_event_once(spark, medium):
+    messages = read_parquet_stream(spark, table_path(medium, TOPIC_MESSAGES))
+    bursts_out, ck = work_dir(spark, "pb"), work_dir(spark, "pbck")
+    P.publish_bursts(P.burst_stream(burst_input(messages)), bursts_out, ck).awaitTermination()
+    alerts_path, training_path = work_dir(spark, "alerts"), work_dir(spark, "training")
+    records = read_parquet_stream(spark, bursts_out)
+    for _ in range(2):
+        P.agent_burst_stream(records, alerts_path, training_path,
+                             bursts_out + "-agent-ck").awaitTermination()
+    P.agent_snapshot_stream(read_parquet_stream(spark, table_path(medium, TOPIC_MESSAGES)),
+                            alerts_path + "-snap", training_path + "-snap",
+                            bursts_out + "-snap-ck", redelivery_window="30 days").awaitTermination()
+    alerts = spark.read.parquet(alerts_path)
+    published = spark.read.parquet(bursts_out).count()
+    assert alerts.count() == published == alerts.select("event_ref").distinct().count()
+    batch = agent.security_agent(spark, medium)
+    snaps = batch.where(F.col("event_source") == "enriched-events")
+    assert spark.read.parquet(alerts_path + "-snap").count() == snaps.count()
+    training = spark.read.parquet(training_path)
+    assert training.count() == published
+    assert {r["index_name"] for r in training.select("index_name").distinct().collect()} <= \
+        {r["index_name"] for r in agent.training_records(spark, medium).select("index_name").distinct().collect()}
