@@ -199,8 +199,10 @@ def collect_records(lines: DataFrame) -> DataFrame:
     fields = J.Fields(["timestamp", "_SYSTEMD_UNIT", "__REALTIME_TIMESTAMP"], typed=[])
     f = fields.extract(base, F.col("v"))
 
-    # Top-level fields as text: strings unquoted, nested values as JSON.
-    json_record = F.try_variant_get(F.col("v"), "$", "map<string,string>")
+    # Top-level fields as text: strings unquoted, numbers as written, nested
+    # values as compact JSON in their original key order.  The VARIANT parse
+    # above decides validity; from_json only renders accepted objects.
+    json_record = F.from_json(F.col("text"), "map<string,string>", {"allowSingleQuotes": "false"})
     t = F.col("text")
     auth_ok = t.rlike(AUTH_RE)
     fw_ok = t.rlike(FIREWALL_SYSLOG_RE)

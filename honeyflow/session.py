@@ -8,10 +8,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs need for correct results: all times are UTC, and JSON
-# objects with a repeated key keep the last value, as Python's json module does.
+# objects with a repeated key keep the last value, as Python's json module
+# does, both when parsed to VARIANT and when read into a map.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 
 # Settings that help at scale; applied only where the session leaves them unset.
