@@ -31,78 +31,16 @@ def path(name: str) -> str:
     return "$['" + name.replace("'", "\\'") + "']"
 
 
-def field(v: Column, name: str) -> Column:
-    """The value under a top-level key as a VARIANT; SQL null when the key is absent."""
-    return F.try_variant_get(v, path(name), "variant")
-
-
-def present(v: Column, name: str) -> Column:
-    """True when the key exists, even with a JSON null value."""
-    return field(v, name).isNotNull()
-
-
 def jtype(x: Column) -> Column:
     """Spark's name for a variant value's type: STRING, BIGINT, DECIMAL(p,s), VOID, OBJECT<...>."""
     return F.schema_of_variant(x)
 
 
-def is_json_null(x: Column) -> Column:
-    return F.coalesce(F.is_variant_null(x), F.lit(False))
-
-
-def is_string(x: Column) -> Column:
-    return F.coalesce(jtype(x) == "STRING", F.lit(False))
-
-
-def is_numeric(x: Column) -> Column:
-    t = jtype(x)
-    return F.coalesce(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-                      | t.startswith("DECIMAL"), F.lit(False))
-
-
-def is_object(x: Column) -> Column:
-    return F.coalesce(jtype(x).startswith("OBJECT"), F.lit(False))
-
-
-def is_array(x: Column) -> Column:
-    return F.coalesce(jtype(x).startswith("ARRAY"), F.lit(False))
-
-
 def as_string(x: Column) -> Column:
-    """A scalar as text: strings unquoted, numbers and booleans as JSON text."""
+    """A value as text: strings unquoted, numbers and booleans as JSON text, nested as JSON."""
     return F.try_variant_get(x, "$", "string")
 
 
-def as_json_text(x: Column) -> Column:
-    """The value as JSON text; strings keep their quotes."""
-    return F.when(x.isNotNull(), F.to_json(x))
-
-
-def as_text_unquoted(x: Column) -> Column:
-    """Strings unquoted, nested values as JSON text, JSON null as SQL null."""
-    return F.when(is_json_null(x), F.lit(None).cast("string")) \
-        .when(is_string(x), as_string(x)) \
-        .otherwise(as_json_text(x))
-
-
-def json_int(x: Column) -> Column:
-    """A JSON integer that fits an int; null for strings, fractions and others."""
-    return F.when(jtype(x) == "BIGINT", F.try_variant_get(x, "$", "int"))
-
-
-def json_decimal(x: Column) -> Column:
-    """Numbers, and strings holding a JSON number, as decimal(38,6); else null."""
-    s = as_string(x)
-    return (F.when(is_numeric(x), F.try_variant_get(x, "$", "decimal(38,6)"))
-            .when(is_string(x) & s.rlike(NUMBER_RE), s.try_cast("decimal(38,6)")))
-
-
-def json_whole(x: Column, target: str = "bigint") -> Column:
-    """A whole number (JSON number or numeric string) cast to ``target``; else null."""
-    d = json_decimal(x)
-    return F.when(d == F.floor(d), d.try_cast(target))
-
-
 def iso_timestamp(text: Column) -> Column:
     """ISO-8601 text to a timestamp; text without a zone is UTC. Null if unparsable."""
     return F.when(text.rlike(ISO_TS_RE), text.try_cast("timestamp"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from honeyflow.operators import normalize as N
 from honeyflow.sources.landing import journal_unit, read_landed_lines
