@@ -91,3 +91,13 @@ def burst_triage_promoted(spark: SparkSession, base: str) -> DataFrame:
         F.col("attack_types").alias("attack_category"), priority.alias("priority"),
         F.concat(F.lit("Investigate event "), F.coalesce("attack_types", F.lit("None")),
                  F.lit(" from "), F.coalesce("source_ip", F.lit("None"))).alias("description"))
+
+
+# Jobs of this module, each (spark, data_dir) -> DataFrame.
+JOBS = [
+    "burst_correlator",
+    "security_agent",
+    "planned_actions",
+    "training_records",
+    "burst_triage_promoted",
+]

@@ -104,3 +104,16 @@ def integration_smoke_search(spark: SparkSession, base: str) -> DataFrame:
                     F.max_by(row, newest_key).alias("d")) \
         .select("total_hits", "d.partition", "d.offset", "d.timestamp", "d.source_ip",
                 "d.severity", "d.raw_log")
+
+
+# Jobs of this module, each (spark, data_dir) -> DataFrame.
+JOBS = [
+    "topic_archiver",
+    "conform_honeypot_docs",
+    "conform_firewall_docs",
+    "conform_siem_docs",
+    "canonical_security_events",
+    "siem_indicators",
+    "raw_log_search",
+    "integration_smoke_search",
+]

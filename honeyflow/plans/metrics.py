@@ -229,3 +229,16 @@ WITH s AS (
 )
 SELECT make_timestamp(t_us) AS t, threat_level, sum(v) AS value, count(*) AS series_count
 FROM latest GROUP BY ALL"""
+
+
+# Jobs of this module, each (spark, data_dir) -> DataFrame.
+JOBS = [
+    "counter_increase",
+    "events_per_second_panel",
+    "threat_level_panel",
+    "top_source_ips_panel",
+    "high_threat_events_alert",
+    "anomalous_ip_activity_alert",
+    "event_counters",
+    "unique_source_ip_counter",
+]

@@ -61,3 +61,9 @@ def ml_threat_predictions(spark: SparkSession, base: str) -> DataFrame:
     """Per-event threat predictions for the ml-predictions topic."""
     records = training_frame(agent_events(load(spark, base, TOPIC_MESSAGES))).cache()
     return predict_threats(records)
+
+
+# Jobs of this module, each (spark, data_dir) -> DataFrame.
+JOBS = [
+    "ml_threat_predictions",
+]

@@ -65,3 +65,17 @@ def approx_hourly_unique_ips(spark: SparkSession, base: str) -> DataFrame:
     """Approximate distinct source addresses per hour across all feeds."""
     out = R.approx_unique(events(spark, base), [F.window("timestamp", "1 hour").start.alias("time")])
     return out.withColumnRenamed("approx_unique", "approx_unique_ips")
+
+
+# Jobs of this module, each (spark, data_dir) -> DataFrame.
+JOBS = [
+    "events_summary_view",
+    "summary_merge",
+    "event_points",
+    "threat_points",
+    "hourly_security_events",
+    "daily_threat_trends",
+    "retention_sweep",
+    "approx_daily_unique_sources",
+    "approx_hourly_unique_ips",
+]

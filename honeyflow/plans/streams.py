@@ -138,3 +138,13 @@ def alert_hold_stream(spark: SparkSession, base: str, max_files_per_trigger: int
         return batch
     streamed = spark.read.schema(batch.schema).parquet(store).where(F.col("t") <= F.lit(since))
     return streamed.unionByName(batch.where(F.col("t") > F.lit(since)))
+
+
+# Jobs of this module, each (spark, data_dir) -> DataFrame.
+JOBS = [
+    "summary_stream",
+    "hourly_events_stream",
+    "daily_threats_stream",
+    "attack_chains_stream",
+    "alert_hold_stream",
+]
