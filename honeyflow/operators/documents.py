@@ -28,32 +28,37 @@ IDENTITY = ["topic", "partition", "offset"]
 _JSON_WS = "^[ \\t\\n\\r]+|[ \\t\\n\\r]+$"
 
 
-def decode_messages(messages: DataFrame, topics: list[str]) -> DataFrame:
+def decode_messages(messages: DataFrame, topics: list[str], keep_key: bool = False,
+                    keep_value: bool = False) -> DataFrame:
     """One row per distinct message identity of ``topics``, parsed.
 
-    Returns the identity, broker ``timestamp``, ``key_text`` (UTF-8, empty as
-    null), the raw ``value``, the parsed object ``v`` and ``reject_reason``
-    (null when accepted).  Redelivered copies are identical rows, so any one
-    of them stands for the identity; the dedup aggregates map-side first.
+    Returns the identity, broker ``timestamp``, the parsed object ``v`` and
+    ``reject_reason`` (null when accepted); ``key_text`` (UTF-8, empty as null)
+    and the raw ``value`` only when asked for, so jobs that need neither do
+    not read the key column or carry the bytes.  Redelivered copies are
+    identical rows, so any one of them stands for the identity; the dedup
+    aggregates map-side first.
     """
     picked = messages.where(F.col("topic").isin(*topics)) \
-        .select(*IDENTITY, "timestamp", "key", "value") \
+        .select(*IDENTITY, "timestamp", *(["key"] if keep_key else []), "value") \
         .dropDuplicates(IDENTITY)
     text = decode_utf8_strict(F.col("value"))
     stripped = F.regexp_replace(text, _JSON_WS, "")
-    key_text = decode_utf8_lossy(F.col("key"))
-    return computed_once(picked.select(
-        *IDENTITY, "timestamp", "value",
-        F.when(F.length(key_text) > 0, key_text).alias("key_text"),
-        J.parse_object(stripped).alias("v"),
-        stripped.alias("_text"),
-    ).withColumn(
-        "reject_reason",
-        F.when(F.col("value").isNull(), "null_value")
-        .when(F.col("_text").isNull(), "invalid_utf8")
-        .when(F.length("_text") == 0, "empty_value")
-        .when(F.col("v").isNull(), "not_json_object"),
-    ).drop("_text"))
+    extra = []
+    if keep_key:
+        key_text = decode_utf8_lossy(F.col("key"))
+        extra.append(F.when(F.length(key_text) > 0, key_text).alias("key_text"))
+    if keep_value:
+        extra.append(F.col("value"))
+    reason = (F.when(F.col("value").isNull(), "null_value")
+              .when(stripped.isNull(), "invalid_utf8")
+              .when(F.length(stripped) == 0, "empty_value"))
+    parsed = picked.select(*IDENTITY, "timestamp", *extra,
+                           J.parse_object(stripped).alias("v"), reason.alias("_reason"))
+    return computed_once(parsed.select(
+        *[c for c in parsed.columns if c != "_reason"],
+        F.coalesce(F.col("_reason"), F.when(F.col("v").isNull(), F.lit("not_json_object")))
+        .alias("reject_reason")))
 
 
 def with_metadata(docs: DataFrame) -> DataFrame:
@@ -72,7 +77,7 @@ def archive_documents(messages: DataFrame, topics: list[str] = SOURCE_TOPICS) ->
     The month comes from the broker timestamp, which stands in for the
     consumer's processing time so that reruns file every message the same way.
     """
-    ok = decode_messages(messages, topics).where(F.col("reject_reason").isNull())
+    ok = decode_messages(messages, topics, keep_key=True).where(F.col("reject_reason").isNull())
     return with_metadata(ok).select(
         F.concat(F.col("topic"), F.lit("-"), F.date_format("timestamp", "yyyy.MM")).alias("index_name"),
         "topic", "partition", "offset", F.col("key_text").alias("msg_key"), "document")
@@ -80,7 +85,7 @@ def archive_documents(messages: DataFrame, topics: list[str] = SOURCE_TOPICS) ->
 
 def message_rejects(messages: DataFrame, topics: list[str], stage: str) -> DataFrame:
     """Rejected message identities as ``(stage, source_ref, reason, raw)``."""
-    bad = decode_messages(messages, topics).where(F.col("reject_reason").isNotNull())
+    bad = decode_messages(messages, topics, keep_value=True).where(F.col("reject_reason").isNotNull())
     return bad.select(
         F.lit(stage).alias("stage"),
         F.concat_ws(":", "topic", "partition", "offset").alias("source_ref"),
@@ -261,7 +266,7 @@ def conform_all(messages: DataFrame, family: str, decoded: DataFrame | None = No
     so that several families share one decoding pass.
     """
     topics, spec = TEMPLATES[family]
-    source = decoded if decoded is not None else decode_messages(messages, topics)
+    source = decoded if decoded is not None else decode_messages(messages, topics, keep_value=True)
     docs = source.where(F.col("reject_reason").isNull() & F.col("topic").isin(*topics))
     return _conform(docs, spec)
 

@@ -74,7 +74,7 @@ def topic_archiver_stream(messages: DataFrame, archive_path: str, quarantine_pat
         .dropDuplicatesWithinWatermark(D.IDENTITY)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = D.decode_messages(batch, D.SOURCE_TOPICS).persist()
+        decoded = D.decode_messages(batch, D.SOURCE_TOPICS, keep_key=True, keep_value=True).persist()
         docs = D.with_metadata(decoded.where(F.col("reject_reason").isNull())).select(
             F.concat(F.col("topic"), F.lit("-"), F.date_format("timestamp", "yyyy.MM")).alias("index_name"),
             "topic", "partition", "offset", F.col("key_text").alias("msg_key"), "document",
