@@ -149,3 +149,22 @@ def agent_snapshot_stream(messages: DataFrame, alerts_path: str, training_path:
         _file_agent_outputs(events, alerts_path, training_path, batch_id, min_level)
         events.unpersist()
     return _start(unique, handle, checkpoint, available_now)
+
+
+def collector_stream(lines: DataFrame, archive_path: str, topics_path: str, checkpoint: str,
+                     available_now: bool = True) -> StreamingQuery:
+    """Parse, tag and route collected lines as they land.
+
+    Every record is appended to the catch-all archive (JSON lines by tag and
+    ingest date) and routed records to their topic folders, one folder per
+    micro-batch so a replay after a restart rewrites its own output.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        records = N.collect_records(batch).persist()
+        archived = records.where(F.col("destination") == "archive") \
+            .withColumn("date", F.to_date("ingest_time"))
+        archived.write.mode("overwrite").partitionBy("tag", "date").json(_folder(archive_path, batch_id))
+        records.where(F.col("destination") != "archive").write.mode("overwrite") \
+            .partitionBy("destination").parquet(_folder(topics_path, batch_id))
+        records.unpersist()
+    return _start(lines, handle, checkpoint, available_now)

@@ -96,3 +96,19 @@ def test_agent_streams_file_every_event_once(spark, medium):
     assert training.count() == published
     assert {r["index_name"] for r in training.select("index_name").distinct().collect()} <= \
         {r["index_name"] for r in agent.training_records(spark, medium).select("index_name").distinct().collect()}
+
+
+def test_collector_stream_archives_and_routes(spark, small):
+    lines = read_parquet_stream(spark, table_path(small, LOG_LINES))
+    archive_out, topics_out, ck = work_dir(spark, "ca"), work_dir(spark, "ct"), work_dir(spark, "cck")
+    for _ in range(2):
+        P.collector_stream(lines, archive_out, topics_out, ck).awaitTermination()
+    batch = ingest.log_collector(spark, small)
+    archived = spark.read.schema("destination string, file_path string, byte_offset bigint, "
+                                 "ingest_time timestamp, event_time timestamp, "
+                                 "record map<string,string>").json(archive_out)
+    routed = spark.read.parquet(topics_out)
+    assert archived.count() == batch.where(F.col("destination") == "archive").count()
+    assert routed.count() == batch.where(F.col("destination") != "archive").count()
+    assert {r["destination"] for r in routed.select("destination").distinct().collect()} <= \
+        {"honeypot-cowrie", "honeypot-dionaea", "firewall-paloalto"}
