@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from honeyflow.functions.ip import cidr_bounds, ipv4_to_long
-from honeyflow.operators.lookup import disjoint_ranges, lookup_join
+from honeyflow.operators.lookup import disjoint_ranges, lookup_join, pieces_bound
 
 MICROS = 1_000_000
 
@@ -113,7 +113,8 @@ def subnet_placement(addresses: DataFrame, vertices: DataFrame, edges: DataFrame
     ranges = subnets.select("*", lo.alias("_lo"), hi.alias("_hi"), prefix.alias("_prefix"))
     pieces = disjoint_ranges(ranges, "_lo", "_hi", order=[-F.col("_prefix"), F.col("subnet_id")],
                              payload=["subnet_id"])
-    placed = lookup_join(addresses, ipv4_to_long(F.col("address")), pieces, subnets.count())
+    placed = lookup_join(addresses, ipv4_to_long(F.col("address")), pieces,
+                         pieces_bound(ranges, "_lo", "_hi"))
 
     named = vertices.select("vertex_id", "label", F.col("props")["name"].alias("name"))
     firewalls = edges.where(F.col("type") == "PROTECTED_BY") \

@@ -6,20 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from honeyflow.functions.ip import cidr_bounds, in_private_agent_ranges, ipv4_to_long
-from honeyflow.operators.lookup import disjoint_ranges, lookup_join
+from honeyflow.operators.lookup import disjoint_ranges, lookup_join, pieces_bound
 
 GEO_PAYLOAD = ["country", "city", "latitude", "longitude"]
 
 
 class RangeTable:
-    """A lookup table resolved into disjoint pieces, with its source row count."""
+    """A lookup table resolved into disjoint pieces, with a bound on their number."""
 
-    def __init__(self, pieces: DataFrame, source_rows: int):
+    def __init__(self, pieces: DataFrame, rows_bound: int):
         self.pieces = pieces
-        self.source_rows = source_rows
+        self.rows_bound = rows_bound
 
     def join(self, df: DataFrame, key: Column) -> DataFrame:
-        return lookup_join(df, key, self.pieces, self.source_rows)
+        return lookup_join(df, key, self.pieces, self.rows_bound)
 
 
 def geo_table(geo_blocks: DataFrame) -> RangeTable:
@@ -28,7 +28,7 @@ def geo_table(geo_blocks: DataFrame) -> RangeTable:
         geo_blocks, "ip_lo", "ip_hi",
         order=[F.col("ip_hi") - F.col("ip_lo"), F.col("ip_lo")],
         payload=GEO_PAYLOAD)
-    return RangeTable(pieces, geo_blocks.count())
+    return RangeTable(pieces, pieces_bound(geo_blocks, "ip_lo", "ip_hi"))
 
 
 def enrich_geo(df: DataFrame, ip_col: str, geo: RangeTable) -> DataFrame:
@@ -36,7 +36,7 @@ def enrich_geo(df: DataFrame, ip_col: str, geo: RangeTable) -> DataFrame:
 
     A missing coordinate becomes 0.0; no block or no valid address gives null.
     """
-    pieces = RangeTable(geo.pieces.withColumn("_geo_hit", F.lit(True)), geo.source_rows)
+    pieces = RangeTable(geo.pieces.withColumn("_geo_hit", F.lit(True)), geo.rows_bound)
     joined = pieces.join(df, ipv4_to_long(F.col(ip_col)))
     found = F.col("_geo_hit").isNotNull()
     location = F.when(found, F.struct(
@@ -49,7 +49,7 @@ def enrich_geo(df: DataFrame, ip_col: str, geo: RangeTable) -> DataFrame:
 def add_country(df: DataFrame, ip_col: str, geo: RangeTable) -> DataFrame:
     """Add ``country`` of the block containing the IPv4 address in ``ip_col``."""
     slim = RangeTable(geo.pieces.select("bucket", "lo", "hi", F.col("country").alias("_country")),
-                      geo.source_rows)
+                      geo.rows_bound)
     return slim.join(df, ipv4_to_long(F.col(ip_col))).withColumnRenamed("_country", "country")
 
 
@@ -64,7 +64,7 @@ def reputation_table(cidrs: DataFrame) -> RangeTable:
         rules, "_rlo", "_rhi",
         order=[F.col("priority"), -F.col("_prefix"), F.col("cidr")],
         payload=["_rep", "_cats", "_conf", "_cidr"])
-    return RangeTable(pieces, cidrs.count())
+    return RangeTable(pieces, pieces_bound(rules, "_rlo", "_rhi"))
 
 
 def lookup_reputation(df: DataFrame, ip_col: str, table: RangeTable) -> DataFrame:

@@ -24,10 +24,19 @@ def uniqueness_violations(vertices: DataFrame, constraints=UNIQUE_KEYS) -> DataF
     ).where(F.col("vertex_count") > 1)
 
 
-def lookup_vertices(vertices: DataFrame, label: str, prop: str, values: DataFrame) -> DataFrame:
-    """Vertices of ``label`` whose ``prop`` equals one of ``values.value`` (a semi-join)."""
-    candidates = vertices.where(F.col("label") == label).select(
-        "vertex_id", "label", F.lit(prop).alias("property"), F.col("props")[prop].alias("value")) \
-        .where(F.col("value").isNotNull())
-    return candidates.join(values.select("value").distinct(), on="value", how="left_semi") \
+def lookup_vertices(vertices: DataFrame, keys: list[tuple[str, str]], values: DataFrame) -> DataFrame:
+    """Vertices whose ``(label, property)`` in ``keys`` equals a looked-up value.
+
+    ``values`` holds ``(label, property, value)``; matching is exact and
+    vertices lacking the property never match.  One semi-join on all three
+    columns serves every key.
+    """
+    candidates = None
+    for label, prop in keys:
+        part = vertices.where(F.col("label") == label).select(
+            "vertex_id", "label", F.lit(prop).alias("property"), F.col("props")[prop].alias("value")) \
+            .where(F.col("value").isNotNull())
+        candidates = part if candidates is None else candidates.unionByName(part)
+    wanted = values.where(F.col("value").isNotNull()).distinct()
+    return candidates.join(wanted, on=["label", "property", "value"], how="left_semi") \
         .select("vertex_id", "label", "property", "value")

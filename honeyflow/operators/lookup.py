@@ -56,14 +56,28 @@ def disjoint_ranges(ranges: DataFrame, lo: str, hi: str, order: list[Column],
         .select("bucket", F.col("e_lo").alias("lo"), F.col("e_hi").alias("hi"), *payload)
 
 
-def lookup_join(df: DataFrame, key: Column, table: DataFrame, source_rows: int,
+def pieces_bound(ranges: DataFrame, lo: str, hi: str, bucket_bits: int = 16) -> int:
+    """An upper bound on the rows ``disjoint_ranges`` returns, from one aggregate.
+
+    Every range is cut into one piece per bucket it spans, and each piece adds
+    at most two interval boundaries, so twice the number of (range, bucket)
+    pairs bounds the disjoint pieces.
+    """
+    spans = F.shiftright(F.col(hi), bucket_bits) - F.shiftright(F.col(lo), bucket_bits) + 1
+    total = ranges.where(F.col(lo).isNotNull() & F.col(hi).isNotNull() & (F.col(lo) <= F.col(hi))) \
+        .agg(F.coalesce(F.sum(spans), F.lit(0))).first()[0]
+    return 2 * int(total)
+
+
+def lookup_join(df: DataFrame, key: Column, table: DataFrame, rows_bound: int,
                 bucket_bits: int = 16) -> DataFrame:
     """Left-join each row of ``df`` to the disjoint piece containing ``key``.
 
-    ``source_rows`` is the size of the lookup table the pieces came from; the
-    pieces are broadcast only when it is at most ``BROADCAST_ROWS``.
+    ``rows_bound`` bounds the size of ``table`` (see ``pieces_bound``); the
+    pieces are broadcast only when it is at most ``BROADCAST_ROWS``, and
+    otherwise joined with a shuffle on the bucket.
     """
-    side = F.broadcast(table) if source_rows <= BROADCAST_ROWS else table
+    side = F.broadcast(table) if rows_bound <= BROADCAST_ROWS else table
     probe = df.withColumn("_key", key) \
         .withColumn("_bucket", F.shiftright(F.col("_key"), bucket_bits))
     joined = probe.join(

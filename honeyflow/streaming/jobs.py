@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,29 +37,37 @@ def start_parquet(df: DataFrame, path: str, checkpoint: str, available_now: bool
 class StreamOutcome:
     """What a finished run tells the repair step."""
 
-    def __init__(self, watermark: datetime | None, dropped_rows: int):
+    def __init__(self, watermark: datetime | None, dropped_rows: int, complete: bool = True):
         self.watermark = watermark
         self.dropped_rows = dropped_rows
+        # False when Spark kept only part of the run's progress history, so
+        # rows dropped in the forgotten batches cannot be ruled out.
+        self.complete = complete
 
     @classmethod
     def of(cls, query: StreamingQuery) -> "StreamOutcome":
         watermark, dropped = None, 0
-        for progress in query.recentProgress:
+        history = query.recentProgress
+        session = SparkSession.getActiveSession()
+        kept = int(session.conf.get("spark.sql.streaming.numRecentProgressUpdates", "100")) \
+            if session is not None else 100
+        for progress in history:
             wm = (progress.get("eventTime") or {}).get("watermark")
             if wm:
                 watermark = datetime.strptime(wm, "%Y-%m-%dT%H:%M:%S.%fZ").replace(tzinfo=timezone.utc)
             for op in progress.get("stateOperators") or []:
                 dropped += int(op.get("numRowsDroppedByWatermark") or 0)
-        return cls(watermark, dropped)
+        return cls(watermark, dropped, complete=len(history) < kept)
 
     def repair_since(self) -> datetime | None:
         """Earliest event time whose results the batch rerun must recompute.
 
-        None means everything: rows were dropped as late, or no watermark was
-        ever set.  Otherwise results at or after the final watermark are
-        still open in the stream's state.
+        None means everything: rows were dropped as late, the progress history
+        is incomplete, or no watermark was ever set.  Otherwise results at or
+        after the final watermark are still open in the stream's state.
         """
-        if self.dropped_rows > 0 or self.watermark is None or self.watermark.year < 1971:
+        if (self.dropped_rows > 0 or not self.complete or self.watermark is None
+                or self.watermark.year < 1971):
             return None
         return self.watermark
 
@@ -69,7 +77,7 @@ def summary_partials_stream(events: DataFrame, store: str, checkpoint: str,
     """Append one partial hourly summary per micro-batch, idempotent on the batch id.
 
     Partials are stored partitioned by ``yyyyMM`` of their date under a folder
-    per batch; ``read_summary`` merges them on read.
+    per batch; ``operators.rollups.finish_summary`` merges them on read.
     """
     def write_partial(batch: DataFrame, batch_id: int) -> None:
         partial = R.summary_partials(batch).withColumn("month", F.date_format("date", "yyyyMM"))
