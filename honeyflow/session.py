@@ -39,18 +39,19 @@ def work_dir(spark: SparkSession, name: str | None = None) -> str:
     """A fresh folder under the cluster's shared ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep streaming checkpoints write there.  On a
-    cluster the setting must name shared storage; only a local session with
-    no setting gets a temporary folder of its own.
+    cluster the setting (or a checkpoint folder set on the SparkContext) must
+    name shared storage; only a local session with neither gets a temporary
+    folder of its own, registered as the context's checkpoint folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir must name a shared folder on a cluster")
-        base = tempfile.mkdtemp(prefix="honeyflow-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="honeyflow-"))
+        base = sc.getCheckpointDir()
+    elif sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(base)
     leaf = f"{name or 'run'}-{uuid.uuid4().hex[:12]}"
     return base.rstrip("/") + "/" + leaf
