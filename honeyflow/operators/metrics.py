@@ -169,22 +169,23 @@ def tick_of(ts: Column, start_us: int, step_us: int) -> Column:
     return F.greatest(F.ceil(us / F.lit(step_us)).cast("bigint") * step_us, F.lit(start_us))
 
 
-def cumulative_on_grid(counts: DataFrame, key: str, start: datetime, end: datetime,
+def cumulative_on_grid(counts: DataFrame, keys: list[str], start: datetime, end: datetime,
                        step_s: int = STEP_SECONDS) -> DataFrame:
     """Step counts per key and tick into cumulative values at every later tick.
 
-    ``counts`` holds ``(key, t_us, n)``: ``n`` new items first counted at tick
-    ``t_us``.  A running sum per key gives the value at each counted tick; each
-    value then holds until the key's next counted tick, and is exploded over
-    those ticks after the shuffle, so the grid itself is never shuffled.
+    ``counts`` holds ``(*keys, t_us, n)``: ``n`` new items first counted at
+    tick ``t_us``.  A running sum per key gives the value at each counted
+    tick; each value then holds until the key's next counted tick, and is
+    exploded over those ticks (as timestamps, flat columns) after the
+    shuffle, so the grid itself is never shuffled.  Returns ``(*keys, t, value)``.
     """
     step_us = step_s * MICROS
     end_us = _micros(end)
-    w = Window.partitionBy(key).orderBy("t_us")
+    w = Window.partitionBy(*keys).orderBy("t_us")
     stepped = counts.select(
-        key, "t_us",
-        F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("value"),
+        *keys, "t_us",
+        F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("double").alias("value"),
         F.coalesce(F.lead("t_us").over(w), F.lit(end_us + step_us)).alias("_next"))
-    return stepped.select(
-        key, F.explode(F.sequence("t_us", F.col("_next") - step_us, F.lit(step_us).cast("bigint")))
-        .alias("t_us"), F.col("value").cast("double").alias("value"))
+    ticks = F.sequence(F.timestamp_micros("t_us"), F.timestamp_micros(F.col("_next") - step_us),
+                       F.expr(f"INTERVAL {step_s} SECONDS"))
+    return stepped.select(*keys, F.explode(ticks).alias("t"), "value")

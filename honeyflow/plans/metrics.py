@@ -119,15 +119,12 @@ def event_counters(spark: SparkSession, base: str) -> DataFrame:
     """Cumulative security event counts per severity, threat level and address at each tick."""
     ev = canonical(spark, base)
     step_us = M.STEP_SECONDS * M.MICROS
-    series = F.struct(F.col("severity"), threat_level(F.col("severity")).alias("threat_level"),
-                      F.col("source_ip")).alias("series")
-    counts = ev.select(series, M.tick_of(F.col("timestamp"), M._micros(GRID_START), step_us)
-                       .alias("t_us")) \
+    keys = ["severity", "threat_level", "source_ip"]
+    counts = ev.select("severity", threat_level(F.col("severity")).alias("threat_level"), "source_ip",
+                       M.tick_of(F.col("timestamp"), M._micros(GRID_START), step_us).alias("t_us")) \
         .where(F.col("t_us") <= M._micros(COUNTER_END)) \
-        .groupBy("series", "t_us").agg(F.count(F.lit(1)).alias("n"))
-    grid = M.cumulative_on_grid(counts, "series", GRID_START, COUNTER_END)
-    return grid.select("series.severity", "series.threat_level", "series.source_ip",
-                       F.timestamp_micros("t_us").alias("t"), "value")
+        .groupBy(*keys, "t_us").agg(F.count(F.lit(1)).alias("n"))
+    return M.cumulative_on_grid(counts, keys, GRID_START, COUNTER_END).select(*keys, "t", "value")
 
 
 def unique_source_ip_counter(spark: SparkSession, base: str) -> DataFrame:

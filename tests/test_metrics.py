@@ -78,8 +78,9 @@ def test_anomalous_ip_hold(spark):
 
 def test_event_counters_step_values(spark):
     counts = spark.createDataFrame([("a", 0, 3), ("a", 30_000_000, 2)], "k string, t_us bigint, n bigint")
-    out = M.cumulative_on_grid(counts, "k", EPOCH, EPOCH + dt.timedelta(seconds=60))
-    got = sorted((r["t_us"] // 1_000_000, r["value"]) for r in out.collect())
+    out = M.cumulative_on_grid(counts, ["k"], EPOCH, EPOCH + dt.timedelta(seconds=60))
+    base = EPOCH.replace(tzinfo=None)
+    got = sorted((int((r["t"] - base).total_seconds()), r["value"]) for r in out.collect())
     assert got == [(0, 3.0), (15, 3.0), (30, 5.0), (45, 5.0), (60, 5.0)]
 
 
