@@ -25,8 +25,10 @@ def spread(df: DataFrame) -> DataFrame:
     Parsing is CPU-bound.  A small input file can arrive as one or two splits,
     leaving most cores idle; a large input already has many more splits than
     cores, and then this is a no-op, so the shuffle only happens where it is
-    cheap.
+    cheap.  Streams are returned unchanged.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df

@@ -58,3 +58,11 @@ def test_alert_state_emits_inside_the_stream(spark, medium):
     assert streamed.count() > 0
     keys = ["alertname", "instance", "t", "state", "active_since"]
     assert streamed.select(*keys).subtract(want.select(*keys)).count() == 0
+
+
+def test_parsers_accept_streaming_input(spark, small):
+    from honeyflow.operators import normalize as N
+    from honeyflow.sources.tables import LOG_LINES, table_path
+    lines = read_parquet_stream(spark, table_path(small, LOG_LINES))
+    for parsed in (N.parse_cowrie(lines), N.parse_firewall(lines), N.collect_records(lines)):
+        assert parsed.isStreaming
