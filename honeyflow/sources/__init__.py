@@ -1,0 +1 @@
+"""Readers and writers: input tables, streams, landed files and sinks."""

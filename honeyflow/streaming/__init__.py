@@ -1,0 +1 @@
+"""Structured Streaming jobs: windowed rollups, session chains, alert state, producers."""
