@@ -27,9 +27,8 @@ MODEL_NAME = "threat-level-logreg"
 
 def training_frame(events: DataFrame) -> DataFrame:
     """Training records as (event_ref, event_source, created_at, text, label, held_out)."""
-    text = F.concat_ws(" ", F.col("event_source"), F.col("event_json"))
     held = F.pmod(F.xxhash64("event_ref"), F.lit(5)) == 0
-    return events.select("event_ref", "event_source", "created_at", text.alias("text"),
+    return events.select("event_ref", "event_source", "created_at", F.col("event_json").alias("text"),
                          F.col("threat_level").alias("label_text"), held.alias("held_out"))
 
 
@@ -42,9 +41,15 @@ def threat_model(num_features: int = 1 << 16) -> Pipeline:
     ])
 
 
-def predict_threats(records: DataFrame) -> DataFrame:
-    """Fit on the training share and predict every record."""
-    train = records.where(~F.col("held_out"))
+def filed_training_frame(filed: DataFrame) -> DataFrame:
+    """Training rows from filed ``ml-training`` records (as the agent stream writes them)."""
+    return filed.select("event_ref", "created_at", F.col("event_json").alias("text"),
+                        F.col("threat_level").alias("label_text"))
+
+
+def predict_threats(records: DataFrame, training: DataFrame | None = None) -> DataFrame:
+    """Fit on ``training`` (default: the records' training share) and predict every record."""
+    train = training if training is not None else records.where(~F.col("held_out"))
     fitted = threat_model().fit(train)
     labels = fitted.stages[0].labelsArray[0]
     scored = fitted.transform(records)
@@ -57,10 +62,16 @@ def predict_threats(records: DataFrame) -> DataFrame:
         F.lit(MODEL_NAME).alias("model"), F.lit(PREDICTION_TOPIC).alias("topic"))
 
 
-def ml_threat_predictions(spark: SparkSession, base: str) -> DataFrame:
-    """Per-event threat predictions for the ml-predictions topic."""
+def ml_threat_predictions(spark: SparkSession, base: str, filed_path: str | None = None) -> DataFrame:
+    """Per-event threat predictions for the ml-predictions topic.
+
+    With ``filed_path`` the model trains on the training records filed there
+    (Parquet, as the agent stream writes them); otherwise on the agent's
+    records outside the held-out share.
+    """
     records = training_frame(agent_events(load(spark, base, TOPIC_MESSAGES))).cache()
-    return predict_threats(records)
+    filed = filed_training_frame(spark.read.parquet(filed_path)) if filed_path else None
+    return predict_threats(records, filed)
 
 
 # Jobs of this module, each (spark, data_dir) -> DataFrame.

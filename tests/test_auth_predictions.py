@@ -52,3 +52,12 @@ def test_predictions_cover_every_event_and_hold_out(spark, medium):
                    for lvl in {r["triaged_threat_level"] for r in held}) / len(held)
     assert accuracy >= majority
     assert all(0.0 <= r["confidence"] <= 1.0 for r in rows)
+
+
+def test_predictions_from_filed_training_records(spark, small):
+    from honeyflow.plans import agent
+    from honeyflow.session import work_dir
+    path = work_dir(spark, "filed-training")
+    agent.training_records(spark, small).write.partitionBy("index_name").parquet(path)
+    out = predictions.ml_threat_predictions(spark, small, filed_path=path).collect()
+    assert out and all(r["predicted_threat_level"] in ("low", "medium", "high") for r in out)
