@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs need for correct results: all times are UTC, and JSON
 # objects with a repeated key keep the last value, as Python's json module
@@ -55,3 +55,17 @@ def work_dir(spark: SparkSession, name: str | None = None) -> str:
         sc.setCheckpointDir(base)
     leaf = f"{name or 'run'}-{uuid.uuid4().hex[:12]}"
     return base.rstrip("/") + "/" + leaf
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as read back from a Parquet copy in a fresh folder of the shared work space.
+
+    Cuts lineage: later steps reread the copy instead of computing it again,
+    whichever executors are lost.  The copy goes when the application ends.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
