@@ -20,24 +20,27 @@ WORDS_HELD = 200_000  # distinct words a task counts before it hands them on
 
 
 def with_text_columns(df: DataFrame, text: str, keep: list[str], fields: T.StructType,
-                      compute: Callable[[list[bytes]], list], piece: int = PIECE_BYTES) -> DataFrame:
+                      compute: Callable[..., list], also: tuple[str, ...] = (),
+                      piece: int = PIECE_BYTES) -> DataFrame:
     """``keep`` columns of ``df`` plus ``fields``, computed from each row's whole text.
 
-    ``compute`` takes a list of texts as bytes (null is empty) and returns one
-    array per field.  A new field replaces a kept column of the same name.
+    ``compute`` takes a list of texts as bytes (null is empty), then a list of
+    the values of each column in ``also``, and returns one array per field.
+    A new field replaces a kept column of the same name.
     One row comes out for each row that goes in.
     """
     new = {f.name.lower() for f in fields}
     keep = [c for c in keep if c.lower() not in new]
-    source = df.select(*[F.col(f"`{c}`") for c in keep],
+    source = df.select(*[F.col(f"`{c}`") for c in keep], *[F.col(f"`{c}`").alias(f"__{c}") for c in also],
                        F.coalesce(F.col(f"`{text}`").cast("binary"), F.lit(b"")).alias("__text"))
     schema = T.StructType([source.schema[c] for c in keep] + list(fields))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in pieces(batches, piece):
-            made = compute(part.column(part.num_columns - 1).to_pylist())
+            made = compute(part.column(part.num_columns - 1).to_pylist(),
+                           *[part.column(len(keep) + i).to_pylist() for i in range(len(also))])
             yield pa.RecordBatch.from_arrays(
-                part.columns[:-1] + [x if isinstance(x, (pa.Array, pa.ChunkedArray)) else pa.array(x)
+                part.columns[:len(keep)] + [x if isinstance(x, (pa.Array, pa.ChunkedArray)) else pa.array(x)
                                      for x in made], names=schema.names)
 
     return source.mapInArrow(run, schema)
