@@ -17,19 +17,3 @@ def computed_once(df: DataFrame) -> DataFrame:
     whole-stage codegen and adds no shuffle.
     """
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over all cores when its scan yields fewer splits than cores.
-
-    Parsing is CPU-bound.  A small input file can arrive as one or two splits,
-    leaving most cores idle; a large input already has many more splits than
-    cores, and then this is a no-op, so the shuffle only happens where it is
-    cheap.  Streams are returned unchanged.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

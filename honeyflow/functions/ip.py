@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 _OCTET = "(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 # Dotted quad, each octet 0-255 without leading zeros.
 IPV4_PATTERN = f"{_OCTET}(\\.{_OCTET}){{3}}"
-IPV4_RE = f"^{IPV4_PATTERN}$"
+IPV4_RE = f"^{IPV4_PATTERN}\\z"
 # IPv4 CIDR: a dotted quad and a prefix length 0-32, no spaces around.
-CIDR4_RE = f"^{IPV4_PATTERN}/(3[0-2]|[12]?[0-9])$"
+CIDR4_RE = f"^{IPV4_PATTERN}/(3[0-2]|[12]?[0-9])\\z"
 
 _H = "[0-9A-Fa-f]{1,4}"
 # IPv6 in its standard text forms, including an embedded IPv4 tail.
@@ -26,9 +26,9 @@ IPV6_RE = (
     f"|{_H}:(:{_H}){{1,6}}"
     f"|:((:{_H}){{1,7}}|:)"
     f"|({_H}:){{6}}{IPV4_PATTERN}"
-    f"|::([Ff]{{4}}(:0{{1,4}})?:)?{IPV4_PATTERN}"
-    f"|({_H}:){{1,4}}:{IPV4_PATTERN}"
-    ")$"
+    f"|::({_H}:){{0,5}}{IPV4_PATTERN}"
+    + "".join(f"|({_H}:){{{n}}}:({_H}:){{0,{5 - n}}}{IPV4_PATTERN}" for n in range(1, 6)) +
+    ")\\z"
 )
 
 

@@ -12,19 +12,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # JSON number grammar, used to accept numeric strings as numbers.
-NUMBER_RE = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_RE = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # ISO-8601 date-time text: optional time, fraction and zone.
 ISO_TS_RE = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?"
-             r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)?$")
+             r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)?\z")
 
 
 def parse_object(text: Column) -> Column:
     """Parse stripped text as one JSON object; null for anything else.
 
-    ``try_parse_json`` stops after the first value, so the text must also end
-    with the object's closing brace.
+    ``try_parse_json`` stops after the first value.  The text is therefore
+    parsed as the first element of an array whose second is the text's own
+    hash: only if one whole object comes before it do exactly these two follow.
     """
-    return F.when(text.startswith("{") & text.endswith("}"), F.try_parse_json(text))
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    alone = lambda p: ((F.try_variant_get(p, "$[1]", "bigint") == mark)
+                       & F.try_variant_get(p, "$[2]", "variant").isNull())
+    parsed = F.transform(F.array(pair), lambda p: F.when(alone(p), F.try_variant_get(p, "$[0]", "variant")))
+    return F.when(text.startswith("{") & text.endswith("}"), F.get(parsed, F.lit(0)))
 
 
 def path(name: str) -> str:
@@ -149,12 +155,17 @@ class Field:
 
     @property
     def decimal(self) -> Column:
-        """JSON numbers and strings holding a JSON number, as decimal(38,6).
+        """JSON numbers and strings holding a JSON number, as decimal(38,18), for whole numbers and times.
 
         A number's text and a numeric string's text both follow the JSON
         number grammar; booleans, objects and other strings do not.
         """
-        return F.when(self.s.rlike(NUMBER_RE), self.s.try_cast("decimal(38,6)"))
+        return F.when(self.s.rlike(NUMBER_RE), self.s.try_cast("decimal(38,18)"))
+
+    @property
+    def double(self) -> Column:
+        """The same numbers as doubles, not rounded."""
+        return F.when(self.s.rlike(NUMBER_RE), self.s.try_cast("double"))
 
     def whole(self, target: str = "bigint") -> Column:
         d = self.decimal

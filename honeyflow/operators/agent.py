@@ -37,7 +37,7 @@ def burst_inputs(bursts: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("severity"),
         F.lit(False).alias("event_type_present"),
         F.lit(None).cast("string").alias("event_type"),
-        F.to_json(F.struct(*BURST_COLUMNS), {"timestampFormat": BURST_TIME_FORMAT}).alias("event_json"))
+        F.to_json(F.struct(*BURST_COLUMNS), {"timestampFormat": BURST_TIME_FORMAT, "ignoreNullFields": "false"}).alias("event_json"))
 
 
 def bursts_from_records(records: DataFrame) -> DataFrame:

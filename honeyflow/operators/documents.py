@@ -118,7 +118,7 @@ def long_field(x: J.Field) -> tuple[Column, Column]:
 
 
 def double_field(x: J.Field) -> tuple[Column, Column]:
-    d = x.decimal.cast("double")
+    d = x.double
     return (d, x.null_or_absent | d.isNotNull())
 
 
@@ -167,11 +167,6 @@ def string_array_field(x: J.Field) -> tuple[Column, Column]:
 INDICATOR_TYPE = "array<struct<type:string,value:string,confidence:double>>"
 
 
-def _elem_field(e: Column, name: str) -> J.Field:
-    f = F.try_variant_get(e, J.path(name), "variant")
-    return J.Field(f, F.schema_of_variant(f), J.as_string(f))
-
-
 def indicators_field(x: J.Field) -> tuple[Column, Column]:
     """Array of objects with type, value and confidence; order kept."""
     arr = F.try_variant_get(x.f, "$", "array<variant>")
@@ -334,7 +329,7 @@ def canonical_from_documents(docs: DataFrame) -> DataFrame:
         F.coalesce(port("source_port"), port("src_port")).alias("source_port"),
         F.coalesce(port("destination_port"), port("dst_port")).alias("destination_port"),
         F.coalesce(s("device"), s("sensor")).alias("host"),
-        F.when(risk.is_numeric, risk.decimal.cast("double")).alias("risk_score"),
+        F.when(risk.is_numeric, risk.double).alias("risk_score"),
     )
 
 

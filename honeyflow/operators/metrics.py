@@ -18,7 +18,7 @@ bounded by the time span, not by the data set.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,6 +37,11 @@ def _micros(dt: datetime) -> int:
     return int(dt.timestamp()) * MICROS + dt.microsecond
 
 
+def in_reach(samples: DataFrame, range_s: int, start: datetime, end: datetime) -> DataFrame:
+    """The samples that a trailing range can hold at some tick; the scan skips all others."""
+    return samples.where((F.col("ts") > F.lit(start - timedelta(seconds=range_s))) & (F.col("ts") <= F.lit(end)))
+
+
 def sequence_samples(samples: DataFrame, series_cols: list[str]) -> DataFrame:
     """One row per series and time with position, neighbours and running reset sum.
 
@@ -95,7 +100,7 @@ def counter_increase(samples: DataFrame, series_cols: list[str], range_s: int,
     ``(series, t)``; the data is already hash-partitioned by series for the
     sequencing window, so the grouping needs no further shuffle.
     """
-    seq = sequence_samples(samples, series_cols)
+    seq = sequence_samples(in_reach(samples, range_s, start, end), series_cols)
     r = range_s * MICROS
     start_us, end_us, step_us = _micros(start), _micros(end), step_s * MICROS
     last_hi = F.coalesce(F.least(F.col("next_us"), F.col("us") + r), F.col("us") + r)
@@ -139,7 +144,7 @@ def counter_increase(samples: DataFrame, series_cols: list[str], range_s: int,
 def latest_values(samples: DataFrame, series_cols: list[str], lookback_s: int,
                   start: datetime, end: datetime, step_s: int = STEP_SECONDS) -> DataFrame:
     """Per series and tick: the latest sample value in ``(t - lookback, t]``."""
-    seq = sequence_samples(samples, series_cols)
+    seq = sequence_samples(in_reach(samples, lookback_s, start, end), series_cols)
     return last_in_range(seq, lookback_s, start, end, step_s).select(
         "series", F.timestamp_micros("t_us").alias("t"), "value")
 

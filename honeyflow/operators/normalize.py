@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from honeyflow.functions import jsonv as J
-from honeyflow.functions.frames import computed_once, spread
+from honeyflow.functions.frames import computed_once
 from honeyflow.functions.severity import firewall_severity, honeypot_severity
 from honeyflow.functions.text import decode_utf8_lossy, iso_micros, py_str, py_strip
 
@@ -57,7 +57,7 @@ def parse_cowrie(lines: DataFrame) -> DataFrame:
     """
     text = py_strip(decode_utf8_lossy(F.col("line")))
     parsed = computed_once(
-        spread(lines.where(F.col("tag") == COWRIE_TAG))
+        lines.where(F.col("tag") == COWRIE_TAG)
         .select(*LINE_ID, "ingest_time", "line", text.alias("text"))
         .withColumn("v", J.parse_object(F.col("text"))))
     fields = J.Fields(_COWRIE_KEYS, typed=["src_port", "dst_port"])
@@ -119,7 +119,7 @@ def parse_firewall(lines: DataFrame) -> DataFrame:
     pattern = _JAVA_FLAGS + FIREWALL_PATTERN
     whole = _JAVA_FLAGS + "^(?s:.*?)" + FIREWALL_PATTERN + "(?s:.*)$"
     groups = _SEP.join(["$4", "$5", "$6", "$7", "$8", "$3", "$2"])
-    base = spread(lines.where(F.col("tag") == FIREWALL_TAG)) \
+    base = lines.where(F.col("tag") == FIREWALL_TAG) \
         .select(*LINE_ID, "ingest_time", "line", text.alias("text"))
     vendor = F.lower(F.col("text")).contains("paloalto")
     matched = vendor & F.col("text").rlike(pattern)
@@ -154,7 +154,7 @@ SYSLOG_TIME = r"(\w{3}\s+\d{1,2}\s+\d{2}:\d{2}:\d{2})"
 AUTH_RE = "(?d)^" + SYSLOG_TIME + r"\s+(\S+)\s+(\S+):\s*(.*)"
 FIREWALL_SYSLOG_RE = "(?d)^" + SYSLOG_TIME + r"\s+(\S+)\s+(\w+):\s*(.*)"
 # Cowrie and Dionaea event time accepted by the collector's JSON parser.
-JSON_TIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]+Z$"
+JSON_TIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]+Z\z"
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 # Tags routed to a topic of the same name with '.' replaced by '-'.
 ROUTED_TAGS = [COWRIE_TAG, DIONAEA_TAG, FIREWALL_TAG]
@@ -193,7 +193,7 @@ def collect_records(lines: DataFrame) -> DataFrame:
     text = py_strip(decode_utf8_lossy(F.col("line")))
     tag = F.col("tag")
     is_json = tag.isin(COWRIE_TAG, DIONAEA_TAG, JOURNAL_TAG)
-    base = computed_once(spread(lines).select(
+    base = computed_once(lines.select(
         "tag", *LINE_ID, "ingest_time", text.alias("text"),
         F.when(is_json, J.parse_object(text)).alias("v")))
     fields = J.Fields(["timestamp", "_SYSTEMD_UNIT", "__REALTIME_TIMESTAMP"], typed=[])

@@ -11,19 +11,16 @@ byte offsets, so ``byte_offset`` is the line's position in its file.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from honeyflow.session import configure
 
-
-def _shape(df: DataFrame, tag: str) -> DataFrame:
-    return df.select(
-        F.lit(tag).alias("tag"),
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("ingest_time"),
-        F.col("value").cast("binary").alias("line"),
-        F.monotonically_increasing_id().alias("_seq"))
+LINES_AT_ONCE = 10_000
 
 
 def read_landed_lines(spark: SparkSession, path_glob: str, tag: str) -> DataFrame:
@@ -33,7 +30,10 @@ def read_landed_lines(spark: SparkSession, path_glob: str, tag: str) -> DataFram
     bounded by the file's size.
     """
     configure(spark)
-    raw = _shape(spark.read.text(path_glob), tag)
+    raw = spark.read.text(path_glob).select(
+        F.lit(tag).alias("tag"), F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("ingest_time"),
+        F.col("value").cast("binary").alias("line"), F.monotonically_increasing_id().alias("_seq"))
     w = Window.partitionBy("file_path").orderBy("_seq")
     return raw.select("tag", "file_path", (F.row_number().over(w) - 1).alias("byte_offset"),
                       "ingest_time", "line")
@@ -43,16 +43,30 @@ def stream_landed_lines(spark: SparkSession, folder: str, tag: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of files as they land in ``folder`` (streaming; each file read once).
 
-    Windows are not available on streams, so ``byte_offset`` is null here;
-    downstream identity then rests on the file path and line content.
+    A file arrives as one row and is cut into lines by one task, which gives
+    each line the same position in its file as the batch reader does.
     """
     configure(spark)
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("binaryFile").schema(
+        "path string, modificationTime timestamp, length bigint, content binary")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = _shape(reader.load(folder), tag)
-    return raw.select("tag", "file_path", F.lit(None).cast("bigint").alias("byte_offset"),
-                      "ingest_time", "line")
+    files = reader.load(folder).select("path", "modificationTime", "content")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, time, content in zip(*batch.columns):
+                lines = re.split(rb"\r\n|\n|\r", content.as_py())
+                lines = lines if lines[-1] else lines[:-1]
+                for start in range(0, len(lines), LINES_AT_ONCE):
+                    part = lines[start:start + LINES_AT_ONCE]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([path.as_py()] * len(part)), pa.array(range(start, start + len(part)), pa.int64()),
+                         pa.array([time.as_py()] * len(part), time.type), pa.array(part, pa.binary())],
+                        ["file_path", "byte_offset", "ingest_time", "line"])
+
+    lines = files.mapInArrow(cut, "file_path string, byte_offset bigint, ingest_time timestamp, line binary")
+    return lines.select(F.lit(tag).alias("tag"), "file_path", "byte_offset", "ingest_time", "line")
 
 
 def journal_unit(records: DataFrame, unit: str = "ssh.service") -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from honeyflow.operators.rollups import RETENTION
+from honeyflow.sources.streams import MICROS_FORMAT, to_topic_records
 
 
 def archive_monthly(docs: DataFrame, path: str, mode: str = "append") -> None:
@@ -28,7 +29,7 @@ def archive_all(records: DataFrame, path: str, mode: str = "append") -> None:
     """The catch-all archive: every collected record as JSON lines, by tag and ingest date."""
     records.where(F.col("destination") == "archive") \
         .withColumn("date", F.to_date("ingest_time")) \
-        .write.mode(mode).partitionBy("tag", "date").json(path)
+        .write.mode(mode).partitionBy("tag", "date").option("timestampFormat", MICROS_FORMAT).json(path)
 
 
 def route_records(records: DataFrame, path: str, mode: str = "append") -> None:
@@ -40,11 +41,7 @@ def route_records(records: DataFrame, path: str, mode: str = "append") -> None:
 def write_topic(df: DataFrame, path: str, topic: str, key_col: str | None = None,
                 mode: str = "append") -> None:
     """Rows as bus records (JSON values with nulls kept, optional key) in a topic folder."""
-    value_cols = [c for c in df.columns if c != key_col]
-    value = F.to_json(F.struct(*value_cols), {"ignoreNullFields": "false"})
-    key = F.col(key_col).cast("binary") if key_col else F.lit(None).cast("binary")
-    df.select(key.alias("key"), value.cast("binary").alias("value"), F.lit(topic).alias("topic")) \
-        .write.mode(mode).parquet(f"{path.rstrip('/')}/{topic}")
+    to_topic_records(df, topic, key_col).write.mode(mode).parquet(f"{path.rstrip('/')}/{topic}")
 
 
 def write_canonical(events: DataFrame, path: str, mode: str = "append") -> None:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from honeyflow.session import configure
 
+MICROS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"  # timestamps in JSON, with all their digits
+
 
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -49,22 +51,11 @@ def read_topics(spark: SparkSession, bootstrap_servers: str, topics: list[str],
 
 
 def to_topic_records(df: DataFrame, topic: str, key_col: str | None = None,
-                     timestamp_format: str | None = None) -> DataFrame:
-    """Rows as bus records: JSON values with nulls kept, an optional key, a topic."""
+                     timestamp_format: str = MICROS_FORMAT) -> DataFrame:
+    """Rows as bus records: JSON values with nulls and microseconds kept, an optional key, a topic."""
     value_cols = [c for c in df.columns if c != key_col]
-    options = {"ignoreNullFields": "false"}
-    if timestamp_format:
-        options["timestampFormat"] = timestamp_format
+    options = {"ignoreNullFields": "false", "timestampFormat": timestamp_format}
     value = F.to_json(F.struct(*value_cols), options)
     key = F.col(key_col).cast("binary") if key_col else F.lit(None).cast("binary")
     return df.select(key.alias("key"), value.cast("binary").alias("value"),
                      F.lit(topic).alias("topic"))
-
-
-def write_topic_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Append one micro-batch of bus records to a topic folder, idempotent on ``batch_id``.
-
-    Each batch owns the folder ``batch_id=<n>``; a replay after a restart
-    overwrites it with the same rows instead of adding copies.
-    """
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")

@@ -4,13 +4,13 @@ Each job is a ``foreachBatch`` around the batch operators: a micro-batch is
 parsed, enriched and written to its own ``batch_id=<n>`` folder (accepted
 records and quarantined rejects alike), so a batch replayed after a restart
 overwrites its own output and the checkpoint makes the job resume where it
-stopped.  Redelivered bus messages are dropped across batches with a
-watermarked deduplication on the message identity.
+stopped.  Redelivered bus messages are dropped by comparing a batch with what
+other batches have filed, however late a copy or a first delivery arrives.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,7 +19,7 @@ from honeyflow.operators import documents as D
 from honeyflow.operators import normalize as N
 from honeyflow.operators.correlate import correlate_bursts
 from honeyflow.operators.enrich import RangeTable, enrich_geo
-from honeyflow.sources.streams import to_topic_records
+from honeyflow.sources.streams import MICROS_FORMAT, to_topic_records
 
 
 def _folder(path: str, batch_id: int) -> str:
@@ -32,6 +32,22 @@ def _start(df: DataFrame, handler, checkpoint: str, available_now: bool) -> Stre
     return w.start()
 
 
+def _filed(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """What other batches have filed under ``path``; null before the first one has."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return None
+    return spark.read.parquet(path).where(F.col("batch_id") != batch_id)
+
+
+def _without_filed(batch: DataFrame, filed: DataFrame | None, ref: Column) -> DataFrame:
+    """Messages of the batch whose reference (``topic:partition:offset``) is not filed yet."""
+    if filed is None:
+        return batch
+    named = batch.withColumn("_ref", F.concat_ws(":", "topic", "partition", "offset"))
+    return named.join(filed.select(ref.alias("_ref")), "_ref", "left_anti").drop("_ref")
+
+
 def cowrie_producer_stream(lines: DataFrame, geo: RangeTable, topic_path: str, quarantine_path: str,
                            checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Landed cowrie lines to keyed honeypot-cowrie records; rejects to quarantine."""
@@ -62,18 +78,23 @@ def firewall_producer_stream(lines: DataFrame, topic_path: str, quarantine_path:
 
 
 def topic_archiver_stream(messages: DataFrame, archive_path: str, quarantine_path: str,
-                          checkpoint: str, redelivery_window: str = "1 hour",
-                          available_now: bool = True) -> StreamingQuery:
+                          checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Archive each source-topic message once, filed by topic and month.
 
-    Copies redelivered within ``redelivery_window`` of broker time are dropped
-    with state keyed by the message identity; the state expires with the
-    watermark, so it stays bounded.
+    A batch is compared with the archive's folders of its own topics and months
+    and with the quarantine, so redelivered copies are dropped whenever they
+    arrive, and no message is too late to be archived.
     """
-    unique = messages.withWatermark("timestamp", redelivery_window) \
-        .dropDuplicatesWithinWatermark(D.IDENTITY)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.where(F.col("topic").isin(*D.SOURCE_TOPICS)).dropDuplicates(D.IDENTITY).persist()
+        months = batch.select("topic", F.date_format("timestamp", "yyyy.MM")).distinct().collect()
+        archived, refused = _filed(spark, archive_path, batch_id), _filed(spark, quarantine_path, batch_id)
+        if archived is not None:
+            archived = archived.where(F.col("topic").isin([m[0] for m in months])
+                                      & F.col("month").cast("string").isin([m[1] for m in months]))
+        batch = _without_filed(batch, archived, F.concat_ws(":", "topic", "partition", "offset"))
+        batch = _without_filed(batch, refused, F.col("source_ref"))
         decoded = D.decode_messages(batch, D.SOURCE_TOPICS, keep_key=True, keep_value=True).persist()
         docs = D.with_metadata(decoded.where(F.col("reject_reason").isNull())).select(
             F.concat(F.col("topic"), F.lit("-"), F.date_format("timestamp", "yyyy.MM")).alias("index_name"),
@@ -86,7 +107,7 @@ def topic_archiver_stream(messages: DataFrame, archive_path: str, quarantine_pat
             F.col("reject_reason").alias("reason"), F.col("value").alias("raw")) \
             .write.mode("overwrite").parquet(_folder(quarantine_path, batch_id))
         decoded.unpersist()
-    return _start(unique, handle, checkpoint, available_now)
+    return _start(messages, handle, checkpoint, available_now)
 
 
 def burst_stream(cowrie_records: DataFrame, delay: str = "10 minutes", window: str = "5 minutes",
@@ -137,18 +158,17 @@ def agent_burst_stream(burst_records: DataFrame, alerts_path: str, training_path
 
 
 def agent_snapshot_stream(messages: DataFrame, alerts_path: str, training_path: str,
-                          checkpoint: str, redelivery_window: str = "1 hour", min_level: str = "low",
+                          checkpoint: str, min_level: str = "low",
                           available_now: bool = True) -> StreamingQuery:
     """Triage host health snapshots from enriched-events as they arrive (each identity once)."""
-    unique = messages.where(F.col("topic") == D.HEALTH_TOPIC) \
-        .withWatermark("timestamp", redelivery_window).dropDuplicatesWithinWatermark(D.IDENTITY)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
+        filed = _filed(batch.sparkSession, training_path, batch_id)
+        batch = _without_filed(batch.where(F.col("topic") == D.HEALTH_TOPIC), filed, F.col("event_ref"))
         docs = D.decode_messages(batch, [D.HEALTH_TOPIC]).where(F.col("reject_reason").isNull())
         events = A.analysed(A.snapshot_inputs(docs)).persist()
         _file_agent_outputs(events, alerts_path, training_path, batch_id, min_level)
         events.unpersist()
-    return _start(unique, handle, checkpoint, available_now)
+    return _start(messages, handle, checkpoint, available_now)
 
 
 def collector_stream(lines: DataFrame, archive_path: str, topics_path: str, checkpoint: str,
@@ -163,7 +183,7 @@ def collector_stream(lines: DataFrame, archive_path: str, topics_path: str, chec
         records = N.collect_records(batch).persist()
         archived = records.where(F.col("destination") == "archive") \
             .withColumn("date", F.to_date("ingest_time"))
-        archived.write.mode("overwrite").partitionBy("tag", "date").json(_folder(archive_path, batch_id))
+        archived.write.mode("overwrite").partitionBy("tag", "date").option("timestampFormat", MICROS_FORMAT).json(_folder(archive_path, batch_id))
         records.where(F.col("destination") != "archive").write.mode("overwrite") \
             .partitionBy("destination").parquet(_folder(topics_path, batch_id))
         records.unpersist()

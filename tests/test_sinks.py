@@ -54,7 +54,7 @@ def test_cowrie_producer_stream_resumes_without_repeats(spark, small):
 def test_topic_archiver_stream_writes_each_identity_once(spark, small):
     messages = read_parquet_stream(spark, table_path(small, TOPIC_MESSAGES))
     out, quarantine, ck = work_dir(spark, "a"), work_dir(spark, "aq"), work_dir(spark, "ack")
-    P.topic_archiver_stream(messages, out, quarantine, ck, redelivery_window="30 days").awaitTermination()
+    P.topic_archiver_stream(messages, out, quarantine, ck).awaitTermination()
     got = spark.read.parquet(out)
     assert got.count() == got.select("topic", "partition", "offset").distinct().count()
     assert got.count() == archive.topic_archiver(spark, small).count()
@@ -85,7 +85,7 @@ def test_agent_streams_file_every_event_once(spark, medium):
                              bursts_out + "-agent-ck").awaitTermination()
     P.agent_snapshot_stream(read_parquet_stream(spark, table_path(medium, TOPIC_MESSAGES)),
                             alerts_path + "-snap", training_path + "-snap",
-                            bursts_out + "-snap-ck", redelivery_window="30 days").awaitTermination()
+                            bursts_out + "-snap-ck").awaitTermination()
     alerts = spark.read.parquet(alerts_path)
     published = spark.read.parquet(bursts_out).count()
     assert alerts.count() == published == alerts.select("event_ref").distinct().count()
