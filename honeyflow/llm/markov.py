@@ -19,6 +19,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ FREQUENT = 200_000  # words whose counts every task holds
 OWN_CLASSES = 1000  # words that are a class of their own
 SHARED_CLASSES = 64
 SMOOTHING = 0.1
+CLASSES_HELD = 500_000  # words whose class a task remembers
 SEQUENCE_BYTES = 6 << 20  # class sequences worked on at once
 
 
@@ -81,27 +83,32 @@ def encode_classes(docs: DataFrame, words: WordModel, text: str, keep: list[str]
     log_weight = np.log10(words.class_weight)
     log_count = {w: math.log10(n + SMOOTHING) for w, n in words.counts.items()}
 
+    classes = dict(words.own)
+
     def compute(texts: list[bytes]) -> list:
-        sequences, rows, rare, rare_counts, ends = [], [], [], [], [0]
+        if len(classes) > CLASSES_HELD:
+            classes.clear()
+            classes.update(words.own)
+        sequences, rows, rare_words, rare_counts, ends = [], [], [], [], [0]
         for whole in texts:
             tokens = whole.lower().split()
             tokens.append(b"")
-            tally = Counter(tokens)
-            classes = {w: words.class_of(w) for w in tally}
+            distinct = set(tokens)
+            for word in distinct.difference(classes):
+                classes[word] = words.class_of(word)
             sequence = np.fromiter(map(classes.__getitem__, tokens), np.uint16, len(tokens))
+            rare = distinct.difference(log_count)
+            tally = Counter(filter(rare.__contains__, tokens)) if rare else {}
+            rare_words += tally.keys()
+            rare_counts += tally.values()
+            ends.append(len(rare_words))
             sequences.append(sequence.tobytes())
-            known = [(log_count[w], n) for w, n in tally.items() if w in log_count]
-            rows.append((len(tokens), sum(n for _, n in known), sum(x * n for x, n in known),
-                         -float(log_weight[sequence].sum())))
-            for w, n in tally.items():
-                if w not in log_count:
-                    rare.append(w)
-                    rare_counts.append(n)
-            ends.append(len(rare))
+            rows.append((len(tokens), len(tokens) - sum(tally.values()),
+                         math.fsum(map(log_count.get, tokens, repeat(0.0))), -float(log_weight[sequence].sum())))
         n_tokens, known, frequent_log, class_log = zip(*rows)
         ends = pa.array(ends, pa.int32())
         return [pa.array(sequences, pa.binary()), n_tokens, known, frequent_log, class_log,
-                pa.ListArray.from_arrays(ends, pa.array(rare, pa.binary())),
+                pa.ListArray.from_arrays(ends, pa.array(rare_words, pa.binary())),
                 pa.ListArray.from_arrays(ends, pa.array(rare_counts, pa.int64()))]
 
     fields = T._parse_datatype_string(

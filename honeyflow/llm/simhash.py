@@ -85,7 +85,7 @@ def near_pairs(prints: np.ndarray, radius: int, free: int, first: int | None = N
         a, b = order[:-1][same], order[1:][same]
         apart = root[a] != root[b]
         if apart.any():
-            root = root[spanning_links(n, root[a[apart]], root[b[apart]])]
+            root = spanning_links(n, root[a[apart]], root[b[apart]])[root]
     return root
 
 
