@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from honeyflow.llm.texts import with_text_columns, word_counts
+from honeyflow.session import written
 from honeyflow.sources.tables import load
 
 BLANKS = b" \t\n\x0b\x0c\r"
@@ -25,7 +26,9 @@ CHARACTER_CLASSES = {
     b" lower": b"abcdefghijklmnopqrstuvwxyz", b" upper": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b" digit": b"0123456789",
     b" blank": BLANKS, b" mark": b".,;:!?'\"()-", b" symbol": b"#*$%&|<>=+~^_{}[]\\/@`",
     b" other": bytes([*range(9), *range(14, 32), *range(127, 256)])}
+ALL_WORDS = b" words"
 COMMON_WORDS = 40
+COMMON_LENGTH = 8
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -60,21 +63,21 @@ def distance(p: np.ndarray, q: np.ndarray) -> float:
 def language_references(docs: DataFrame, text: str = "text", lang: str = "lang", most: int = 1000) -> dict:
     """Each language's character classes and common words, counted over all of ``docs``.
 
+    Common words are those of at most ``COMMON_LENGTH`` bytes that occur most.
     Holds the ``most`` languages with the most text; others, and documents
     without a language, are compared with the histogram of all languages.
     """
-    counts = word_counts(docs, text, lang, extra=character_classes)
-    is_class = F.substring("word", 1, 1) == F.lit(b" ")
-    counts = counts.unionByName(counts.groupBy("word").agg(F.sum("n").alias("n")).withColumn("by", F.lit(None).cast("string")))
-    order = Window.partitionBy("by", is_class).orderBy(F.desc("n"), "word")
-    ranked = (counts.groupBy("by", "word").agg(F.sum("n").alias("n"))
-              .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= COMMON_WORDS))
-    sums = counts.where(~is_class).groupBy("by").agg(F.sum("n").alias("words"))
-    largest = sums.orderBy(F.col("by").isNull().desc(), F.desc("words"), "by").limit(most + 1)
-    rows = ranked.join(F.broadcast(largest), ranked["by"].eqNullSafe(largest["by"])).select(
-        ranked["by"], "word", "n", "words").collect()
+    tally = lambda whole: {ALL_WORDS: len(whole.split())} | character_classes(whole)
+    counts = written(word_counts(docs, text, lang, longest=COMMON_LENGTH, extra=tally), "language-words")
+    counts = (counts.where("by is not null").select("by", "word", "n")
+              .union(counts.groupBy("word").agg(F.sum("n").alias("n")).select(F.lit(None).cast("string"), "word", "n")))
+    order = Window.partitionBy("by", F.substring("word", 1, 1) == F.lit(b" ")).orderBy(F.desc("n"), "word")
+    ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= COMMON_WORDS)
+    largest = (counts.where(F.col("word") == F.lit(ALL_WORDS)).orderBy(F.col("by").isNull().desc(), F.desc("n"), "by")
+               .limit(most + 1).select(F.col("by").alias("lang"), F.col("n").alias("words")))
     references: dict = {}
-    for by, word, n, words in rows:
+    for by, word, n, words in ranked.join(F.broadcast(largest), F.col("by").eqNullSafe(F.col("lang"))).select(
+            "by", "word", "n", "words").collect():
         classes, common = references.setdefault(by, ({}, {b"": words}))
         (classes if word[:1] == b" " else common)[bytes(word)] = n
     for _, common in references.values():

@@ -60,12 +60,13 @@ def pieces(batches: Iterable[pa.RecordBatch], most: int = PIECE_BYTES) -> Iterat
             yield batch.slice(start)
 
 
-def word_counts(df: DataFrame, text: str, by: str | None = None, end: bool = False,
+def word_counts(df: DataFrame, text: str, by: str | None = None, end: bool = False, longest: int = 2 ** 31,
                 extra: Callable[[bytes], dict[bytes, int]] | None = None) -> DataFrame:
     """``(by, word, n)``: how often each word occurs in all of ``df``.
 
     Words are runs without ASCII white space, A-Z lower-cased, as bytes.  With
-    ``end`` every text adds one empty word; ``extra`` may add further counts.
+    ``end`` every text adds one empty word; words of over ``longest`` bytes are
+    left out; ``extra`` may add further counts.
     Tasks count before the shuffle, so a frequent word travels once per task.
     """
     source = df.select((F.col(f"`{by}`") if by else F.lit(None)).cast("string").alias("by"),
@@ -82,17 +83,18 @@ def word_counts(df: DataFrame, text: str, by: str | None = None, end: bool = Fal
                 if extra:
                     counter.update(extra(whole))
             if sum(map(len, held.values())) > WORDS_HELD:
-                yield from _counted(held)
+                yield from _counted(held, longest)
                 held = {}
-        yield from _counted(held)
+        yield from _counted(held, longest)
 
     partial = source.mapInArrow(run, "by string, word binary, n bigint")
     return partial.groupBy("by", "word").agg(F.sum("n").alias("n"))
 
 
-def _counted(held: dict[str | None, Counter]) -> Iterator[pa.RecordBatch]:
+def _counted(held: dict[str | None, Counter], longest: int) -> Iterator[pa.RecordBatch]:
     for group, counter in held.items():
-        words, counts = list(counter), list(counter.values())
+        words = [w for w in counter if len(w) <= longest]
+        counts = [counter[w] for w in words]
         for i in range(0, len(words), 50_000):
             part = words[i:i + 50_000]
             yield pa.RecordBatch.from_arrays(
