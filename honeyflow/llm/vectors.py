@@ -1,12 +1,14 @@
 """Near-duplicate embeddings by product quantisation, with exact cosines at the end.
 
 Vectors of a label are kept in inverted lists around coarse centroids, each as
-a short code of its residual.  A vector visits its own list and every other in
-which a partner can lie: by the triangle inequality that needs a list's border
-within the radius that the cosine threshold sets.  Table look-ups of distances
-to the codes, widened by each code's own error, leave few pairs for the exact
-cosine.  Both tests only drop pairs that cannot reach the threshold, so how
-well centroids and codes fit affects speed, not the links found.
+a short code of its residual.  A vector visits its own list and every other
+whose border is near.  A pair on two sides of a border is at least as far apart
+as both its vectors' distances to the border together, so visiting within half
+the radius that the cosine threshold sets would find every pair.  Partners
+rarely lie straight across a border, so ``probe``, a share of that radius, may
+be smaller; the tests hold the links found against all pairs.  Table look-ups
+of distances to the codes, widened by each code's own error, leave few pairs
+for the exact cosine and drop none that reaches the threshold.
 """
 
 from __future__ import annotations
@@ -27,7 +29,8 @@ from honeyflow.sources.tables import load
 
 SAMPLE = 16_000  # vectors that centroids and codes are fitted on, at most
 PARTS, CODES = 8, 32  # subspaces of a code, and codewords of each
-BLOCK = 2048  # vectors of a list that one step compares with as many visitors
+BLOCK = 1024  # vectors of a list that one step compares with as many visitors
+PROBE = 0.25  # how near a list's border must be to visit it, as a share of the radius
 SLACK = 1e-7
 
 
@@ -75,6 +78,12 @@ def units(vectors: list[list[float]]) -> np.ndarray:
     return raw / np.linalg.norm(raw, axis=1, keepdims=True)
 
 
+def flat_units(vectors: pa.ListArray, size: int) -> np.ndarray:
+    """Unit vectors of one length, straight from their Arrow column."""
+    raw = np.asarray(vectors.flatten()).astype(np.float64).reshape(-1, size)
+    return raw / np.linalg.norm(raw, axis=1, keepdims=True)
+
+
 def usable(vector: Column, label: Column) -> Column:
     """Vectors that can have a cosine: labelled, finite in every component and not zero."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -82,7 +91,7 @@ def usable(vector: Column, label: Column) -> Column:
 
 
 def near_vectors(vectors: DataFrame, threshold: float = 0.93, vector: str = "embedding", label: str = "label",
-                 key: str = "vec_id", block: int = BLOCK) -> DataFrame:
+                 key: str = "vec_id", block: int = BLOCK, probe: float = PROBE) -> DataFrame:
     """``(key, n_links, component_id)`` for every vector.
 
     Vectors of the same label and length are linked if their cosine is at least
@@ -91,6 +100,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, vector: str = "emb
     the vector's own included.  Vectors without a label or a cosine (null,
     empty, zero, or with a null or non-finite component) have no links and are
     components of their own.  Repeated rows stay and are linked to each other.
+    A ``probe`` of 0.5 finds every link; smaller ones visit fewer lists.
     """
     rows = vectors.select(F.col(key).alias("key"), F.col(label).alias("label"), F.col(vector).alias("vector"))
     rows = rows.withColumn("node", F.when(usable(F.col("vector"), F.col("label")), F.xxhash64("label", "vector")))
@@ -105,7 +115,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, vector: str = "emb
         lists = int(min(math.sqrt(total), len(sample) / 16))
         indexes[size] = fit_index(units(sample), max(1, lists))
     reach = math.sqrt(max(0.0, 2 - 2 * threshold)) + SLACK
-    found = written(_search(distinct, indexes, threshold, reach, block), "vector-links")
+    found = written(_search(distinct, indexes, threshold, reach, block, probe), "vector-links")
 
     counts = found.where("b is null").groupBy("a").agg(F.sum("links").alias("links"))
     parts = connected_components(found.where("b is not null"))
@@ -120,86 +130,111 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, vector: str = "emb
         F.when(F.col("node").isNull(), F.col("key")).otherwise(F.col("component_id")).alias("component_id"))
 
 
-def _search(distinct: DataFrame, indexes: dict[int, Index], threshold: float, reach: float, block: int) -> DataFrame:
-    """Links as ``(a, null, links)`` counts for each visitor, and ``(a, b, null)`` trees that connect them."""
+def _search(distinct: DataFrame, indexes: dict[int, Index], threshold: float, reach: float, block: int,
+            probe: float) -> DataFrame:
+    """Links as ``(a, null, links)`` counts of a vector, and ``(a, b, null)`` trees that connect them."""
+    apart = {size: np.sqrt(np.maximum(squared(x.centroids, x.centroids), 0)) for size, x in indexes.items()}
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = batch.column(1).to_pylist()
-            sizes = np.array([len(v) for v in vectors])
+            vectors = batch.column(1)
+            sizes = np.asarray(vectors.value_lengths())
             for size in np.unique(sizes):
                 index = indexes.get(int(size)) or Index(np.zeros((1, size)), [], [])
-                at = np.flatnonzero(sizes == size)
-                for at in np.array_split(at, 1 + len(at) // 1000):
-                    far = squared(units([vectors[i] for i in at]), index.centroids)
+                between = apart.get(int(size), np.zeros((1, 1)))
+                same = np.flatnonzero(sizes == size)
+                for at in np.array_split(same, 1 + len(same) // 1000):
+                    far = squared(flat_units(vectors.take(pa.array(at)), size), index.centroids)
                     own = far.argmin(axis=1)
-                    between = np.sqrt(np.maximum(squared(index.centroids, index.centroids), 0))[own]
-                    border = (far - far[np.arange(len(at)), own][:, None]) / np.maximum(2 * between, 1e-12)
+                    border = (far - far[np.arange(len(at)), own][:, None]) / np.maximum(2 * between[own], 1e-12)
                     border[np.arange(len(at)), own] = -1
-                    row, lists = np.nonzero(border <= reach)
-                    nodes = np.asarray(batch.column(0))[at]
+                    row, lists = np.nonzero(border <= reach * probe + SLACK)
+                    ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(at)))])
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(nodes[row]), pa.array(lists), pa.array(lists == own[row])], ["node", "list", "member"])
+                        [batch.column(0).take(pa.array(at)), pa.array(own, pa.int32()),
+                         pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(lists, pa.int32()))],
+                        ["node", "home", "lists"])
 
-    placed = distinct.select("node", "vector").mapInArrow(place, "node bigint, list bigint, member boolean")
-    placed = written(placed.join(distinct.select("node", "label", F.size("vector").alias("size")), "node"), "vector-lists")
+    homes = distinct.select("node", "vector").mapInArrow(place, "node bigint, home int, lists array<int>")
+    homes = written(homes.join(distinct.select("node", "label", F.size("vector").alias("size")), "node"), "vector-lists")
+    placed = homes.select("*", F.explode("lists").alias("list"))
     cell = ["label", "size", "list"]
-    sizes = placed.groupBy(*cell).agg(F.ceil(F.count_if("member") / block).cast("int").alias("members"),
+    sizes = placed.groupBy(*cell).agg(F.ceil(F.count_if(F.col("home") == F.col("list")) / block).cast("int").alias("members"),
                                       F.ceil(F.count("*") / block).cast("int").alias("visitors")).where("members > 0")
     # Every block of members meets every block of visitors; a vector is copied once for each block it meets.
     sized = placed.join(sizes, cell)
     turn = lambda blocks: F.pmod(F.xxhash64("node"), F.col(blocks)).cast("int")
     upto = lambda blocks: F.sequence(F.lit(0), F.col(blocks) - 1)
-    visits = sized.select("node", *cell, F.lit(True).alias("visits"), turn("visitors").alias("v"), F.explode(upto("members")).alias("m"))
-    stays = sized.where("member").select("node", *cell, F.lit(False).alias("visits"), F.explode(upto("visitors")).alias("v"), turn("members").alias("m"))
+    kept = ["node", "home", *cell]
+    visits = sized.select(*kept, F.lit(None).cast("array<int>").alias("lists"), turn("visitors").alias("v"),
+                          F.explode(upto("members")).alias("m"))
+    stays = sized.where("home = list").select(*kept, "lists", F.explode(upto("visitors")).alias("v"), turn("members").alias("m"))
     group = [*cell, "m", "v"]
     met = (visits.unionByName(stays).join(distinct.select("node", "vector", "n"), "node")
-           .repartition(*group).sortWithinPartitions(*group).select(*group, "visits", "node", "n", "vector"))
+           .select(F.xxhash64(*group).alias("meeting"), *group, "node", "home", "n", "lists", "vector")
+           .repartition("meeting", *group).sortWithinPartitions("meeting", *group).drop("label", "m", "v"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, last = [], None
+        held: list[pa.RecordBatch] = []
         for batch in batches:
-            for row in zip(*[c.to_pylist() for c in batch.columns]):
-                if row[:5] != last and held:
-                    yield from _links(held, indexes, threshold, reach)
+            meeting = np.asarray(batch.column(0))
+            cuts = [0, *(np.flatnonzero(np.diff(meeting)) + 1), len(meeting)]
+            for low, high in zip(cuts, cuts[1:]):
+                if held and high > low and held[-1].column(0)[0].as_py() != meeting[low]:
+                    yield from _links(pa.Table.from_batches(held), indexes, threshold, reach)
                     held = []
-                held.append(row)
-                last = row[:5]
+                if high > low:
+                    held.append(batch.slice(low, high - low))
         if held:
-            yield from _links(held, indexes, threshold, reach)
+            yield from _links(pa.Table.from_batches(held), indexes, threshold, reach)
 
     return met.mapInArrow(compare, "a bigint, b bigint, links bigint")
 
 
-def _links(rows: list[tuple], indexes: dict[int, Index], threshold: float, reach: float) -> Iterator[pa.RecordBatch]:
-    """Compare a block of visitors with a block of a list's members."""
-    here, come = [r for r in rows if not r[5]], [r for r in rows if r[5]]
-    if not here or not come:
+def _links(rows: pa.Table, indexes: dict[int, Index], threshold: float, reach: float) -> Iterator[pa.RecordBatch]:
+    """Compare a block of visitors with a block of a list's members.
+
+    A visitor counts the members it is linked to.  Members count their visitors
+    only where they do not visit the other's list themselves.
+    """
+    rows = rows.combine_chunks()
+    size, at = rows["size"][0].as_py(), rows["list"][0].as_py()
+    stays = np.asarray(rows["lists"].is_valid())
+    if stays.all() or not stays.any():
         return
-    _, size, at = rows[0][:3]
     index = indexes.get(size) or Index(np.zeros((1, size)), [], [])
-    members, visitors = units([r[-1] for r in here]), units([r[-1] for r in come])
+    here, come = np.flatnonzero(stays), np.flatnonzero(~stays)
+    vectors = flat_units(rows["vector"].combine_chunks(), size)
+    node, weight, home = (np.asarray(rows[c]) for c in ("node", "n", "home"))
+    members, visitors, nodes, own = vectors[here], vectors[come], node[here], node[come]
+    lists = rows["lists"].take(pa.array(here)).combine_chunks()
+    returns = np.zeros((len(here), len(index.centroids)), bool)
+    returns[np.repeat(np.arange(len(here)), np.asarray(lists.value_lengths())), np.asarray(lists.flatten())] = True
     codes, error = index.encode(members - index.centroids[at])
-    nodes, weights = np.array([r[6] for r in here]), np.array([r[7] for r in here])
-    own = np.array([r[6] for r in come])
-    links, pairs = np.zeros(len(come), np.int64), []
-    for low in range(0, len(come), 64):
-        some = visitors[low:low + 64]
+    links, back, pairs = np.zeros(len(come), np.int64), np.zeros(len(here), np.int64), []
+    for low in range(0, len(come), 256):
+        some = visitors[low:low + 256]
         far = np.zeros((len(some), len(here)))
         for i, (part, words) in enumerate(zip(index.parts, index.words)):
             far += squared((some - index.centroids[at])[:, part], words)[:, codes[:, i]]
-        a, b = np.nonzero((far <= (reach + error + SLACK) ** 2) & (own[low:low + 64, None] != nodes))
-        near = np.einsum("ij,ij->i", some[a], members[b]) >= threshold
+        a, b = np.nonzero((far <= (reach + error + SLACK) ** 2) & (own[low:low + 256, None] != nodes))
+        near = np.concatenate([np.einsum("ij,ij->i", some[a[i:i + 50_000]], members[b[i:i + 50_000]]) >= threshold
+                               for i in range(0, len(a), 50_000)] or [np.zeros(0, bool)])
         a, b = a[near] + low, b[near]
-        np.add.at(links, a, weights[b])
+        np.add.at(links, a, weight[here][b])
+        once = ~returns[b, home[come][a]]
+        np.add.at(back, b[once], weight[come][a[once]])
         pairs.append((a, b))
     a, b = (np.concatenate(x) for x in zip(*pairs))
     both, inverse = np.unique(np.concatenate([own, nodes]), return_inverse=True)
     root = both[spanning_links(len(both), inverse[a], inverse[len(own) + b])]
-    moved, linked = root != both, links > 0
+    moved = root != both
+    counted, counts = np.concatenate([own, nodes]), np.concatenate([links, back])
+    counted, counts = counted[counts > 0], counts[counts > 0]
     yield pa.RecordBatch.from_arrays(
-        [pa.array(np.concatenate([own[linked], both[moved]])),
-         pa.concat_arrays([pa.nulls(int(linked.sum()), pa.int64()), pa.array(root[moved])]),
-         pa.concat_arrays([pa.array(links[linked]), pa.nulls(int(moved.sum()), pa.int64())])], ["a", "b", "links"])
+        [pa.array(np.concatenate([counted, both[moved]])),
+         pa.concat_arrays([pa.nulls(len(counted), pa.int64()), pa.array(root[moved])]),
+         pa.concat_arrays([pa.array(counts), pa.nulls(int(moved.sum()), pa.int64())])], ["a", "b", "links"])
 
 
 def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
