@@ -168,6 +168,18 @@ def test_vector_links_equal_all_pairs(spark):
         assert got == expected
 
 
+def test_long_vectors_lose_few_links(spark):
+    draw = np.random.default_rng(6)
+    centres = draw.normal(size=(150, 64))
+    made = np.repeat(centres, 12, axis=0) + 0.25 * draw.normal(size=(1800, 64))
+    df = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(made)], "vec_id bigint, embedding array<double>, label int")
+    unit = made / np.linalg.norm(made, axis=1, keepdims=True)
+    close = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    links = np.array([r[1] for r in sorted(vectors.near_vectors(df).collect())])
+    assert (links <= close).all() and close.sum() > 1000
+    assert links.sum() >= 0.9 * close.sum()
+
+
 def test_license_phrases_and_blocks(spark, texts):
     made = ["Released under the MIT License.", "cc by-nc, CC BY NC cc by nc", None, "", "license under mit the",
             "x\nThis work is licensed under the GNU Public License, version 3!\ny", "Apache License, Version 2.0 under the mit license"]
