@@ -11,9 +11,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from honeyflow.plans import agent, archive, context, ingest, metrics, predictions, rollups, streams
+from honeyflow.plans import agent, archive, context, hunts, ingest, metrics, predictions, rollups, streams
 
-JOB_MODULES = [ingest, archive, agent, rollups, metrics, context, streams, predictions]
+JOB_MODULES = [ingest, archive, agent, rollups, metrics, context, streams, predictions, hunts]
 
 
 def jobs() -> dict:

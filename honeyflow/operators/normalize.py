@@ -44,7 +44,7 @@ def line_rejects(rows: DataFrame, stage: str) -> DataFrame:
 # ---------------------------------------------------------------- cowrie
 
 _COWRIE_KEYS = ["eventid", "src_ip", "src_port", "dst_port", "input", "session",
-                "username", "password", "timestamp"]
+                "username", "password", "timestamp", "url"]
 
 
 def parse_cowrie(lines: DataFrame) -> DataFrame:
@@ -52,15 +52,15 @@ def parse_cowrie(lines: DataFrame) -> DataFrame:
 
     Renames follow the producer; the defaults 2222 and '' apply only when the
     key is absent, explicit nulls stay null, ports must be JSON integers.
-    Also returns ``event_time``, the line's own ISO timestamp, and the line's
-    identity and ``ingest_time``.
+    Also returns ``event_time``, the line's own ISO timestamp, ``download_url``
+    (only if a JSON string), and the line's identity and ``ingest_time``.
     """
     text = py_strip(decode_utf8_lossy(F.col("line")))
     parsed = computed_once(
         lines.where(F.col("tag") == COWRIE_TAG)
         .select(*LINE_ID, "ingest_time", "line", text.alias("text"))
         .withColumn("v", J.parse_object(F.col("text"))))
-    fields = J.Fields(_COWRIE_KEYS, typed=["src_port", "dst_port"])
+    fields = J.Fields(_COWRIE_KEYS, typed=["src_port", "dst_port", "url"])
     f = fields.extract(parsed, F.col("v"))
     source_ip = fields["src_ip"].scalar_text
     events = f.select(
@@ -79,6 +79,7 @@ def parse_cowrie(lines: DataFrame) -> DataFrame:
         honeypot_severity(fields["eventid"].scalar_text).alias("severity"),
         F.col("text").alias("raw_log"),
         J.iso_timestamp(fields["timestamp"].scalar_text).alias("event_time"),
+        fields["url"].text.alias("download_url"),
         F.when(F.length("text") == 0, "empty_line")
         .when(F.col("v").isNull(), "not_json_object").alias("reject_reason"),
     )

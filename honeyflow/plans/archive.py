@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from honeyflow.operators import documents as D
 from honeyflow.operators.enrich import add_country, geo_table
-from honeyflow.session import work_dir
+from honeyflow.session import work_dir, written
 from honeyflow.sources.sinks import write_canonical
 from honeyflow.sources.tables import GEO_BLOCKS, TOPIC_MESSAGES, load
 
@@ -32,11 +32,15 @@ def conform_siem_docs(spark: SparkSession, base: str) -> DataFrame:
     return D.conform_documents(load(spark, base, TOPIC_MESSAGES), "siem")
 
 
+def typed_events(messages: DataFrame, topics: list[str] = D.SOURCE_TOPICS) -> DataFrame:
+    """Canonical events of some topics, without the country, which needs a location lookup."""
+    docs = D.decode_messages(messages, topics).where(F.col("reject_reason").isNull())
+    return D.canonical_from_documents(docs)
+
+
 def canonical_events(messages: DataFrame, geo_blocks: DataFrame) -> DataFrame:
     """The canonical ``security_events`` table from bus messages and address blocks."""
-    docs = D.decode_messages(messages, D.SOURCE_TOPICS).where(F.col("reject_reason").isNull())
-    events = D.canonical_from_documents(docs)
-    return add_country(events, "source_ip", geo_table(geo_blocks)).select(*D.CANONICAL_COLUMNS)
+    return add_country(typed_events(messages), "source_ip", geo_table(geo_blocks)).select(*D.CANONICAL_COLUMNS)
 
 
 def canonical_table(spark: SparkSession, base: str) -> DataFrame:
@@ -58,6 +62,37 @@ def canonical_security_events(spark: SparkSession, base: str) -> DataFrame:
     return canonical_events(load(spark, base, TOPIC_MESSAGES), load(spark, base, GEO_BLOCKS))
 
 
+def archive_retention_by_index(spark: SparkSession, base: str, as_of: str = "2026-04-01T00:00:00Z",
+                               days: int = 90) -> DataFrame:
+    """Monthly indices of which every day is older than the retention policy, after dropping them.
+
+    Files the messages in a monthly archive of its own, finds the expired
+    indices there and drops their partitions as a whole.
+    """
+    path = work_dir(spark, "archive")
+    docs = D.decode_messages(load(spark, base, TOPIC_MESSAGES), D.SOURCE_TOPICS, keep_key=True)
+    D.with_metadata(docs.where(F.col("reject_reason").isNull())).select(
+        "topic", F.date_format("timestamp", "yyyy.MM").alias("month"), "partition", "offset", "timestamp",
+        F.col("key_text").alias("msg_key"), "document").write.partitionBy("topic", "month").parquet(path)
+    archived = spark.read.option("basePath", path).parquet(path)
+    expired = written(expired_indices(archived, as_of, days), "expired-indices")
+    for topic, month in expired.select("topic", F.date_format("month", "yyyy.MM")).collect():
+        folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/topic={topic}/month={month}")
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    return expired
+
+
+def expired_indices(archived: DataFrame, as_of: str, days: int) -> DataFrame:
+    """Indices whose month ends at or before ``as_of`` less ``days``, with their documents counted."""
+    cutoff = F.lit(as_of).cast("timestamp") - F.make_dt_interval(F.lit(days))
+    month = F.trunc("timestamp", "month")
+    return archived.groupBy("topic", month.alias("month")).agg(
+        F.count("*").alias("document_count"), F.max("timestamp").alias("last_message")) \
+        .where(F.add_months("month", 1).cast("timestamp") <= cutoff) \
+        .select(F.concat("topic", F.lit("-"), F.date_format("month", "yyyy.MM")).alias("index_name"),
+                "topic", "month", "document_count", "last_message")
+
+
 def siem_indicators(spark: SparkSession, base: str, indicator_type: str = "ip",
                     min_confidence: float = 0.8) -> DataFrame:
     """One row per SIEM indicator whose own type and confidence pass both filters."""
@@ -113,6 +148,7 @@ JOBS = [
     "conform_firewall_docs",
     "conform_siem_docs",
     "canonical_security_events",
+    "archive_retention_by_index",
     "siem_indicators",
     "raw_log_search",
     "integration_smoke_search",

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from honeyflow.functions.severity import threat_level
 from honeyflow.operators import metrics as M
-from honeyflow.plans.rollups import events as canonical
+from honeyflow.plans.rollups import narrow_events as canonical
+from honeyflow.session import work_dir, written
+from honeyflow.sources.streams import to_topic_records
 from honeyflow.sources.tables import METRIC_SAMPLES, load
 
 # Evaluation grid of the dashboard and rule queries over the sample day.
@@ -147,6 +149,49 @@ def unique_source_ip_counter(spark: SparkSession, base: str) -> DataFrame:
         F.sum(F.coalesce(F.col("n"), F.lit(0))).over(w).cast("double").alias("value"))
 
 
+EPISODE = ["alertname", "instance", "threat_level", "source_ip", "active_since"]
+
+
+def notifications(states: DataFrame, last_tick: datetime = GRID_END) -> DataFrame:
+    """One row when an alert starts firing, and one when it is resolved, one step after its last tick.
+
+    Alerts that never fire give none; those still true at ``last_tick`` are not resolved.
+    """
+    so_far = Window.partitionBy(*EPISODE).orderBy("t")
+    tick = F.struct("t", "value", "peak_value")
+    episodes = states.withColumn("peak_value", F.max("value").over(so_far)) \
+        .groupBy(*EPISODE, "alert_severity", "summary").agg(
+            F.min(F.when(F.col("state") == "firing", tick)).alias("first"), F.max(tick).alias("last")) \
+        .where(F.col("first").isNotNull())
+    after = F.col("last.t") + F.make_dt_interval(secs=F.lit(M.STEP_SECONDS))
+    events = F.array(
+        F.struct(F.lit("firing").alias("status"), F.col("first.t").alias("t"), F.col("first.value").alias("value"),
+                 F.col("first.peak_value").alias("peak_value")),
+        F.when(F.col("last.t") < F.lit(last_tick),
+               F.struct(F.lit("resolved").alias("status"), after.alias("t"), F.col("last.value").alias("value"),
+                        F.col("last.peak_value").alias("peak_value"))))
+    return episodes.select("*", F.explode(F.array_compact(events)).alias("n")).select(
+        *EPISODE, "n.*", "alert_severity", "summary")
+
+
+def notify(found: DataFrame, topic_path: str, topic: str = "alert-notifications") -> None:
+    """Write notifications as JSON bus records, leaving out those that a run before has sent."""
+    records = to_topic_records(found, topic).withColumn("id", F.sha2("value", 256))
+    sent = found.sparkSession.read.schema(records.schema).option("ignoreMissingFiles", "true")
+    path = f"{topic_path.rstrip('/')}/{topic}"
+    records.limit(0).write.mode("append").parquet(path)  # the first run finds an empty topic
+    records.join(sent.parquet(path).select("id"), "id", "left_anti").select(*records.columns) \
+        .write.mode("append").parquet(path)
+
+
+def alert_notifications(spark: SparkSession, base: str, topic_path: str | None = None) -> DataFrame:
+    """What the alert receiver gets: each alert's start and end, also sent to its topic."""
+    states = high_threat_events_alert(spark, base).unionByName(anomalous_ip_activity_alert(spark, base))
+    found = written(notifications(states), "notifications")
+    notify(found, topic_path or work_dir(spark, "bus"))
+    return found
+
+
 # ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the ``metric_samples`` table that state what the
 # counter jobs return; the test suite compares the jobs with them.
@@ -236,6 +281,7 @@ JOBS = [
     "top_source_ips_panel",
     "high_threat_events_alert",
     "anomalous_ip_activity_alert",
+    "alert_notifications",
     "event_counters",
     "unique_source_ip_counter",
 ]

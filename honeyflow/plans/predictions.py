@@ -1,77 +1,77 @@
-"""Threat-level predictions from a model trained on the filed training records.
-
-The agent files every triaged event with its analysis.  This job learns the
-threat level from the filed event documents with Spark MLlib (hashed tokens
-of the event JSON and a multinomial logistic regression, both distributed)
-and publishes a prediction per event as ``ml-predictions`` records.
-Training uses the records whose hashed event reference falls outside the held-out
-share; ``held_out`` marks the rows the model never saw, so accuracy on them is
-an honest estimate.
+"""Threat-level predictions per event, learned from the triaged events of earlier months.
+
+Labelled events are filed as training records by month.  The model is a table
+of how often each threat level followed from what kind of event it was: counts
+per feed and event type, smoothed with those of the whole feed, and these with
+those of all feeds.  An event meets only the counts of the months before its
+own, so a prediction never looks ahead.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from honeyflow.plans.agent import agent_events
+from honeyflow.operators import documents as D
+from honeyflow.operators.triage import triage
+from honeyflow.plans.archive import typed_events
+from honeyflow.session import work_dir, written
+from honeyflow.sources.sinks import write_topic
 from honeyflow.sources.tables import TOPIC_MESSAGES, load
 
 PREDICTION_TOPIC = "ml-predictions"
-MODEL_NAME = "threat-level-logreg"
-
-
-def training_frame(events: DataFrame) -> DataFrame:
-    """Training records as (event_ref, event_source, created_at, text, label, held_out)."""
-    held = F.pmod(F.xxhash64("event_ref"), F.lit(5)) == 0
-    return events.select("event_ref", "event_source", "created_at", F.col("event_json").alias("text"),
-                         F.col("threat_level").alias("label_text"), held.alias("held_out"))
-
-
-def threat_model(num_features: int = 1 << 16) -> Pipeline:
-    return Pipeline(stages=[
-        StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="keep"),
-        RegexTokenizer(inputCol="text", outputCol="tokens", pattern="[^\\p{L}\\p{Nd}_.]+"),
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features),
-        LogisticRegression(family="multinomial", maxIter=50, regParam=0.01),
-    ])
+LEVELS = ["high", "medium", "low"]
+WEIGHT = 5.0  # how many events the wider group's shares count for
 
 
-def filed_training_frame(filed: DataFrame) -> DataFrame:
-    """Training rows from filed ``ml-training`` records (as the agent stream writes them)."""
-    return filed.select("event_ref", "created_at", F.col("event_json").alias("text"),
-                        F.col("threat_level").alias("label_text"))
+def labelled(events: DataFrame) -> DataFrame:
+    """What the model sees of each event, its month, and its triage as label (null without a severity)."""
+    return events.select("event_key", "timestamp", F.trunc("timestamp", "month").alias("month"), "source_type", "event_type",
+                         F.when(F.col("severity").isNotNull(), triage(F.col("severity"))[0]).alias("label"))
 
 
-def predict_threats(records: DataFrame, training: DataFrame | None = None) -> DataFrame:
-    """Fit on ``training`` (default: the records' training share) and predict every record."""
-    train = training if training is not None else records.where(~F.col("held_out"))
-    fitted = threat_model().fit(train)
-    labels = fitted.stages[0].labelsArray[0]
-    scored = fitted.transform(records)
-    decode = IndexToString(inputCol="prediction", outputCol="predicted_threat_level", labels=labels)
-    out = decode.transform(scored)
-    return out.select(
-        "event_ref", "event_source", "created_at", "predicted_threat_level",
-        F.array_max(vector_to_array("probability")).alias("confidence"),
-        F.col("label_text").alias("triaged_threat_level"), "held_out",
-        F.lit(MODEL_NAME).alias("model"), F.lit(PREDICTION_TOPIC).alias("topic"))
+def _earlier(events: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+    """For each group and month with events: labels of each level in the months before."""
+    before = Window.partitionBy(*keys).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    monthly = events.groupBy(*keys, "month").agg(*[F.count_if(F.col("label") == x).alias(x) for x in LEVELS])
+    return monthly.select(*keys, "month", *[F.coalesce(F.sum(x).over(before), F.lit(0)).alias(prefix + x) for x in LEVELS])
 
 
-def ml_threat_predictions(spark: SparkSession, base: str, filed_path: str | None = None) -> DataFrame:
-    """Per-event threat predictions for the ml-predictions topic.
+def predict(events: DataFrame) -> DataFrame:
+    """``(event_key, timestamp, threat_level, confidence)`` for events with a label in an earlier month.
 
-    With ``filed_path`` the model trains on the training records filed there
-    (Parquet, as the agent stream writes them); otherwise on the agent's
-    records outside the held-out share.
+    Takes the rows of ``labelled``.  Confidence is the model's share of the
+    level; equal shares go to the higher level.
     """
-    records = training_frame(agent_events(load(spark, base, TOPIC_MESSAGES))).cache()
-    filed = filed_training_frame(spark.read.parquet(filed_path)) if filed_path else None
-    return predict_threats(records, filed)
+    # The counts are few rows: one per feed, event type and month.
+    kinds = _earlier(events, ["source_type", "event_type"], "kind_")
+    feeds = _earlier(events, ["source_type"], "feed_")
+    total = _earlier(events, [], "all_").where(" + ".join("all_" + x for x in LEVELS) + " > 0")
+
+    def shares(prefix: str, wider: list[Column]) -> list[Column]:
+        n = sum((F.col(prefix + x) for x in LEVELS), F.lit(0))
+        return [(F.col(prefix + x) + WEIGHT * w) / (n + WEIGHT) for x, w in zip(LEVELS, wider)]
+
+    share = shares("kind_", shares("feed_", shares("all_", [F.lit(1 / len(LEVELS))] * len(LEVELS))))
+    model = kinds.join(feeds, ["source_type", "month"]).join(total, "month").select(
+        F.col("source_type").alias("s"), F.col("event_type").alias("e"), F.col("month").alias("m"),
+        F.array(*share).alias("shares"))
+    best = F.array_max("shares")
+    return events.join(model, (F.col("source_type") == F.col("s")) & F.col("event_type").eqNullSafe(F.col("e"))
+                       & (F.col("month") == F.col("m"))).select(
+        "event_key", "timestamp",
+        F.element_at(F.array(*map(F.lit, LEVELS)), F.array_position("shares", best).cast("int")).alias("threat_level"),
+        best.alias("confidence"))
+
+
+def ml_threat_predictions(spark: SparkSession, base: str) -> DataFrame:
+    """A predicted threat level per event, also published as JSON to ``ml-predictions``."""
+    records = work_dir(spark, "ml-training")
+    labelled(typed_events(load(spark, base, TOPIC_MESSAGES), D.SOURCE_TOPICS)) \
+        .withColumn("filed", F.date_format("month", "yyyy-MM")).write.partitionBy("filed").parquet(records)
+    predictions = written(predict(spark.read.parquet(records).drop("filed")), "predictions")
+    write_topic(predictions, work_dir(spark, "bus"), PREDICTION_TOPIC)
+    return predictions
 
 
 # Jobs of this module, each (spark, data_dir) -> DataFrame.

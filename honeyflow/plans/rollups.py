@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from honeyflow.operators import rollups as R
-from honeyflow.plans.archive import canonical_events
+from honeyflow.plans.archive import canonical_events, typed_events
 from honeyflow.sources.tables import GEO_BLOCKS, TOPIC_MESSAGES, load
 
 
@@ -16,6 +16,11 @@ def events(spark: SparkSession, base: str) -> DataFrame:
     return canonical_events(load(spark, base, TOPIC_MESSAGES), load(spark, base, GEO_BLOCKS))
 
 
+def narrow_events(spark: SparkSession, base: str) -> DataFrame:
+    """The same events without the country and its lookup."""
+    return typed_events(load(spark, base, TOPIC_MESSAGES))
+
+
 def events_summary_view(spark: SparkSession, base: str) -> DataFrame:
     """Hourly summary by source type, event type, severity, addresses and country."""
     return R.events_summary(events(spark, base))
@@ -28,22 +33,22 @@ def summary_merge(spark: SparkSession, base: str) -> DataFrame:
 
 def event_points(spark: SparkSession, base: str) -> DataFrame:
     """Per-minute event counts by source type and severity."""
-    return R.event_points(events(spark, base))
+    return R.event_points(narrow_events(spark, base))
 
 
 def threat_points(spark: SparkSession, base: str) -> DataFrame:
     """Per-minute threat counts and mean risk by threat type and source."""
-    return R.threat_points(events(spark, base))
+    return R.threat_points(narrow_events(spark, base))
 
 
 def hourly_security_events(spark: SparkSession, base: str) -> DataFrame:
     """Hourly mean and maximum of the per-minute event counts."""
-    return R.hourly_events(R.event_points(events(spark, base)))
+    return R.hourly_events(R.event_points(narrow_events(spark, base)))
 
 
 def daily_threat_trends(spark: SparkSession, base: str) -> DataFrame:
     """Daily threat totals and mean risk from the per-minute threat points."""
-    return R.daily_threats(R.threat_points(events(spark, base)))
+    return R.daily_threats(R.threat_points(narrow_events(spark, base)))
 
 
 RETENTION_AS_OF = datetime(2026, 3, 25, tzinfo=timezone.utc)
@@ -52,7 +57,7 @@ RETENTION_AS_OF = datetime(2026, 3, 25, tzinfo=timezone.utc)
 def retention_sweep(spark: SparkSession, base: str, policy: str = "hot",
                     as_of: datetime = RETENTION_AS_OF) -> DataFrame:
     """Event points kept by a retention policy as of a given time."""
-    return R.apply_retention(R.event_points(events(spark, base)), as_of, policy)
+    return R.apply_retention(R.event_points(narrow_events(spark, base)), as_of, policy)
 
 
 def approx_daily_unique_sources(spark: SparkSession, base: str) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-
 from honeyflow.operators import normalize as N
 from honeyflow.operators.auth import bruteforce_sources, failed_logins
 from honeyflow.plans import predictions
+from honeyflow.plans.archive import typed_events
+from honeyflow.sources.tables import load
 
 T0 = dt.datetime(2026, 1, 6, 12, 0, 0)
 
@@ -41,23 +42,23 @@ def test_bruteforce_sources_from_syslog_and_journal(spark):
     assert r["window_start"] == dt.datetime(2026, 1, 6, 11, 50)
 
 
-def test_predictions_cover_every_event_and_hold_out(spark, medium):
+def test_predictions_look_back_only(spark):
+    months = [dt.datetime(2025, m, 3) for m in (10, 11, 12)]
+    made = ([(f"a{i}", months[0], "honeypot", "login", "HIGH") for i in range(9)]
+            + [("b0", months[1], "honeypot", "login", None), ("b1", months[1], "siem", None, "low")]
+            + [(f"c{i}", months[2], "siem", None, "Medium") for i in range(9)])
+    events = spark.createDataFrame(made, "event_key string, timestamp timestamp, source_type string, event_type string, severity string")
+    got = {r[0]: r for r in predictions.predict(predictions.labelled(events)).collect()}
+    assert set(got) == {r[0] for r in made if not r[0].startswith("a")}  # nothing comes before the first month
+    assert got["b0"]["threat_level"] == "high" and got["b0"]["confidence"] > 0.9
+    assert {got[f"c{i}"]["threat_level"] for i in range(9)} == {"high"}  # one low siem event weighs less than nine of all feeds
+    assert all(0 < r["confidence"] <= 1 for r in got.values())
+
+
+def test_predictions_beat_the_most_common_level(spark, medium):
     out = predictions.ml_threat_predictions(spark, medium)
-    rows = out.collect()
-    assert len(rows) == len({r["event_ref"] for r in rows}) > 0
-    held = [r for r in rows if r["held_out"]]
-    assert held, "no held-out rows"
-    accuracy = sum(r["predicted_threat_level"] == r["triaged_threat_level"] for r in held) / len(held)
-    majority = max(sum(r["triaged_threat_level"] == lvl for r in held)
-                   for lvl in {r["triaged_threat_level"] for r in held}) / len(held)
-    assert accuracy >= majority
-    assert all(0.0 <= r["confidence"] <= 1.0 for r in rows)
-
-
-def test_predictions_from_filed_training_records(spark, small):
-    from honeyflow.plans import agent
-    from honeyflow.session import work_dir
-    path = work_dir(spark, "filed-training")
-    agent.training_records(spark, small).write.partitionBy("index_name").parquet(path)
-    out = predictions.ml_threat_predictions(spark, small, filed_path=path).collect()
-    assert out and all(r["predicted_threat_level"] in ("low", "medium", "high") for r in out)
+    events = predictions.labelled(typed_events(load(spark, medium, "topic_messages"))).select("event_key", "label")
+    rows = out.join(events, "event_key").where("label is not null").select("threat_level", "label").collect()
+    labels = [r["label"] for r in rows]
+    assert len(rows) > 1000
+    assert sum(r[0] == r[1] for r in rows) / len(rows) >= max(map(labels.count, set(labels))) / len(rows) + 0.2
