@@ -1,15 +1,21 @@
-"""SSH authentication failures from collected auth records."""
+"""SSH logins and failures from collected auth records."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from honeyflow.operators.correlate import sorted_list_text
+from honeyflow.operators.normalize import LINE_ID
+from honeyflow.session import written
 
 # sshd's message for a rejected password, with the user and source address.
 FAILED_PASSWORD_RE = r"Failed password for (invalid user )?(\S+) from (\S+) port ([0-9]+)"
 
+# sshd's whole message for a tried password: outcome, user (any text) and source address.
+PASSWORD_RE = r"(?s)\A(Accepted|Failed) password for (.*) from ([^ ]+) port [0-9]+ ssh2\z"
+HOUR = 3_600_000_000  # microseconds
+
 
 def failed_logins(records: DataFrame) -> DataFrame:
     """One row per failed SSH password attempt in ``system.auth`` collector records.
@@ -44,3 +50,51 @@ def bruteforce_sources(failures: DataFrame, window: str = "5 minutes", threshold
         F.size("_users").cast("bigint").alias("distinct_users"),
         sorted_list_text(F.col("_users")).alias("usernames"),
         F.array_sort("_hosts").alias("hosts"))
+
+
+def password_logins(records: DataFrame) -> DataFrame:
+    """Every SSH password tried, right or wrong; a file line counts once, as first read."""
+    rec = F.col("record")
+    journal = rec["_SYSTEMD_UNIT"].isNotNull()
+    message = F.when(journal, rec["MESSAGE"]).otherwise(rec["message"])
+    part = lambda i: F.regexp_extract(message, PASSWORD_RE, i)
+    told = F.when(message.rlike(PASSWORD_RE), F.struct(
+        F.col("event_time").alias("time"), F.when(journal, rec["_HOSTNAME"]).otherwise(rec["host"]).alias("host"),
+        (part(1) == "Accepted").alias("accepted"), part(2).alias("username"), part(3).alias("source_ip")))
+    return records.where((F.col("destination") == "archive") & (F.col("tag") == "system.auth")) \
+        .select(*LINE_ID, "ingest_time", told.alias("told")) \
+        .groupBy(*LINE_ID).agg(F.min_by("told", "ingest_time").alias("told")) \
+        .where(F.col("told").isNotNull()).select(*LINE_ID, "told.*")
+
+
+def break_ins(tried: DataFrame, attacks: DataFrame, more_than: int = 10) -> DataFrame:
+    """Accepted logins after over ``more_than`` failures within an hour, or after any honeypot attack.
+
+    ``tried`` holds ``password_logins`` rows, ``attacks`` the ``source_ip`` and
+    ``time`` of honeypot events.  A failure adds one to its address's count and
+    takes it back an hour later, so each login reads a running sum.  Sums run
+    within an address's hour and start from the totals of its earlier hours, so
+    a busy address is spread over many tasks.
+    """
+    us, login = F.unix_micros("time"), F.struct(*LINE_ID, "time", "host", "username")
+    step = lambda at, failed, attacked: F.struct(at.alias("us"), F.lit(failed).alias("failed"), F.lit(attacked).alias("attacked"))
+    logins = tried.where("accepted")
+    failures = tried.where("not accepted").select("source_ip", F.explode(F.array(step(us, 1, 0), step(us + HOUR, -1, 0))).alias("s"))
+    steps = failures.unionByName(attacks.select("source_ip", step(us, 0, 1).alias("s"))) \
+        .join(logins.select("source_ip"), "source_ip", "left_semi") \
+        .groupBy("source_ip", "s.us").agg(F.sum("s.failed").alias("failed"), F.sum("s.attacked").alias("attacked"))
+    marks = logins.select("source_ip", us.alias("us"), F.lit(0).alias("failed"), F.lit(0).alias("attacked"), login.alias("login"))
+    rows = written(steps.unionByName(marks, allowMissingColumns=True)
+                   .withColumn("hour", F.floor(F.col("us") / HOUR)), "address-steps")
+
+    earlier = Window.partitionBy("source_ip").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source_ip", "hour").orderBy("us", F.col("login").isNull()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = rows.groupBy("source_ip", "hour").agg(F.sum("failed").alias("failed"), F.sum("attacked").alias("attacked"))
+    before = totals.select("source_ip", "hour", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_earlier")
+                                                  for c in ("failed", "attacked")])
+    counted = rows.select("source_ip", "hour", "login", *[F.sum(c).over(within).alias(c) for c in ("failed", "attacked")])
+    return counted.where(F.col("login").isNotNull()).join(before, ["source_ip", "hour"]).select(
+        "login.*", "source_ip", (F.col("failed") + F.col("failed_earlier")).alias("failed_before"),
+        (F.col("attacked") + F.col("attacked_earlier")).alias("honeypot_before")) \
+        .where((F.col("failed_before") > more_than) | (F.col("honeypot_before") > 0))

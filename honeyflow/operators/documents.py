@@ -291,12 +291,13 @@ _CANONICAL_FIELDS = ["timestamp", "@timestamp", "event_type", "eventid", "attack
                      "device", "sensor", "risk_score"]
 
 
-def canonical_from_documents(docs: DataFrame) -> DataFrame:
+def canonical_from_documents(docs: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Parsed documents (identity, broker ``timestamp``, ``v``) to canonical events.
 
-    Country is left to the caller, which joins the location lookup.
+    Country is left to the caller, which joins the location lookup.  ``also``
+    names further top-level fields to return where they are JSON strings.
     """
-    fields = J.Fields(_CANONICAL_FIELDS, typed=["risk_score"])
+    fields = J.Fields([*_CANONICAL_FIELDS, *also], typed=["risk_score", *also])
     staged = fields.extract(docs, F.col("v"))
 
     def s(name: str) -> Column:
@@ -330,6 +331,7 @@ def canonical_from_documents(docs: DataFrame) -> DataFrame:
         F.coalesce(port("destination_port"), port("dst_port")).alias("destination_port"),
         F.coalesce(s("device"), s("sensor")).alias("host"),
         F.when(risk.is_numeric, risk.double).alias("risk_score"),
+        *[fields[name].text.alias(name) for name in also],
     )
 
 

@@ -92,6 +92,30 @@ def with_msg_key(events: DataFrame) -> DataFrame:
         "msg_key", F.concat(py_str(F.col("source_ip")), F.lit("_"), iso_micros(F.col("timestamp"))))
 
 
+def event_json(columns: list[str]) -> Column:
+    """A producer event as one JSON object: null fields stay, only a null ``geolocation`` is left out."""
+    fields = {c: iso_micros(F.col(c)).alias(c) if c == "timestamp" else F.col(c) for c in columns}
+    as_json = lambda names: F.to_json(F.struct(*[fields[c] for c in names]), {"ignoreNullFields": "false"})
+    if "geolocation" not in columns:
+        return as_json(columns)
+    placeless = as_json([c for c in columns if c != "geolocation"])
+    return F.when(F.col("geolocation").isNull(), placeless).otherwise(as_json(columns))
+
+
+def honeypot_records(events: DataFrame) -> DataFrame:
+    """Located and keyed cowrie events as records of the bus."""
+    return events.select(F.col("msg_key").cast("binary").alias("key"),
+                         event_json([*HONEYPOT_EVENT_COLUMNS, "geolocation"]).cast("binary").alias("value"),
+                         F.lit("honeypot-cowrie").alias("topic"))
+
+
+def firewall_records(events: DataFrame) -> DataFrame:
+    """Firewall events as records of the bus, which have no key."""
+    return events.select(F.lit(None).cast("binary").alias("key"),
+                         event_json(FIREWALL_EVENT_COLUMNS).cast("binary").alias("value"),
+                         F.lit("firewall-paloalto").alias("topic"))
+
+
 # ---------------------------------------------------------------- firewall
 
 # The firewall producer's search pattern (groups: time, device, log_type,

@@ -32,10 +32,10 @@ def conform_siem_docs(spark: SparkSession, base: str) -> DataFrame:
     return D.conform_documents(load(spark, base, TOPIC_MESSAGES), "siem")
 
 
-def typed_events(messages: DataFrame, topics: list[str] = D.SOURCE_TOPICS) -> DataFrame:
+def typed_events(messages: DataFrame, topics: list[str] = D.SOURCE_TOPICS, also: tuple[str, ...] = ()) -> DataFrame:
     """Canonical events of some topics, without the country, which needs a location lookup."""
     docs = D.decode_messages(messages, topics).where(F.col("reject_reason").isNull())
-    return D.canonical_from_documents(docs)
+    return D.canonical_from_documents(docs, also)
 
 
 def canonical_events(messages: DataFrame, geo_blocks: DataFrame) -> DataFrame:

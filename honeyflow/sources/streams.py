@@ -59,3 +59,10 @@ def to_topic_records(df: DataFrame, topic: str, key_col: str | None = None,
     key = F.col(key_col).cast("binary") if key_col else F.lit(None).cast("binary")
     return df.select(key.alias("key"), value.cast("binary").alias("value"),
                      F.lit(topic).alias("topic"))
+
+
+def store_records(records: DataFrame, path: str) -> None:
+    """Write bus records to a new folder in the envelope that ``read_topics`` returns."""
+    records.select("key", "value", "topic", F.spark_partition_id().alias("partition"),
+                   F.monotonically_increasing_id().alias("offset"),
+                   F.current_timestamp().alias("timestamp")).write.parquet(path)

@@ -55,9 +55,7 @@ def cowrie_producer_stream(lines: DataFrame, geo: RangeTable, topic_path: str, q
         parsed = N.parse_cowrie(batch).persist()
         events = N.with_msg_key(enrich_geo(parsed.where(F.col("reject_reason").isNull()),
                                            "source_ip", geo))
-        to_topic_records(events.select(*N.HONEYPOT_EVENT_COLUMNS, "geolocation", "msg_key"),
-                         "honeypot-cowrie", key_col="msg_key") \
-            .write.mode("overwrite").parquet(_folder(topic_path, batch_id))
+        N.honeypot_records(events).write.mode("overwrite").parquet(_folder(topic_path, batch_id))
         N.line_rejects(parsed, "cowrie_producer").write.mode("overwrite") \
             .parquet(_folder(quarantine_path, batch_id))
         parsed.unpersist()
@@ -69,8 +67,7 @@ def firewall_producer_stream(lines: DataFrame, topic_path: str, quarantine_path:
     """Landed Palo Alto syslog lines to firewall-paloalto records; rejects to quarantine."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = N.parse_firewall(batch).persist()
-        to_topic_records(parsed.where(F.col("reject_reason").isNull()).select(*N.FIREWALL_EVENT_COLUMNS),
-                         "firewall-paloalto").write.mode("overwrite").parquet(_folder(topic_path, batch_id))
+        N.firewall_records(parsed.where(F.col("reject_reason").isNull())).write.mode("overwrite").parquet(_folder(topic_path, batch_id))
         N.line_rejects(parsed, "firewall_producer").write.mode("overwrite") \
             .parquet(_folder(quarantine_path, batch_id))
         parsed.unpersist()

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import duckdb
 
 from honeyflow.operators.context import subnet_placement
-from honeyflow.operators.entities import uniqueness_violations
+from honeyflow.operators.agent import snapshot_inputs
+from honeyflow.operators.documents import HEALTH_TOPIC, decode_messages
+from honeyflow.operators.entities import entity_links, graph_additions, uniqueness_violations, with_vertices
 from honeyflow.operators.health import SERVICES, host_status, service_health
+from honeyflow.plans import context
 from honeyflow.plans.context import ENTITY_UNIQUENESS_VIOLATIONS_SQL
 
 T0 = dt.datetime(2026, 1, 6, 12, 0, 0)
@@ -86,3 +90,38 @@ def test_demo_topology_placement(spark):
     assert (got["10.0.0.5"]["subnet_id"], got["10.0.0.5"]["firewalls"], got["10.0.0.5"]["honeypots"]) == \
         (2, ["PaloAlto-Main"], [])
     assert got["8.8.8.8"]["subnet_id"] is None and got["8.8.8.8"]["firewalls"] == []
+
+
+def test_events_fill_the_graph_once(spark):
+    day = lambda n: dt.datetime(2026, 1, n)
+    events = spark.createDataFrame(
+        [("1.1.1.1", "2.2.2.2", "web", "root", "scan", day(1)), ("1.1.1.1", "2.2.2.2", None, "", "probe", day(2)),
+         ("2.2.2.2", None, None, None, "quiet", day(3)), (None, "9.9.9.9", "web", "root", "scan", day(4))],
+        "source_ip string, destination_ip string, host string, username string, event_type string, timestamp timestamp")
+    techniques = spark.createDataFrame([("scan", "T1"), ("probe", "T1"), ("probe", "T1"), ("probe", "T2"), ("quiet", None)],
+                                       "event_type string, technique_id string")
+    vertices = spark.createDataFrame([(7, "IP", {"address": "1.1.1.1"}), (5, "IP", {"address": "1.1.1.1"}), (6, "Asset", {"hostname": "WEB"})],
+                                     "vertex_id bigint, label string, props map<string,string>")
+    edges = spark.createDataFrame([(5, 40, "PROTECTED_BY")], "src_id bigint, dst_id bigint, type string")
+    links = with_vertices(entity_links(events, techniques), vertices)
+    got = {(r.source_ip, r.target_label, r.target_key): (r.source_vertex, r.target_vertex, r.event_count, r.first_seen, r.last_seen)
+           for r in links.collect()}
+    assert got == {("1.1.1.1", "IP", "2.2.2.2"): (5, None, 2, day(1), day(2)), ("1.1.1.1", "Asset", "web"): (5, None, 1, day(1), day(1)),
+                   ("1.1.1.1", "User", "root"): (5, None, 1, day(1), day(1)), ("1.1.1.1", "User", ""): (5, None, 1, day(2), day(2)),
+                   ("1.1.1.1", "Attack", "T1"): (5, None, 2, day(1), day(2)), ("1.1.1.1", "Attack", "T2"): (5, None, 1, day(2), day(2))}
+    new_vertices, new_edges = graph_additions(links, vertices, edges)
+    ids = [r.vertex_id for r in new_vertices.collect()]
+    assert len(ids) == len(set(ids)) == 6 and min(ids) > 40 and new_edges.count() == 6
+    vertices, edges = vertices.union(new_vertices), edges.union(new_edges)
+    again = graph_additions(with_vertices(entity_links(events, techniques), vertices), vertices, edges)
+    assert [rows.count() for rows in again] == [0, 0]
+
+
+def test_snapshots_reach_the_agent(spark, small, tmp_path):
+    snapshots = context.system_monitor(spark, small, str(tmp_path / "bus"))
+    docs = decode_messages(spark.read.parquet(str(tmp_path / "bus")), [HEALTH_TOPIC])
+    assert docs.where("reject_reason is not null").count() == 0
+    read = [json.loads(r.event_json) for r in snapshot_inputs(docs).collect()]
+    told = lambda host, cpu, status: (host, cpu, status)
+    assert sorted(told(d["host"], d["system"]["cpu_percent"], d["overall_status"]) for d in read) \
+        == sorted(told(r.host, r.cpu_percent, r.overall_status) for r in snapshots.collect())

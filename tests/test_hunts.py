@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 
+from honeyflow.operators.auth import break_ins, password_logins
 from honeyflow.plans import archive, hunts, metrics
 
 T0 = dt.datetime(2026, 1, 6, 12)
@@ -30,6 +32,41 @@ def test_sessions_from_lines(spark, tmp_path):
     assert tuple(got) == ("s", at(0), at(7), 7, ["9.9.9.9"], ["bob", "root"], 2, True, ["id", " ls "], ["http://x/y"])
 
 
+def test_passwords_from_whole_messages(spark):
+    def record(offset, message, read=0, journal=False):
+        told = {"_SYSTEMD_UNIT": "ssh.service", "_HOSTNAME": "j", "MESSAGE": message} if journal else {"host": "h", "message": message}
+        return "archive", "system.auth", "/a", offset, at(read), at(offset + read), told
+
+    rows = [record(0, "Accepted password for  from 1.1.1.1 port 22 ssh2"),
+            record(1, "Failed password for a from b from 2.2.2.2 port 9 ssh2", journal=True),
+            record(2, "Accepted publickey for a from 1.1.1.1 port 22 ssh2"),
+            record(3, "Accepted password for a from 1.1.1.1 port 22 ssh2 again"),
+            record(4, "Accepted password for a from 1.1.1.1 port 22 ssh2", read=50),
+            record(4, "Accepted password for a from 1.1.1.1 port 22 ssh2", read=5)]
+    records = spark.createDataFrame(rows, "destination string, tag string, file_path string, byte_offset bigint,"
+                                    "ingest_time timestamp, event_time timestamp, record map<string,string>")
+    assert sorted(map(tuple, password_logins(records).collect())) == [
+        ("/a", 0, at(0), "h", True, "", "1.1.1.1"), ("/a", 1, at(1), "j", False, "a from b", "2.2.2.2"),
+        ("/a", 4, at(9), "h", True, "a", "1.1.1.1")]
+
+
+def test_break_ins_equal_a_scan_of_all_earlier_events(spark):
+    dice = random.Random(4)
+    ips = ["1.1.1.1", "2.2.2.2", "3.3.3.3"]  # times on a coarse grid, so that many are exactly an hour apart
+    tried = [("/a", i, at(600 * dice.randrange(60)), "h", dice.random() < 0.2, "u", dice.choice(ips)) for i in range(400)]
+    attacks = [(dice.choice(ips[1:]), at(600 * dice.randrange(20, 90))) for _ in range(30)]
+    want = []
+    for path, offset, time, host, accepted, user, ip in tried:
+        failed = sum(not t[4] and t[6] == ip and time - dt.timedelta(hours=1) <= t[2] < time for t in tried)
+        attacked = sum(a == ip and t < time for a, t in attacks)
+        if accepted and (failed > 10 or attacked):
+            want.append((path, offset, time, host, user, ip, failed, attacked))
+    got = break_ins(spark.createDataFrame(tried, "file_path string, byte_offset bigint, time timestamp, host string,"
+                                          "accepted boolean, username string, source_ip string"),
+                    spark.createDataFrame(attacks, "source_ip string, time timestamp"))
+    assert want and sorted(map(tuple, got.collect())) == sorted(want)
+
+
 def test_campaigns_join_through_shared_urls(spark):
     pairs = [("1", "u"), ("2", "u"), ("2", "v"), ("3", "v"), ("3", "v"), ("9", "w"), ("u", "x"), (None, "w"), ("8", None)]
     got = hunts.campaigns(spark.createDataFrame(pairs, "source_ip string, download_url string")).collect()

@@ -112,3 +112,19 @@ def test_collector_stream_archives_and_routes(spark, small):
     assert routed.count() == batch.where(F.col("destination") != "archive").count()
     assert {r["destination"] for r in routed.select("destination").distinct().collect()} <= \
         {"honeypot-cowrie", "honeypot-dionaea", "firewall-paloalto"}
+
+
+def test_records_hold_all_that_the_producers_sent(spark, small):
+    back = ingest.topic_publish_roundtrip(spark, small)
+    typed = ["source_port", "destination_port", "geolocation"]
+    for topic, sent in (("honeypot-cowrie", ingest.cowrie_producer(spark, small)), ("firewall-paloalto", ingest.firewall_producer(spark, small))):
+        texts = [c for c in sent.columns if c not in ["timestamp", "msg_key", *typed]]
+        row = lambda key, time, ports, place, fields: repr((key, time, ports, place and tuple(place), sorted(fields.items())))
+        want = sorted(row(r.asDict().get("msg_key"), r.timestamp.isoformat(), (r.source_port, r.destination_port),
+                          r.asDict().get("geolocation"), {c: r[c] for c in texts}) for r in sent.collect())
+        got = back.where(F.col("topic") == topic).collect()
+        assert want and want == sorted(row(r.record_key, r.timestamp, (r.source_port, r.destination_port), r.geolocation, r.text_fields)
+                                       for r in got)
+        for r in got:
+            assert ("geolocation" in r.field_names) == (r.geolocation is not None)
+            assert {c for c in texts if r.text_fields[c] is None} == set(r.null_fields) - set(typed)
