@@ -29,7 +29,7 @@ _JSON_WS = "^[ \\t\\n\\r]+|[ \\t\\n\\r]+$"
 
 
 def decode_messages(messages: DataFrame, topics: list[str], keep_key: bool = False,
-                    keep_value: bool = False) -> DataFrame:
+                    keep_value: bool = False, distinct: bool = True) -> DataFrame:
     """One row per distinct message identity of ``topics``, parsed.
 
     Returns the identity, broker ``timestamp``, the parsed object ``v`` and
@@ -37,11 +37,12 @@ def decode_messages(messages: DataFrame, topics: list[str], keep_key: bool = Fal
     and the raw ``value`` only when asked for, so jobs that need neither do
     not read the key column or carry the bytes.  Redelivered copies are
     identical rows, so any one of them stands for the identity; the dedup
-    aggregates map-side first.
+    aggregates map-side first.  Streams that drop copies themselves, behind a
+    watermark, ask for all rows with ``distinct=False``.
     """
     picked = messages.where(F.col("topic").isin(*topics)) \
-        .select(*IDENTITY, "timestamp", *(["key"] if keep_key else []), "value") \
-        .dropDuplicates(IDENTITY)
+        .select(*IDENTITY, "timestamp", *(["key"] if keep_key else []), "value")
+    picked = picked.dropDuplicates(IDENTITY) if distinct else picked
     text = decode_utf8_strict(F.col("value"))
     stripped = F.regexp_replace(text, _JSON_WS, "")
     extra = []

@@ -15,13 +15,16 @@ from honeyflow.sources.tables import TOPIC_MESSAGES, load
 BURST_TOPIC = "honeypot-cowrie"
 
 
-def burst_input(messages: DataFrame) -> DataFrame:
-    """honeypot-cowrie records as (timestamp, source_ip, event_type, severity)."""
-    docs = D.decode_messages(messages, [BURST_TOPIC]).where(F.col("reject_reason").isNull())
+def burst_input(messages: DataFrame, distinct: bool = True) -> DataFrame:
+    """honeypot-cowrie records as (timestamp, source_ip, event_type, severity), after their identity.
+
+    With ``distinct=False`` redelivered copies stay, for ``burst_stream`` to drop.
+    """
+    docs = D.decode_messages(messages, [BURST_TOPIC], distinct=distinct).where(F.col("reject_reason").isNull())
     fields = J.Fields(["timestamp", "source_ip", "event_type", "severity"], typed=[])
     staged = fields.extract(docs, F.col("v"))
     return staged.select(
-        J.iso_timestamp(fields["timestamp"].scalar_text).alias("timestamp"),
+        *D.IDENTITY, J.iso_timestamp(fields["timestamp"].scalar_text).alias("timestamp"),
         fields["source_ip"].scalar_text.alias("source_ip"),
         fields["event_type"].scalar_text.alias("event_type"),
         fields["severity"].scalar_text.alias("severity"))

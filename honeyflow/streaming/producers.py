@@ -10,6 +10,8 @@ other batches have filed, however late a copy or a first delivery arrives.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,8 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 from honeyflow.operators import agent as A
 from honeyflow.operators import documents as D
 from honeyflow.operators import normalize as N
-from honeyflow.operators.correlate import correlate_bursts
+from honeyflow.operators.correlate import BURST_COLUMNS, correlate_bursts
 from honeyflow.operators.enrich import RangeTable, enrich_geo
+from honeyflow.session import written
 from honeyflow.sources.streams import MICROS_FORMAT, to_topic_records
 
 
@@ -111,12 +114,28 @@ def burst_stream(cowrie_records: DataFrame, delay: str = "10 minutes", window: s
                  threshold: int = 10) -> DataFrame:
     """Bursts over honeypot-cowrie records under an event-time watermark (append mode).
 
-    ``cowrie_records`` holds ``burst_input`` rows (timestamp, source_ip,
-    event_type, severity).  Windows are emitted once the watermark passes
-    their end; late records are counted by Spark and repaired by a batch rerun.
+    ``cowrie_records`` holds ``burst_input`` rows, redelivered copies included.
+    Windows are emitted once the watermark passes their end, and message
+    identities are forgotten then too, so the state stays bounded.  Spark drops
+    records that come later; ``repair_bursts`` makes up for them.
+    """
+    rows = cowrie_records.where(F.col("timestamp").isNotNull()).withWatermark("timestamp", delay)
+    return correlate_bursts(rows.dropDuplicates([*D.IDENTITY, "timestamp"]), window=window, threshold=threshold)
+
+
+def repair_bursts(rerun: DataFrame, topic_path: str, since: datetime, until: datetime) -> None:
+    """Publish the bursts that late records brought about or changed.
+
+    ``rerun`` holds the bursts of a batch run over the messages since
+    ``since``.  Those of windows from ``since`` that ended by ``until``, the
+    stream's watermark, are compared with what the topic has; only new or
+    changed ones are added, so a second repair adds nothing.
     """
-    return correlate_bursts(cowrie_records.withWatermark("timestamp", delay),
-                            window=window, threshold=threshold)
+    closed = rerun.where((F.col("window_start") >= F.lit(since)) & (F.col("window_end") <= F.lit(until)))
+    published = A.bursts_from_records(rerun.sparkSession.read.parquet(topic_path))
+    changed = closed.select(*BURST_COLUMNS).subtract(published.select(*BURST_COLUMNS))
+    to_topic_records(written(changed, "late-bursts"), A.BURST_SOURCE, timestamp_format=A.BURST_TIME_FORMAT) \
+        .write.mode("append").parquet(_folder(topic_path, -1))
 
 
 def publish_bursts(bursts: DataFrame, topic_path: str, checkpoint: str,

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+
 from pyspark.sql import functions as F
 
+from honeyflow.operators.agent import bursts_from_records
 from honeyflow.operators.enrich import geo_table
 from honeyflow.plans import agent, archive, ingest, rollups
 from honeyflow.session import work_dir
@@ -62,7 +66,7 @@ def test_topic_archiver_stream_writes_each_identity_once(spark, small):
 
 def test_burst_stream_rows_are_batch_rows(spark, medium):
     messages = read_parquet_stream(spark, table_path(medium, TOPIC_MESSAGES))
-    stream = P.burst_stream(burst_input(messages))
+    stream = P.burst_stream(burst_input(messages, distinct=False))
     out, ck = work_dir(spark, "b"), work_dir(spark, "bck")
     P.publish_bursts(stream, out, ck).awaitTermination()
     published = spark.read.parquet(out)
@@ -77,7 +81,7 @@ def test_burst_stream_rows_are_batch_rows(spark, medium):
 def test_agent_streams_file_every_event_once(spark, medium):
     messages = read_parquet_stream(spark, table_path(medium, TOPIC_MESSAGES))
     bursts_out, ck = work_dir(spark, "pb"), work_dir(spark, "pbck")
-    P.publish_bursts(P.burst_stream(burst_input(messages)), bursts_out, ck).awaitTermination()
+    P.publish_bursts(P.burst_stream(burst_input(messages, distinct=False)), bursts_out, ck).awaitTermination()
     alerts_path, training_path = work_dir(spark, "alerts"), work_dir(spark, "training")
     records = read_parquet_stream(spark, bursts_out)
     for _ in range(2):
@@ -128,3 +132,36 @@ def test_records_hold_all_that_the_producers_sent(spark, small):
         for r in got:
             assert ("geolocation" in r.field_names) == (r.geolocation is not None)
             assert {c for c in texts if r.text_fields[c] is None} == set(r.null_fields) - set(typed)
+
+
+def test_late_bursts_are_repaired_once(spark, tmp_path):
+    noon, folder = dt.datetime(2026, 1, 6, 12), str(tmp_path / "messages")
+
+    def land(first_offset, start, n):  # made-up records of one address, two seconds apart, each delivered twice
+        rows = []
+        for i in range(n):
+            at = start + dt.timedelta(seconds=2 * i)
+            told = {"timestamp": at.isoformat(), "source_ip": "9.9.9.9", "severity": "low", "event_type": "x"}
+            rows += [("honeypot-cowrie", 0, first_offset + i, at, None, json.dumps(told).encode())] * 2
+        spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary") \
+            .write.mode("append").parquet(folder)
+
+    def publish():
+        stream = P.burst_stream(burst_input(read_parquet_stream(spark, folder), distinct=False))
+        P.publish_bursts(stream, out, checkpoint).awaitTermination()
+
+    def published():
+        return sorted((r.window_start, r.event_count) for r in bursts_from_records(spark.read.parquet(out)).collect())
+
+    out, checkpoint = str(tmp_path / "bursts"), str(tmp_path / "checkpoint")
+    hours = lambda n: noon + dt.timedelta(hours=n)
+    land(0, noon, 12)
+    land(100, hours(2), 12)
+    publish()
+    assert published() == [(noon, 12)]  # the later window is still open
+    land(200, hours(-3), 11)
+    publish()
+    assert published() == [(noon, 12)]  # the stream has dropped the late records
+    for _ in range(2):
+        P.repair_bursts(agent.bursts(spark.read.parquet(folder)), out, hours(-6), hours(1))
+        assert published() == [(hours(-3), 11), (noon, 12)]
