@@ -134,3 +134,13 @@ def test_only_whole_months_expire(spark):
 def test_event_points_need_no_location(spark, small):
     from honeyflow.plans import rollups
     assert not any("geo_blocks" in f for f in rollups.event_points(spark, small).inputFiles())
+
+
+def test_indicators_pass_on_their_own_type_and_confidence(spark, tmp_path):
+    told = [("ip", "1.1.1.1", 0.8), ("ip", "2.2.2.2", 0.7999999), ("domain", "x.example", 0.9), ("ip", "3.3.3.3", None), ("ip", "4.4.4.4", 1)]
+    value = {"siem_vendor": "v", "confidence": 1.0, "indicators": [dict(zip(("type", "value", "confidence"), i)) for i in told]}
+    spark.createDataFrame([("siem-splunk", 0, 5, T0, None, json.dumps(value).encode())] * 2,
+                          "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary") \
+        .write.parquet(str(tmp_path / "topic_messages.parquet"))
+    got = archive.siem_indicators(spark, str(tmp_path)).collect()
+    assert sorted((r.offset, r.indicator_index, r.value, r.confidence) for r in got) == [(5, 0, "1.1.1.1", 0.8), (5, 4, "4.4.4.4", 1.0)]

@@ -60,3 +60,18 @@ def test_retention_is_subset(spark, small):
     assert kept.subtract(points).count() == 0
     cutoff = P.RETENTION_AS_OF - R.RETENTION["hot"]
     assert kept.where(F.col("time") < F.lit(cutoff)).count() == 0
+
+
+def test_points_and_their_rollups_by_hand(spark):
+    at = lambda minutes, seconds=0: T0 + dt.timedelta(minutes=minutes, seconds=seconds)
+    rows = [(at(0), "high", 0.2), (at(0, 59.999999), "HIGH ", 0.4), (at(1), "high", None), (at(1), "low", 0.9), (at(60), "critical", 1.0)]
+    events = spark.createDataFrame([(*r, "siem", "x") for r in rows],
+                                   "timestamp timestamp, severity string, risk_score double, source_type string, event_type string")
+    points = R.threat_points(events)
+    got = [(r.time, r.threat_count, None if r.risk_score is None else round(r.risk_score, 12)) for r in points.orderBy("time").collect()]
+    assert got == [(at(0), 2, 0.3), (at(1), 1, None), (at(60), 1, 1.0)]
+    (day,) = R.daily_threats(points).collect()
+    assert (day.time, day.total_threats, round(day.avg_risk, 12)) == (dt.datetime(2026, 1, 6), 4, 0.65)
+    hours = R.hourly_events(R.event_points(events.where("severity = 'high' or severity = 'low'")))
+    assert sorted((r.severity, r.time, r.mean_events, r.max_events) for r in hours.collect()) == [
+        ("high", T0, 1.0, 1), ("low", T0, 1.0, 1)]
