@@ -1,17 +1,22 @@
 """Finding license notices in whole texts with DataFrame functions.
 
 Two searches share one pass: set phrases, wherever their words stand in a row,
-and license templates, which a text block matches if it holds enough of the
-template's words in any order.  The second is an exact set-similarity join of
-blocks with templates.  Words are ordered by how rare they are in the corpus;
-a block that reaches the threshold must hold one of a template's rarest words,
-so most blocks are left after one look, and what remains is checked by its
-number of words, by the position of the first shared word and at last exactly.
+and license templates, which a stretch of text matches if it holds enough of the
+template's words in any order.  Stretches are overlapping windows of twice the
+template's length, so a notice may wrap over lines and have words put in, but
+words scattered over a text make no notice.  The second search is an exact
+set-similarity join of windows with templates.  Words are ordered by how rare
+they are in the corpus; a window that reaches the threshold must hold one of a
+template's rarest words, so only texts with enough of a template's words are
+looked at, there only the surroundings of its rarest words, and at last each
+window exactly.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +26,8 @@ from honeyflow.sources.tables import load
 NOT_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 KELVIN_SIGN = "\u212a"  # the one other character that lower-cases to an ASCII letter
 
+WINDOW = 2  # words of a text block, as a multiple of the template's
+
 # Phrases and the license each one names.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
@@ -66,15 +73,19 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str], templates: dict[str,
     New columns: ``n_words``; ``n_phrases``, the places of all phrases;
     ``first_word`` and ``last_word``, the smallest and largest word position
     at which one starts (null without any); ``phrase_labels``; and
-    ``blocks``, an array of (block, label, containment) for every line that
-    holds at least ``threshold`` of a template's distinct words.  Null and
-    empty texts have no words.  Repeated rows stay; existing columns of these
-    names are replaced.
+    ``blocks``, an array of (block, label, containment) for every window that
+    starts with a word of a template and holds at least ``threshold`` of its
+    distinct words.  ``block`` is the position of the window's first word; a
+    window has ``WINDOW`` times as many words as the template, or what is left
+    of the text.  Null and empty texts have no words.  Repeated rows stay;
+    existing columns of these names are replaced.
     """
     new = ["n_words", "n_phrases", "first_word", "last_word", "phrase_labels", "blocks"]
     names = [c for c in (docs.columns if keep is None else keep) if c.lower() not in new]
     whole = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    rows = docs.select(*[F.col(f"`{c}`") for c in names], word_text(whole).alias("__words"), whole.alias("__text"))
+    rows = docs.select(*[F.col(f"`{c}`") for c in names], word_text(whole).alias("__words"))
+    all_words = F.array(*[F.lit(w) for w in sorted({w for t in templates for w in t.split()})]).cast("array<string>")
+    rows = rows.withColumn("__held", F.array_intersect(F.split("__words", " "), all_words))
 
     places, first, last, labels = [], [], [], []
     doubled = F.replace("__words", F.lit(" "), F.lit("  "))  # so that neighbours share no space
@@ -98,35 +109,38 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str], templates: dict[str,
 
 
 def _matching_blocks(docs: DataFrame, templates: dict[str, str], threshold: float, text: str) -> Column:
-    """The lines of ``__text`` that reach the containment threshold of a template."""
+    """The windows of ``__words`` that reach the containment threshold of a template.
+
+    ``__held`` has the distinct words of all templates that the text holds.
+    """
     seen = template_word_counts(docs, templates, text)
-    by_rarity = lambda words: sorted(set(words), key=lambda w: (seen[w], w))
-    ordered = [(label, by_rarity(t.split())) for t, label in templates.items()]
-    needed = [math.ceil(threshold * len(words) - 1e-9) for _, words in ordered]
-    prefixes = [words[:len(words) - need + 1] for (_, words), need in zip(ordered, needed)]
-    rare = F.array(*[F.lit(w) for w in sorted({w for p in prefixes for w in p})])
-    kind = "struct<block:int,label:string,containment:double>"
-
-    def matches(words: Column, block: Column) -> Column:
-        found = []
-        for (label, template), need, prefix in zip(ordered, needed, prefixes):
-            all_words = F.array(*[F.lit(w) for w in template])
-            shared = F.size(F.array_intersect(words, all_words))
-            # The shared word that is rarest bounds how many can follow it in the template.
-            start = F.array_position(F.transform(F.array(*[F.lit(w) for w in prefix]),
-                                                 lambda w: F.array_contains(words, w)), True)
-            fits = (F.size(words) >= need) & (start > 0) & (len(template) - start + 1 >= need) & (shared >= need)
-            found.append(F.when(fits, F.struct(block.alias("block"), F.lit(label).alias("label"),
-                                               (shared / len(template)).alias("containment")).cast(kind)))
-        return F.array_compact(F.array(*found))
-
-    lines = F.split("__text", "\n")
-    indexed = F.transform(lines, lambda line, i: F.struct(
-        i.alias("block"), F.array_distinct(F.split(F.btrim(word_text(line)), " ")).alias("words")))
-    candidates = F.filter(indexed, lambda b: F.arrays_overlap(b["words"], rare))
-    anywhere = F.arrays_overlap(F.split("__words", " "), rare)
-    return F.when(anywhere, F.flatten(F.transform(candidates, lambda b: matches(b["words"], b["block"])))).otherwise(
-        F.array().cast(f"array<{kind}>"))
+    kind = "array<struct<block:int,label:string,containment:double>>"
+    nothing = F.array().cast(kind)
+    enough, searches = [], []
+    for template, label in templates.items():
+        by_rarity = sorted(set(template.split()), key=lambda w: (seen[w], w))
+        need = max(1, math.ceil(threshold * len(by_rarity) - 1e-9))
+        wanted = F.array(*[F.lit(w) for w in by_rarity])
+        rare = F.array(*[F.lit(w) for w in by_rarity[:len(by_rarity) - need + 1]])
+        enough.append(F.size(F.array_intersect("__held", wanted)) >= need)
+        searches.append((label, WINDOW * len(template.split()), need, wanted, rare))
+
+    def windows(words: Column, label: str, length: int, need: int, wanted: Column, rare: Column) -> Column:
+        shared = lambda start, n: F.size(F.array_intersect(F.slice(words, start + 1, n), wanted))
+        first = lambda at: F.greatest(at - (length - 1), F.lit(0))
+        places = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.array_contains(rare, F.get(words, i)))
+        places = F.filter(places, lambda at: shared(first(at), F.lit(2 * length - 1)) >= need)
+        starts = F.array_distinct(F.flatten(F.transform(places, lambda at: F.filter(
+            F.sequence(first(at), at), lambda i: F.array_contains(wanted, F.get(words, i))))))
+        counted = F.transform(starts, lambda i: F.struct(i.alias("block"), shared(i, F.lit(length)).alias("n")))
+        return F.transform(F.filter(counted, lambda b: b["n"] >= need), lambda b: F.struct(
+            b["block"].alias("block"), F.lit(label).alias("label"),
+            (b["n"] / F.size(wanted)).alias("containment"))).cast(kind)
+
+    # A lambda over an array of one, so that the text is split once for all templates.
+    found = F.transform(F.array(F.split(F.btrim("__words"), " ")), lambda words: F.flatten(F.array(nothing, *[
+        F.when(held, windows(words, *search)).otherwise(nothing) for held, search in zip(enough, searches)])))
+    return F.when(reduce(or_, enough, F.lit(False)), found[0]).otherwise(nothing)
 
 
 def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -182,7 +182,9 @@ def test_long_vectors_lose_few_links(spark):
 
 def test_license_phrases_and_blocks(spark, texts):
     made = ["Released under the MIT License.", "cc by-nc, CC BY NC cc by nc", None, "", "license under mit the",
-            "x\nThis work is licensed under the GNU Public License, version 3!\ny", "Apache License, Version 2.0 under the mit license"]
+            "x\nThis work is licensed under the GNU Public License, version 3!\ny", "Apache License, Version 2.0 under the mit license",
+            "a\n# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that",
+            "released " + "far apart " * 9 + "under " + "far apart " * 9 + "the license", "the license of " * 50 + "the GNU mit"]
     df = spark.createDataFrame(list(enumerate(made)), "doc_id bigint, text string")
     got = licenses.find_licenses(df, licenses.PHRASES, licenses.TEMPLATES).collect()
     for r, text in zip(sorted(got), made):
@@ -190,10 +192,12 @@ def test_license_phrases_and_blocks(spark, texts):
         starts = [i for p in licenses.PHRASES for i in range(len(words)) if words[i:i + len(p.split())] == p.split()]
         assert (r["n_words"], r["n_phrases"]) == (len(words), len(starts))
         assert (r["first_word"], r["last_word"]) == ((min(starts), max(starts)) if starts else (None, None))
-        blocks = {(i, label, round(held / len(t), 6)) for i, line in enumerate((text or "").split("\n"))
-                  for template, label in licenses.TEMPLATES.items() if (t := set(template.split()))
-                  and (held := len(t & set(re.findall("[a-z0-9]+", line.lower())))) >= 0.8 * len(t)}
-        assert {(b["block"], b["label"], round(b["containment"], 6)) for b in r["blocks"]} == blocks
+        blocks = [(i, label, round(held / len(t), 6)) for template, label in licenses.TEMPLATES.items()
+                  for i, word in enumerate(words) if word in (t := set(template.split()))
+                  and (held := len(t & set(words[i:i + 2 * len(template.split())]))) >= 0.8 * len(t)]
+        assert sorted((b["block"], b["label"], round(b["containment"], 6)) for b in r["blocks"]) == sorted(blocks)
+    labels = [{b["label"] for b in r["blocks"]} for r in sorted(got)]
+    assert labels[7:9] == [{"bsd"}, set()]  # over a line break, and words scattered over one line
 
 
 def test_rules_count_repeats_and_keep_prose(corpus, texts):
