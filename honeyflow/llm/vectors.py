@@ -4,10 +4,7 @@ Vectors of a label are kept in inverted lists around coarse centroids, each as
 a short code of its residual.  A vector visits its own list and every other
 whose border is near.  A pair on two sides of a border is at least as far apart
 as both its vectors' distances to the border together, so visiting within half
-the radius that the cosine threshold sets finds every pair.  The more dimensions
-there are, the less of a distance lies straight across a border, so long vectors
-visit within a smaller share; tests hold the links against all pairs.  Table look-ups
-of distances to the codes, widened by each code's own error, leave few pairs
+the radius that the cosine threshold sets finds every pair.  Table look-ups of distances to the codes, widened by each code's own error, leave few pairs
 for the exact cosine and drop none that reaches the threshold.
 """
 
@@ -30,7 +27,6 @@ from honeyflow.sources.tables import load
 SAMPLE = 16_000  # vectors that centroids and codes are fitted on, at most
 PARTS, CODES = 8, 32  # subspaces of a code, and codewords of each
 BLOCK = 1024  # vectors of a list that one step compares with as many visitors
-PROBE = 2.0  # lists are visited within this share of the radius, over the root of the dimensions
 SLACK = 1e-7
 
 
@@ -91,7 +87,7 @@ def usable(vector: Column, label: Column) -> Column:
 
 
 def near_vectors(vectors: DataFrame, threshold: float = 0.93, vector: str = "embedding", label: str = "label",
-                 key: str = "vec_id", block: int = BLOCK, probe: float = PROBE) -> DataFrame:
+                 key: str = "vec_id", block: int = BLOCK) -> DataFrame:
     """``(key, n_links, component_id)`` for every vector.
 
     Vectors of the same label and length are linked if their cosine is at least
@@ -100,8 +96,6 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, vector: str = "emb
     the vector's own included.  Vectors without a label or a cosine (null,
     empty, zero, or with a null or non-finite component) have no links and are
     components of their own.  Repeated rows stay and are linked to each other.
-    Up to ``(2 * probe) ** 2`` dimensions every link is found; in more, one whose
-    difference points almost straight at another list's centroid may be missed.
     """
     rows = vectors.select(F.col(key).alias("key"), F.col(label).alias("label"), F.col(vector).alias("vector"))
     rows = rows.withColumn("node", F.when(usable(F.col("vector"), F.col("label")), F.xxhash64("label", "vector")))
@@ -116,7 +110,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, vector: str = "emb
         lists = int(min(math.sqrt(total), len(sample) / 16))
         indexes[size] = fit_index(units(sample), max(1, lists))
     reach = math.sqrt(max(0.0, 2 - 2 * threshold)) + SLACK
-    found = written(_search(distinct, indexes, threshold, reach, block, probe), "vector-links")
+    found = written(_search(distinct, indexes, threshold, reach, block), "vector-links")
 
     counts = found.where("b is null").groupBy("a").agg(F.sum("links").alias("links"))
     parts = connected_components(found.where("b is not null"))
@@ -131,8 +125,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, vector: str = "emb
         F.when(F.col("node").isNull(), F.col("key")).otherwise(F.col("component_id")).alias("component_id"))
 
 
-def _search(distinct: DataFrame, indexes: dict[int, Index], threshold: float, reach: float, block: int,
-            probe: float) -> DataFrame:
+def _search(distinct: DataFrame, indexes: dict[int, Index], threshold: float, reach: float, block: int) -> DataFrame:
     """Links as ``(a, null, links)`` counts of a vector, and ``(a, b, null)`` trees that connect them."""
     apart = {size: np.sqrt(np.maximum(squared(x.centroids, x.centroids), 0)) for size, x in indexes.items()}
 
@@ -149,7 +142,7 @@ def _search(distinct: DataFrame, indexes: dict[int, Index], threshold: float, re
                     own = far.argmin(axis=1)
                     border = (far - far[np.arange(len(at)), own][:, None]) / np.maximum(2 * between[own], 1e-12)
                     border[np.arange(len(at)), own] = -1
-                    row, lists = np.nonzero(border <= reach * min(0.5, probe / math.sqrt(max(size, 1))) + SLACK)
+                    row, lists = np.nonzero(border <= reach / 2 + SLACK)
                     ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(at)))])
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).take(pa.array(at)), pa.array(own, pa.int32()),

@@ -168,16 +168,20 @@ def test_vector_links_equal_all_pairs(spark):
         assert got == expected
 
 
-def test_long_vectors_lose_few_links(spark):
+@pytest.mark.parametrize("directions", [64, 3])
+def test_long_vector_links_equal_all_pairs(spark, directions):
     draw = np.random.default_rng(6)
-    centres = draw.normal(size=(150, 64))
-    made = np.repeat(centres, 12, axis=0) + 0.25 * draw.normal(size=(1800, 64))
+    if directions == 64:
+        made = np.repeat(draw.normal(size=(150, 64)), 12, axis=0) + 0.25 * draw.normal(size=(1800, 64))
+    else:  # one large group that varies along few directions and is cut into many lists
+        made = draw.normal(size=(1800, directions)) @ draw.normal(size=(directions, 64)) + 0.01 * draw.normal(size=(1800, 64))
     df = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(made)], "vec_id bigint, embedding array<double>, label int")
     unit = made / np.linalg.norm(made, axis=1, keepdims=True)
-    close = (unit @ unit.T >= 0.93).sum(axis=1) - 1
-    links = np.array([r[1] for r in sorted(vectors.near_vectors(df).collect())])
-    assert (links <= close).all() and close.sum() > 1000
-    assert links.sum() >= 0.9 * close.sum()
+    near = unit @ unit.T >= 0.93
+    np.fill_diagonal(near, False)
+    root = spanning_links(len(made), *np.nonzero(near))
+    assert near.sum() > 1000
+    assert sorted(map(tuple, vectors.near_vectors(df).collect())) == list(zip(range(1800), near.sum(axis=1), root))
 
 
 def test_license_phrases_and_blocks(spark, texts):
