@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from honeyflow.llm.texts import with_text_columns, word_counts
+from honeyflow.llm.texts import short_name, with_text_columns, word_counts
 from honeyflow.session import written
 from honeyflow.sources.tables import load
 
@@ -28,7 +28,7 @@ CHARACTER_CLASSES = {
     b" other": bytes([*range(9), *range(14, 32), *range(127, 256)])}
 ALL_WORDS = b" words"
 COMMON_WORDS = 40
-COMMON_LENGTH = 8
+LONGEST = 32  # bytes of a word that references hold; longer words go by a digest
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -63,12 +63,12 @@ def distance(p: np.ndarray, q: np.ndarray) -> float:
 def language_references(docs: DataFrame, text: str = "text", lang: str = "lang", most: int = 1000) -> dict:
     """Each language's character classes and common words, counted over all of ``docs``.
 
-    Common words are those of at most ``COMMON_LENGTH`` bytes that occur most.
+    Common words are the ``COMMON_WORDS`` that occur most, of whatever length.
     Holds the ``most`` languages with the most text; others, and documents
     without a language, are compared with the histogram of all languages.
     """
     tally = lambda whole: {ALL_WORDS: len(whole.split())} | character_classes(whole)
-    counts = written(word_counts(docs, text, lang, longest=COMMON_LENGTH, extra=tally), "language-words")
+    counts = written(word_counts(docs, text, lang, longest=LONGEST, extra=tally), "language-words")
     counts = (counts.where("by is not null").select("by", "word", "n")
               .union(counts.groupBy("word").agg(F.sum("n").alias("n")).select(F.lit(None).cast("string"), "word", "n")))
     order = Window.partitionBy("by", F.substring("word", 1, 1) == F.lit(b" ")).orderBy(F.desc("n"), "word")
@@ -111,6 +111,8 @@ def describe_divergence(docs: DataFrame, references: dict, text: str = "text", l
             common, classes, often = known.get(by) or known.get(None) or ([], None, None)
             if common:
                 tally = Counter(whole.lower().split())
+                if any(w[:1] == b"\n" for w in common):
+                    tally.update({short_name(w, LONGEST): n for w, n in tally.items() if len(w) > LONGEST})
                 mine = np.array([tally.get(w, 0) for w in common], float)
                 mine[common.index(b"")] = len(words) - mine.sum()
                 own = np.array(list(character_classes(whole).values()), float)

@@ -6,6 +6,7 @@ ASCII only, which is what the word rules here ask for, and needs no decoding.
 
 from __future__ import annotations
 
+import hashlib
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 
@@ -60,13 +61,18 @@ def pieces(batches: Iterable[pa.RecordBatch], most: int = PIECE_BYTES) -> Iterat
             yield batch.slice(start)
 
 
+def short_name(word: bytes, longest: int) -> bytes:
+    """The word itself, or a line break and a digest if it has over ``longest`` bytes; no word has a line break."""
+    return word if len(word) <= longest else b"\n" + hashlib.blake2b(word, digest_size=16).digest()
+
+
 def word_counts(df: DataFrame, text: str, by: str | None = None, end: bool = False, longest: int = 2 ** 31,
                 extra: Callable[[bytes], dict[bytes, int]] | None = None) -> DataFrame:
     """``(by, word, n)``: how often each word occurs in all of ``df``.
 
     Words are runs without ASCII white space, A-Z lower-cased, as bytes.  With
-    ``end`` every text adds one empty word; words of over ``longest`` bytes are
-    left out; ``extra`` may add further counts.
+    ``end`` every text adds one empty word; words of over ``longest`` bytes go by
+    their ``short_name``; ``extra`` may add further counts.
     Tasks count before the shuffle, so a frequent word travels once per task.
     """
     source = df.select((F.col(f"`{by}`") if by else F.lit(None)).cast("string").alias("by"),
@@ -93,8 +99,7 @@ def word_counts(df: DataFrame, text: str, by: str | None = None, end: bool = Fal
 
 def _counted(held: dict[str | None, Counter], longest: int) -> Iterator[pa.RecordBatch]:
     for group, counter in held.items():
-        words = [w for w in counter if len(w) <= longest]
-        counts = [counter[w] for w in words]
+        words, counts = [short_name(w, longest) for w in counter], list(counter.values())
         for i in range(0, len(words), 50_000):
             part = words[i:i + 50_000]
             yield pa.RecordBatch.from_arrays(

@@ -217,6 +217,15 @@ def test_rules_count_repeats_and_keep_prose(corpus, texts):
     assert divergence.distance(np.array([1.0, 0]), np.array([0.0, 2])) == 1
 
 
+def test_common_words_may_be_long(spark):
+    # Made-up texts: common words of many bytes, one of them over the length that references hold.
+    usual, other = "только которые можно " + "ยาว" * 9 + " ", "совсем другие слова здесь "
+    df = spark.createDataFrame([(i, usual * 20, "ru") for i in range(50)] + [(50, other * 20, "ru")],
+                               "doc_id bigint, text string, lang string")
+    got = rows(divergence.describe_divergence(df, divergence.language_references(df)).select("doc_id", "word_distance"))
+    assert all(far < 0.2 if name < 50 else far > 0.9 for name, far in got)
+
+
 def test_url_rules_and_verdicts(spark):
     made = ["http://a.NET/x", "http://example.net/en/1?q", "https://w.example.com/de/2#t", "http://b.org/fr/", "http://net",
             "http://xnet/", "no scheme", None, "http://c.org?u=://net/", "http://good.com/page"]
