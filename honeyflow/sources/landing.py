@@ -11,17 +11,11 @@ byte offsets, so ``byte_offset`` is the line's position in its file.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from honeyflow.session import configure
 
-LINES_AT_ONCE = 10_000
-
 
 def read_landed_lines(spark: SparkSession, path_glob: str, tag: str) -> DataFrame:
     """Lines of the landed files matching ``path_glob``, tagged ``tag`` (batch).
@@ -43,30 +37,35 @@ def stream_landed_lines(spark: SparkSession, folder: str, tag: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of files as they land in ``folder`` (streaming; each file read once).
 
-    A file arrives as one row and is cut into lines by one task, which gives
-    each line the same position in its file as the batch reader does.
+    Large files are split over tasks, so a line only knows where its split
+    starts; ``number_lines`` gives the lines of a micro-batch their positions.
     """
     configure(spark)
-    reader = spark.readStream.format("binaryFile").schema(
-        "path string, modificationTime timestamp, length bigint, content binary")
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(folder).select("path", "modificationTime", "content")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, time, content in zip(*batch.columns):
-                lines = re.split(rb"\r\n|\n|\r", content.as_py())
-                lines = lines if lines[-1] else lines[:-1]
-                for start in range(0, len(lines), LINES_AT_ONCE):
-                    part = lines[start:start + LINES_AT_ONCE]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([path.as_py()] * len(part)), pa.array(range(start, start + len(part)), pa.int64()),
-                         pa.array([time.as_py()] * len(part), time.type), pa.array(part, pa.binary())],
-                        ["file_path", "byte_offset", "ingest_time", "line"])
-
-    lines = files.mapInArrow(cut, "file_path string, byte_offset bigint, ingest_time timestamp, line binary")
-    return lines.select(F.lit(tag).alias("tag"), "file_path", "byte_offset", "ingest_time", "line")
+    return reader.text(folder).select(
+        F.lit(tag).alias("tag"), F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("_metadata.file_modification_time").alias("ingest_time"), F.col("value").cast("binary").alias("line"))
+
+
+def number_lines(batch: DataFrame) -> DataFrame:
+    """Lines of a ``stream_landed_lines`` micro-batch with the positions that the batch reader gives them.
+
+    A task reads the lines of a split one after the other, so a line's position
+    is its place in the split plus the lines of the file's earlier splits.
+    Lines that have their positions are returned as they are.
+    """
+    if "split_start" not in batch.columns:
+        return batch
+    split = ["file_path", "split_start"]
+    lines = batch.withColumn("_seq", F.monotonically_increasing_id())
+    earlier = Window.partitionBy("file_path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy(*split).agg(F.min("_seq").alias("_first"), F.count("*").alias("_n")).select(
+        *split, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return lines.join(splits, split).select(
+        "tag", "file_path", (F.col("_seq") - F.col("_first") + F.col("_before")).alias("byte_offset"), "ingest_time", "line")
 
 
 def journal_unit(records: DataFrame, unit: str = "ssh.service") -> DataFrame:

@@ -22,6 +22,7 @@ from honeyflow.operators import normalize as N
 from honeyflow.operators.correlate import BURST_COLUMNS, correlate_bursts
 from honeyflow.operators.enrich import RangeTable, enrich_geo
 from honeyflow.session import written
+from honeyflow.sources.landing import number_lines
 from honeyflow.sources.streams import MICROS_FORMAT, to_topic_records
 
 
@@ -55,7 +56,7 @@ def cowrie_producer_stream(lines: DataFrame, geo: RangeTable, topic_path: str, q
                            checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Landed cowrie lines to keyed honeypot-cowrie records; rejects to quarantine."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = N.parse_cowrie(batch).persist()
+        parsed = N.parse_cowrie(number_lines(batch)).persist()
         events = N.with_msg_key(enrich_geo(parsed.where(F.col("reject_reason").isNull()),
                                            "source_ip", geo))
         N.honeypot_records(events).write.mode("overwrite").parquet(_folder(topic_path, batch_id))
@@ -69,7 +70,7 @@ def firewall_producer_stream(lines: DataFrame, topic_path: str, quarantine_path:
                              checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Landed Palo Alto syslog lines to firewall-paloalto records; rejects to quarantine."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = N.parse_firewall(batch).persist()
+        parsed = N.parse_firewall(number_lines(batch)).persist()
         N.firewall_records(parsed.where(F.col("reject_reason").isNull())).write.mode("overwrite").parquet(_folder(topic_path, batch_id))
         N.line_rejects(parsed, "firewall_producer").write.mode("overwrite") \
             .parquet(_folder(quarantine_path, batch_id))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from honeyflow.functions import ip, jsonv
 from honeyflow.operators import metrics as M
 from honeyflow.session import work_dir
-from honeyflow.sources.landing import stream_landed_lines
+from honeyflow.sources.landing import number_lines, read_landed_lines, stream_landed_lines
 from honeyflow.sources.sinks import write_topic
 from honeyflow.sources.streams import read_parquet_stream
 from honeyflow.sources.tables import METRIC_SAMPLES, TOPIC_MESSAGES, load
@@ -38,8 +38,8 @@ def test_landed_lines_keep_their_place_across_restarts(spark, tmp_path):
     (folder / "a.log").write_bytes(b"one\n\xff two\n\nfour")
     def run():
         stream = stream_landed_lines(spark, str(folder), "system.auth")
-        stream.writeStream.format("parquet").option("checkpointLocation", check).option(
-            "path", str(tmp_path / "out")).trigger(availableNow=True).start().awaitTermination()
+        stream.writeStream.foreachBatch(lambda batch, _: number_lines(batch).write.mode("append").parquet(
+            str(tmp_path / "out"))).option("checkpointLocation", check).trigger(availableNow=True).start().awaitTermination()
     run()
     (folder / "b.log").write_bytes(b"five\n")
     run()
@@ -49,6 +49,29 @@ def test_landed_lines_keep_their_place_across_restarts(spark, tmp_path):
         ("a.log", 0, b"one"), ("a.log", 1, b"\xff two"), ("a.log", 2, b""), ("a.log", 3, b"four"), ("b.log", 0, b"five")]
 
 
+def test_large_landed_files_are_split_over_tasks(spark, tmp_path):
+    folder, out = tmp_path / "in", str(tmp_path / "out")
+    folder.mkdir()
+    for name, n in (("a.log", 300), ("b.log", 90)):
+        (folder / name).write_bytes(b"".join(b"%s line %d\r\n" % (name.encode(), i) for i in range(n)))
+    limits = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "10",
+              "spark.sql.sources.binaryFile.maxLength": "1000"}
+    before = {key: spark.conf.get(key) for key in limits}
+    for key, value in limits.items():
+        spark.conf.set(key, value)
+    try:
+        stream_landed_lines(spark, str(folder), "t").writeStream.foreachBatch(
+            lambda batch, _: number_lines(batch).write.mode("append").parquet(out)).option(
+            "checkpointLocation", str(tmp_path / "check")).trigger(availableNow=True).start().awaitTermination()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    got = sorted(map(tuple, spark.read.parquet(out).collect()))
+    assert [(r[1][-5:], r[2], bytes(r[4])) for r in got] == [
+        (name, i, f"{name} line {i}".encode()) for name, n in (("a.log", 300), ("b.log", 90)) for i in range(n)]
+    assert got == sorted(map(tuple, read_landed_lines(spark, str(folder), "t").collect()))
+
+
 def test_only_a_lone_object_parses(spark):
     texts = ['{"a":1}', '{"a":1}{"b":2}', '{"a":1} junk }', '{"a":1},{"b":2}', '{"a":1}] [{}', '{"a":[1,{"b":2}]}', '[1]', "{}"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
