@@ -57,6 +57,11 @@ def work_dir(spark: SparkSession, name: str | None = None) -> str:
     return base.rstrip("/") + "/" + leaf
 
 
+def kept_dir(spark: SparkSession, name: str) -> str:
+    """The folder ``name`` of the shared work space, the same one in every run with one ``spark.checkpoint.dir``."""
+    return f"{work_dir(spark).rpartition('/')[0]}/{name}"
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` as read back from a Parquet copy in a fresh folder of the shared work space.
 

@@ -117,6 +117,14 @@ def test_events_fill_the_graph_once(spark):
     assert [rows.count() for rows in again] == [0, 0]
 
 
+def test_loading_the_graph_again_adds_nothing(spark, small, tmp_path):
+    stored = lambda: [spark.read.parquet(str(tmp_path / name)).count() for name in ("vertices", "edges")]
+    context.entity_graph_load(spark, small, str(tmp_path))
+    first = stored()
+    context.entity_graph_load(spark, small, str(tmp_path))
+    assert stored() == first and min(first) > 0
+
+
 def test_snapshots_reach_the_agent(spark, small, tmp_path):
     snapshots = context.system_monitor(spark, small, str(tmp_path / "bus"))
     docs = decode_messages(spark.read.parquet(str(tmp_path / "bus")), [HEALTH_TOPIC])
