@@ -9,7 +9,9 @@ mean little, are left to the plain counts.
 
 from __future__ import annotations
 
+import json
 from collections import Counter
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -60,12 +62,12 @@ def distance(p: np.ndarray, q: np.ndarray) -> float:
     return float(np.sqrt(max(0.0, (part(p) + part(q)) / 2)))
 
 
-def language_references(docs: DataFrame, text: str = "text", lang: str = "lang", most: int = 1000) -> dict:
-    """Each language's character classes and common words, counted over all of ``docs``.
+def language_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+    """``(lang, reference)``: character classes and common words of each language, counted over all of ``docs``.
 
-    Common words are the ``COMMON_WORDS`` that occur most, of whatever length.
-    Holds the ``most`` languages with the most text; others, and documents
-    without a language, are compared with the histogram of all languages.
+    Common words are the ``COMMON_WORDS`` that occur most, of whatever length,
+    so a reference, which is JSON, has a bounded size.  The row with a null
+    language counts all documents, those without a language included.
     """
     tally = lambda whole: {ALL_WORDS: len(whole.split())} | character_classes(whole)
     counts = written(word_counts(docs, text, lang, longest=LONGEST, extra=tally), "language-words")
@@ -73,33 +75,38 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang",
               .union(counts.groupBy("word").agg(F.sum("n").alias("n")).select(F.lit(None).cast("string"), "word", "n")))
     order = Window.partitionBy("by", F.substring("word", 1, 1) == F.lit(b" ")).orderBy(F.desc("n"), "word")
     ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= COMMON_WORDS)
-    largest = (counts.where(F.col("word") == F.lit(ALL_WORDS)).orderBy(F.col("by").isNull().desc(), F.desc("n"), "by")
-               .limit(most + 1).select(F.col("by").alias("lang"), F.col("n").alias("words")))
-    references: dict = {}
-    for by, word, n, words in ranked.join(F.broadcast(largest), F.col("by").eqNullSafe(F.col("lang"))).select(
-            "by", "word", "n", "words").collect():
-        classes, common = references.setdefault(by, ({}, {b"": words}))
-        (classes if word[:1] == b" " else common)[bytes(word)] = n
-    for _, common in references.values():
-        common[b""] -= sum(n for w, n in common.items() if w)
-    return references
-
-
-def describe_divergence(docs: DataFrame, references: dict, text: str = "text", lang: str = "lang",
+    held = F.array_sort(F.collect_list(F.struct(F.hex("word").alias("word"), "n")))
+    return written(ranked.groupBy(F.col("by").alias("lang")).agg(
+        F.to_json(F.map_from_entries(held)).alias("reference")), "language-references")
+
+
+@lru_cache(maxsize=1000)
+def histograms(reference: str) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """A reference's common words, its character classes, and how often each common word and any other occurs."""
+    counts = {bytes.fromhex(word): n for word, n in json.loads(reference).items()}
+    common = {word: n for word, n in counts.items() if word[:1] != b" "}
+    return (list(common), np.array([counts.get(c, 0) for c in CHARACTER_CLASSES], float),
+            np.array([*common.values(), counts.get(ALL_WORDS, 0) - sum(common.values())], float))
+
+
+def describe_divergence(docs: DataFrame, references: DataFrame, text: str = "text", lang: str = "lang",
                         keep: list[str] | None = None) -> DataFrame:
     """Add ``COUNTS``, ``char_distance`` and ``word_distance`` to every document.
 
-    A null or blank text counts 0 everywhere and has distance 0, and so has
-    any text if there are no references.  Repeated rows stay; existing columns
-    of these names are replaced.
+    Documents without a language, or of one that ``references`` lack, are
+    compared with the reference of all documents.  A null or blank text counts
+    0 everywhere and has distance 0, and so has any text if there are no
+    references.  Repeated rows stay; existing columns of these names are replaced.
     """
-    known = {by: (list(common), np.array([classes.get(c, 0) for c in CHARACTER_CLASSES], float),
-                  np.array(list(common.values()), float)) for by, (classes, common) in references.items()}
+    whole_corpus = (references.where("lang is null").select("reference").first() or [None])[0]
+    keep = docs.columns if keep is None else keep
+    named = references.where("lang is not null").select(F.col("lang").alias("__lang"), F.col("reference").alias("__reference"))
+    docs = docs.join(named, F.col(f"`{lang}`").cast("string") == F.col("__lang"), "left")
 
-    def compute(texts: list[bytes], langs: list[str | None]) -> list:
+    def compute(texts: list[bytes], own_references: list[str | None]) -> list:
         counts = np.zeros((len(texts), len(COUNTS)), np.int64)
         apart = np.zeros((len(texts), 2))
-        for i, (whole, by) in enumerate(zip(texts, langs)):
+        for i, (whole, reference) in enumerate(zip(texts, own_references)):
             words = whole.split()
             if not words:
                 continue
@@ -108,20 +115,21 @@ def describe_divergence(docs: DataFrame, references: dict, text: str = "text", l
             counts[i] = (len(words), characters - (len(whole) - len(whole.translate(None, BLANKS))),
                          len(whole) - len(whole.translate(None, SYMBOLS)), len(lines) - len(set(lines)),
                          repeated_window_words(words))
-            common, classes, often = known.get(by) or known.get(None) or ([], None, None)
-            if common:
+            reference = reference or whole_corpus
+            if reference:
+                common, classes, often = histograms(reference)
                 tally = Counter(whole.lower().split())
                 if any(w[:1] == b"\n" for w in common):
                     tally.update({short_name(w, LONGEST): n for w, n in tally.items() if len(w) > LONGEST})
-                mine = np.array([tally.get(w, 0) for w in common], float)
-                mine[common.index(b"")] = len(words) - mine.sum()
+                mine = np.array([*[tally.get(w, 0) for w in common], 0], float)
+                mine[-1] = len(words) - mine.sum()
                 own = np.array(list(character_classes(whole).values()), float)
                 apart[i] = distance(own, classes), distance(mine, often)
         return [*counts.T, *apart.T]
 
     fields = T.StructType([T.StructField(c, T.LongType()) for c in COUNTS]
                           + [T.StructField(c, T.DoubleType()) for c in ("char_distance", "word_distance")])
-    return with_text_columns(docs, text, docs.columns if keep is None else keep, fields, compute, also=(lang,))
+    return with_text_columns(docs, text, keep, fields, compute, also=("__reference",))
 
 
 def fails_counts(min_words: int = 10, most_repeated: int = 20) -> Column:

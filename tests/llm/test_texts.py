@@ -226,6 +226,14 @@ def test_common_words_may_be_long(spark):
     assert all(far < 0.2 if name < 50 else far > 0.9 for name, far in got)
 
 
+def test_every_language_has_its_reference(spark):
+    # Made-up texts: many languages in Latin script, and a smaller one in another.
+    made = [(i, "some words in letters of one script " * 3, f"l{i}") for i in range(1005)] + [(1005, "यह एक छोटा पाठ है", "hi")]
+    df = spark.createDataFrame(made, "doc_id bigint, text string, lang string")
+    got = divergence.describe_divergence(df, divergence.language_references(df))
+    assert got.where("char_distance > 0.001 or word_distance > 0.001").count() == 0 and got.count() == len(made)
+
+
 def test_url_rules_and_verdicts(spark):
     made = ["http://a.NET/x", "http://example.net/en/1?q", "https://w.example.com/de/2#t", "http://b.org/fr/", "http://net",
             "http://xnet/", "no scheme", None, "http://c.org?u=://net/", "http://good.com/page"]
