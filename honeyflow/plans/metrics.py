@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from honeyflow.functions.severity import threat_level
 from honeyflow.operators import metrics as M
 from honeyflow.plans.rollups import narrow_events as canonical
-from honeyflow.session import work_dir, written
+from honeyflow.session import kept_dir, written
 from honeyflow.sources.streams import to_topic_records
 from honeyflow.sources.tables import METRIC_SAMPLES, load
 
@@ -188,7 +188,7 @@ def alert_notifications(spark: SparkSession, base: str, topic_path: str | None =
     """What the alert receiver gets: each alert's start and end, also sent to its topic."""
     states = high_threat_events_alert(spark, base).unionByName(anomalous_ip_activity_alert(spark, base))
     found = written(notifications(states), "notifications")
-    notify(found, topic_path or work_dir(spark, "bus"))
+    notify(found, topic_path or kept_dir(spark, "bus"))
     return found
 
 

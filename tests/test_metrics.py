@@ -111,3 +111,10 @@ def test_matches_duckdb_sql(spark, medium, name, float_cols):
     got = normalise([tuple(r) for r in job(spark, medium).collect()], float_cols)
     want = normalise(duck(medium, sql), float_cols)
     assert len(got) == len(want) and got == want
+
+
+def test_notifications_are_sent_once_over_runs(spark, small):
+    from honeyflow.plans.metrics import alert_notifications
+    from honeyflow.session import kept_dir
+    found = [alert_notifications(spark, small).count() for _ in range(2)]
+    assert found[0] == found[1] == spark.read.parquet(kept_dir(spark, "bus") + "/alert-notifications").count() > 0
