@@ -62,15 +62,17 @@ def kept_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark).rpartition('/')[0]}/{name}"
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, **options: str) -> DataFrame:
     """``df`` as read back from a Parquet copy in a fresh folder of the shared work space.
 
+    ``options`` go to the Parquet writer.
+
     Cuts lineage: later steps reread the copy instead of computing it again,
     whichever executors are lost.  The copy goes when the application ends.
     """
     spark = df.sparkSession
     path = work_dir(spark, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
