@@ -11,6 +11,7 @@ a group's edges have to be added up afterwards.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import quote, unquote
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from honeyflow.sources.tables import load
 
 WORDS_HELD = 4_000_000  # words whose suffixes a task counts before it hands them on
 GROUP_ROWS = 1_000_000  # counted suffixes whose part of the tree one task builds
+PLAIN = {"compression": "snappy", "parquet.enable.dictionary": "false"}  # hardly any suffix comes twice
 
 WORD, SPACE, BREAK = 0, 1, 2
 KINDS = np.full(256, WORD, np.uint8)
@@ -44,46 +46,51 @@ def find_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     return words, np.searchsorted(np.flatnonzero(kinds == BREAK), starts)
 
 
-def merged(columns: list[np.ndarray], spans: list[int]) -> np.ndarray:
-    """One number for each row that sorts as the columns do; column i holds numbers below ``spans[i]``."""
-    key, span = columns[0], spans[0]
-    for column, more in zip(columns[1:], spans[1:]):
-        if span * more >= 2 ** 63:
+def merged(columns: list[np.ndarray], span: int) -> np.ndarray:
+    """One number for each row, equal where all columns are; columns hold numbers below ``span``."""
+    key, most = columns[0], span
+    for column in columns[1:]:
+        if most * span >= 2 ** 63:
             key = np.unique(key, return_inverse=True)[1]
-            span = int(key.max(initial=0)) + 1
-        key, span = key * more + column, span * more
+            most = int(key.max(initial=0)) + 1
+        key, most = key * span + column, most * span
     return key
 
 
+def runs(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that sorts the key, and where runs of equal numbers start in it."""
+    order = np.argsort(key)
+    return order, np.flatnonzero(np.diff(key[order], prepend=-1))
+
+
 def count_suffixes(docs: DataFrame, depth: int) -> DataFrame:
-    """``(lang, w1, ..., n)``: how often each run of ``depth`` words starts, as counted by each task.
+    """``(suffix, n)``: how often each run of ``depth`` words starts, as counted by each task.
 
-    Runs end with their piece, so the last columns may be null.  Every word starts one.
+    A suffix has a space after each word.  Its first word is the language, quoted
+    like a url.  Suffixes end with their piece, so some have fewer words; every word starts one.
     """
-    names = ["lang", *[f"w{i + 1}" for i in range(depth)], "n"]
-
     def counted(lang: str, held: list[tuple[pa.Array, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         words = pa.concat_arrays([w for w, _ in held]).dictionary_encode()
         before = np.cumsum([0, *[int(p[-1]) + 1 for _, p in held]])
         piece = np.concatenate([p + b for (_, p), b in zip(held, before)])
-        codes = np.asarray(words.indices).astype(np.int64) + 1
-        columns = [codes]
+        columns = [np.asarray(words.indices).astype(np.int64) + 1]
         for i in range(1, depth):
-            later = np.zeros_like(codes)
-            later[:-i] = np.where(piece[i:] == piece[:-i], codes[i:], 0)
+            later = np.zeros_like(columns[0])
+            later[:-i] = np.where(piece[i:] == piece[:-i], columns[0][i:], 0)
             columns.append(later)
-        _, first, n = np.unique(merged(columns, [len(words.dictionary) + 1] * depth), return_index=True, return_counts=True)
+        order, starts = runs(merged(columns, len(words.dictionary) + 1))
+        n = np.diff(starts, append=len(order))
         for i in range(0, len(n), 50_000):
-            at = first[i:i + 50_000]
+            at = order[starts[i:i + 50_000]]
             parts = [words.dictionary.take(pa.array(c[at] - 1, mask=c[at] == 0)) for c in columns]
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at)), *parts, pa.array(n[i:i + 50_000])], names)
+            suffix = pc.binary_join_element_wise(quote(lang, safe="").encode(), *parts, b"", b" ", null_handling="skip")
+            yield pa.RecordBatch.from_arrays([suffix, pa.array(n[i:i + 50_000])], ["suffix", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list[tuple[pa.Array, np.ndarray]]] = {}
         size = 0
         for part in pieces(batches):
-            langs = np.array(part.column(0).to_pylist(), object)
-            texts = np.array(part.column(1).to_pylist(), object)
+            langs, texts = (np.array(c.to_pylist(), object) for c in part.columns)
             for lang in set(langs):
                 words, piece = find_words(texts[langs == lang].tolist())
                 if len(words):
@@ -96,58 +103,59 @@ def count_suffixes(docs: DataFrame, depth: int) -> DataFrame:
         for lang, some in held.items():
             yield from counted(lang, some)
 
-    schema = ", ".join(["lang string", *[f"{w} binary" for w in names[1:-1]], "n bigint"])
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(run, "suffix binary, n bigint")
+
+
+def words_of(suffixes: pa.Array, depth: int) -> tuple[pa.Array, list[np.ndarray]]:
+    """The distinct words of the suffixes, and for each place in a suffix the number of its word from 1; 0 is none."""
+    offsets = np.frombuffer(suffixes.buffers()[1], np.int32)[suffixes.offset:][:len(suffixes) + 1]
+    letters = np.frombuffer(suffixes.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
+    spaces = np.flatnonzero(letters == 32)
+    ends = np.concatenate([[0], spaces - np.arange(len(spaces))]).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(spaces), [None, pa.py_buffer(ends), pa.py_buffer(letters[letters != 32])])
+    words = words.dictionary_encode()
+    codes = np.append(np.asarray(words.indices).astype(np.int64) + 1, np.zeros(depth, np.int64))
+    first = np.searchsorted(spaces, offsets - offsets[0])
+    return words.dictionary, [np.where(first[:-1] + i < first[1:], codes[first[:-1] + i], 0) for i in range(depth + 1)]
 
 
 def count_phrases(suffixes: DataFrame, depth: int, least: int, group_rows: int) -> DataFrame:
     """``(lang, words, phrase, n)``: phrases found ``least`` times or more, and each language's words as the phrase of none."""
-    prefix = ["lang", *[f"w{i + 1}" for i in range(depth)]]
-    groups = suffixes.repartitionByRange(1 + suffixes.count() // group_rows, *prefix)
+    groups = suffixes.repartitionByRange(1 + suffixes.count() // group_rows, "suffix")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [b for b in batches if len(b)]
         if not held:
             return
         rows = pa.Table.from_batches(held).combine_chunks()
-        langs, lang = ranked(rows["lang"].combine_chunks())
-        words, codes = ranked(pa.concat_arrays([rows[w].combine_chunks() for w in prefix[1:]]))
-        columns = [lang, *np.split(codes, depth)]
-        _, first, leaf = np.unique(merged(columns, [len(langs) + 1] + [len(words) + 1] * depth), return_index=True, return_inverse=True)
-        columns = [c[first] for c in columns]
-        totals = np.zeros(len(first), np.int64)
-        np.add.at(totals, leaf, np.asarray(rows["n"]))
-        starts = np.zeros(len(first), bool)
-        starts[0] = True
+        suffixes = rows["suffix"].combine_chunks()
+        words, columns = words_of(suffixes, depth)
+        order, leaves = runs(merged(columns, len(words) + 1))
+        totals = np.add.reduceat(np.asarray(rows["n"])[order], leaves)
+        # Other groups may hold more of the phrases that the outermost suffixes start with.
+        outer = [pc.index(suffixes, end).as_py() for end in pc.min_max(suffixes).values()]
+        outer = np.searchsorted(leaves, np.argsort(order)[outer], side="right") - 1
+        columns = [c[order[leaves]] for c in columns]
+        starts = np.arange(len(leaves)) == 0
         for level in range(depth + 1):
             starts[1:] |= columns[level][1:] != columns[level][:-1]
             nodes = np.flatnonzero(starts)
             n = np.add.reduceat(totals, nodes)
-            wanted = n >= least
-            wanted[[0, -1]] = True  # other groups may hold the rest of these
-            wanted = (wanted | (level == 0)) & (columns[level][nodes] > 0)
-            at, n = nodes[wanted], n[wanted]
-            parts = [words.take(pa.array(c[at] - 1)) for c in columns[1:level + 1]]
-            phrase = pc.binary_join_element_wise(*parts, b" ") if parts else pa.array([b""] * len(at), pa.binary())
-            for i in range(0, len(at), 50_000):
-                j = slice(i, i + 50_000)
-                yield pa.RecordBatch.from_arrays([langs.take(pa.array(columns[0][at[j]] - 1)), pa.array(np.full(len(at[j]), level, np.int32)),
-                                                  phrase[j], pa.array(n[j])], ["lang", "words", "phrase", "n"])
+            wanted = (n >= least) | (level == 0)
+            wanted[np.searchsorted(nodes, outer, side="right") - 1] = True
+            wanted &= columns[level][nodes] > 0
+            for i in range(0, int(wanted.sum()), 50_000):
+                at = nodes[wanted][i:i + 50_000]
+                lang, *parts = [words.take(pa.array(c[at] - 1)) for c in columns[:level + 1]]
+                phrase = pc.binary_join_element_wise(*parts, b" ") if parts else pa.array([b""] * len(at), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array([unquote(x.decode()) for x in lang.to_pylist()]), pa.array(np.full(len(at), level, np.int32)),
+                                                  phrase, pa.array(n[wanted][i:i + 50_000])], ["lang", "words", "phrase", "n"])
 
     nodes = groups.mapInArrow(run, "lang string, words int, phrase binary, n bigint")
     return nodes.groupBy("lang", "words", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n")) \
         .where((F.col("n") >= least) | (F.col("words") == 0))
 
 
-def ranked(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The distinct values in byte order, and each row's place among them from 1; null is 0."""
-    coded = values.dictionary_encode()
-    order = np.asarray(pc.array_sort_indices(coded.dictionary))
-    place = np.empty(len(order) + 1, np.int64)
-    place[order], place[-1] = np.arange(1, len(order) + 1), 0
-    return coded.dictionary.take(pa.array(order)), place[np.asarray(coded.indices.fill_null(len(order)))]
-
-
 def collocations(docs: DataFrame, longest: int = 3, least: int = 10, covered: int = 50, top: int = 2000, text: str = "text",
                  lang: str = "lang", group_rows: int = GROUP_ROWS) -> DataFrame:
     """``(lang, rank, phrase, a, l, r, n, score)``: each language's ``top`` phrases of 2 to ``longest`` words.
@@ -165,7 +173,7 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, covered: in
     """
     source = docs.select(F.coalesce(F.col(f"`{lang}`").cast("string"), F.lit("und")).alias("lang"),
                          F.coalesce(F.col(f"`{text}`").cast("binary"), F.lit(b"")).alias("__text"))
-    suffixes = written(count_suffixes(source, longest), "suffixes")
+    suffixes = written(count_suffixes(source, longest), "suffixes", **PLAIN)
     counts = written(count_phrases(suffixes, longest, least, group_rows), "phrases")
 
     words = F.split("phrase", " ")
