@@ -86,8 +86,12 @@ def archive_documents(messages: DataFrame, topics: list[str] = SOURCE_TOPICS) ->
 
 def message_rejects(messages: DataFrame, topics: list[str], stage: str) -> DataFrame:
     """Rejected message identities as ``(stage, source_ref, reason, raw)``."""
-    bad = decode_messages(messages, topics, keep_value=True).where(F.col("reject_reason").isNotNull())
-    return bad.select(
+    return rejected(decode_messages(messages, topics, keep_value=True), stage)
+
+
+def rejected(decoded: DataFrame, stage: str) -> DataFrame:
+    """What ``decode_messages`` rejected (called with ``keep_value``), as the quarantine holds it."""
+    return decoded.where(F.col("reject_reason").isNotNull()).select(
         F.lit(stage).alias("stage"),
         F.concat_ws(":", "topic", "partition", "offset").alias("source_ref"),
         F.col("reject_reason").alias("reason"), F.col("value").alias("raw"))

@@ -7,14 +7,25 @@ from pyspark.sql import functions as F
 
 from honeyflow.operators import documents as D
 from honeyflow.operators.enrich import add_country, geo_table
-from honeyflow.session import work_dir, written
+from honeyflow.session import configure, job_store, work_dir, written
+from honeyflow.sources.archive import COLUMNS, read_archive
 from honeyflow.sources.sinks import write_canonical
-from honeyflow.sources.tables import GEO_BLOCKS, TOPIC_MESSAGES, load
+from honeyflow.sources.streams import read_parquet_stream
+from honeyflow.sources.tables import GEO_BLOCKS, TOPIC_MESSAGES, load, table_path
+from honeyflow.streaming.producers import topic_archiver_stream
 
 
 def topic_archiver(spark: SparkSession, base: str) -> DataFrame:
-    """Every source-topic message once, with bus metadata, filed under ``topic-yyyy.MM``."""
-    return D.archive_documents(load(spark, base, TOPIC_MESSAGES))
+    """Every source-topic message once, with bus metadata, filed under ``topic-yyyy.MM``.
+
+    Runs the archive stream over what the topics hold and reads the archive.
+    The stream's position stays, so another run archives only newer messages.
+    """
+    source = table_path(base, TOPIC_MESSAGES)
+    store = job_store(configure(spark), "archive", source)
+    topic_archiver_stream(read_parquet_stream(spark, source), f"{store}/documents", f"{store}/rejects",
+                          f"{store}/position").awaitTermination()
+    return read_archive(spark, f"{store}/documents").select(*COLUMNS)
 
 
 def conform_honeypot_docs(spark: SparkSession, base: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -62,6 +63,18 @@ def kept_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark).rpartition('/')[0]}/{name}"
 
 
+def job_store(spark: SparkSession, name: str, source: str) -> str:
+    """The folder in which the job ``name`` keeps what it made of the input at ``source``, from run to run.
+
+    A folder may get new files and stays the same input; a single file that has
+    been replaced is another one.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(source)
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    told = [source] if status.isDirectory() else [source, status.getModificationTime(), status.getLen()]
+    return f"{kept_dir(spark, name)}-{hashlib.sha256(repr(told).encode()).hexdigest()[:12]}"
+
+
 def written(df: DataFrame, name: str, **options: str) -> DataFrame:
     """``df`` as read back from a Parquet copy in a fresh folder of the shared work space.
 

@@ -4,15 +4,15 @@ Each job is a ``foreachBatch`` around the batch operators: a micro-batch is
 parsed, enriched and written to its own ``batch_id=<n>`` folder (accepted
 records and quarantined rejects alike), so a batch replayed after a restart
 overwrites its own output and the checkpoint makes the job resume where it
-stopped.  Redelivered bus messages are dropped by comparing a batch with what
-other batches have filed, however late a copy or a first delivery arrives.
+stopped.  Redelivered bus messages are told by a ledger of the offsets taken so
+far, however late a copy or a first delivery arrives.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,7 +22,9 @@ from honeyflow.operators import normalize as N
 from honeyflow.operators.correlate import BURST_COLUMNS, correlate_bursts
 from honeyflow.operators.enrich import RangeTable, enrich_geo
 from honeyflow.session import written
+from honeyflow.sources.archive import store_documents
 from honeyflow.sources.landing import number_lines
+from honeyflow.sources.ledger import OffsetLedger
 from honeyflow.sources.streams import MICROS_FORMAT, to_topic_records
 
 
@@ -36,22 +38,6 @@ def _start(df: DataFrame, handler, checkpoint: str, available_now: bool) -> Stre
     return w.start()
 
 
-def _filed(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """What other batches have filed under ``path``; null before the first one has."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
-        return None
-    return spark.read.parquet(path).where(F.col("batch_id") != batch_id)
-
-
-def _without_filed(batch: DataFrame, filed: DataFrame | None, ref: Column) -> DataFrame:
-    """Messages of the batch whose reference (``topic:partition:offset``) is not filed yet."""
-    if filed is None:
-        return batch
-    named = batch.withColumn("_ref", F.concat_ws(":", "topic", "partition", "offset"))
-    return named.join(filed.select(ref.alias("_ref")), "_ref", "left_anti").drop("_ref")
-
-
 def cowrie_producer_stream(lines: DataFrame, geo: RangeTable, topic_path: str, quarantine_path: str,
                            checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Landed cowrie lines to keyed honeypot-cowrie records; rejects to quarantine."""
@@ -82,32 +68,18 @@ def topic_archiver_stream(messages: DataFrame, archive_path: str, quarantine_pat
                           checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Archive each source-topic message once, filed by topic and month.
 
-    A batch is compared with the archive's folders of its own topics and months
-    and with the quarantine, so redelivered copies are dropped whenever they
-    arrive, and no message is too late to be archived.
+    A ledger of taken offsets in the checkpoint folder tells redelivered copies,
+    whenever they arrive, so a batch never reads the archive, and no message is
+    too late to be archived.  ``sources.archive.read_archive`` reads the result.
     """
+    ledger = OffsetLedger(checkpoint)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.where(F.col("topic").isin(*D.SOURCE_TOPICS)).dropDuplicates(D.IDENTITY).persist()
-        months = batch.select("topic", F.date_format("timestamp", "yyyy.MM")).distinct().collect()
-        archived, refused = _filed(spark, archive_path, batch_id), _filed(spark, quarantine_path, batch_id)
-        if archived is not None:
-            archived = archived.where(F.col("topic").isin([m[0] for m in months])
-                                      & F.col("month").cast("string").isin([m[1] for m in months]))
-        batch = _without_filed(batch, archived, F.concat_ws(":", "topic", "partition", "offset"))
-        batch = _without_filed(batch, refused, F.col("source_ref"))
-        decoded = D.decode_messages(batch, D.SOURCE_TOPICS, keep_key=True, keep_value=True).persist()
-        docs = D.with_metadata(decoded.where(F.col("reject_reason").isNull())).select(
-            F.concat(F.col("topic"), F.lit("-"), F.date_format("timestamp", "yyyy.MM")).alias("index_name"),
-            "topic", "partition", "offset", F.col("key_text").alias("msg_key"), "document",
-            F.date_format("timestamp", "yyyy.MM").alias("month"))
-        docs.write.mode("overwrite").partitionBy("topic", "month").parquet(_folder(archive_path, batch_id))
-        decoded.where(F.col("reject_reason").isNotNull()).select(
-            F.lit("topic_archiver").alias("stage"),
-            F.concat_ws(":", "topic", "partition", "offset").alias("source_ref"),
-            F.col("reject_reason").alias("reason"), F.col("value").alias("raw")) \
-            .write.mode("overwrite").parquet(_folder(quarantine_path, batch_id))
-        decoded.unpersist()
+        with ledger.first_deliveries(batch.where(F.col("topic").isin(*D.SOURCE_TOPICS)), batch_id) as fresh:
+            decoded = D.decode_messages(fresh, D.SOURCE_TOPICS, keep_key=True, keep_value=True).persist()
+            store_documents(decoded.where(F.col("reject_reason").isNull()), _folder(archive_path, batch_id))
+            D.rejected(decoded, "topic_archiver").write.mode("overwrite").parquet(_folder(quarantine_path, batch_id))
+            decoded.unpersist()
     return _start(messages, handle, checkpoint, available_now)
 
 
@@ -178,13 +150,14 @@ def agent_snapshot_stream(messages: DataFrame, alerts_path: str, training_path:
                           checkpoint: str, min_level: str = "low",
                           available_now: bool = True) -> StreamingQuery:
     """Triage host health snapshots from enriched-events as they arrive (each identity once)."""
+    ledger = OffsetLedger(checkpoint)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        filed = _filed(batch.sparkSession, training_path, batch_id)
-        batch = _without_filed(batch.where(F.col("topic") == D.HEALTH_TOPIC), filed, F.col("event_ref"))
-        docs = D.decode_messages(batch, [D.HEALTH_TOPIC]).where(F.col("reject_reason").isNull())
-        events = A.analysed(A.snapshot_inputs(docs)).persist()
-        _file_agent_outputs(events, alerts_path, training_path, batch_id, min_level)
-        events.unpersist()
+        with ledger.first_deliveries(batch.where(F.col("topic") == D.HEALTH_TOPIC), batch_id) as fresh:
+            docs = D.decode_messages(fresh, [D.HEALTH_TOPIC]).where(F.col("reject_reason").isNull())
+            events = A.analysed(A.snapshot_inputs(docs)).persist()
+            _file_agent_outputs(events, alerts_path, training_path, batch_id, min_level)
+            events.unpersist()
     return _start(messages, handle, checkpoint, available_now)
 
 

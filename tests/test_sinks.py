@@ -8,10 +8,12 @@ import json
 from pyspark.sql import functions as F
 
 from honeyflow.operators.agent import bursts_from_records
+from honeyflow.operators.documents import archive_documents
 from honeyflow.operators.enrich import geo_table
 from honeyflow.plans import agent, archive, ingest, rollups
 from honeyflow.session import work_dir
 from honeyflow.sources import sinks
+from honeyflow.sources.archive import read_archive
 from honeyflow.sources.streams import read_parquet_stream
 from honeyflow.sources.tables import GEO_BLOCKS, LOG_LINES, TOPIC_MESSAGES, load, table_path
 from honeyflow.streaming import producers as P
@@ -19,12 +21,12 @@ from honeyflow.plans.agent import burst_input
 
 
 def test_monthly_archive_round_trip_and_pruning(spark, small):
-    docs = archive.topic_archiver(spark, small)
+    docs = archive_documents(load(spark, small, TOPIC_MESSAGES))
     path = work_dir(spark, "archive")
     sinks.archive_monthly(docs, path)
-    back = spark.read.parquet(path)
-    assert sorted(map(tuple, back.select(*docs.columns).collect()), key=repr) == \
-        sorted(map(tuple, docs.collect()), key=repr)
+    back = read_archive(spark, path)
+    for stored in (back.select(*docs.columns), *[archive.topic_archiver(spark, small) for _ in range(2)]):
+        assert sorted(map(tuple, stored.collect()), key=repr) == sorted(map(tuple, docs.collect()), key=repr)
     plan = back.where(F.col("month") == "2026.01")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(month" in plan
 
