@@ -20,9 +20,9 @@ from honeyflow.operators.chains import attack_chains as batch_chains
 from honeyflow.operators.chains import finish_chains
 from honeyflow.plans import metrics as PM
 from honeyflow.plans.rollups import events as canonical
-from honeyflow.session import work_dir
+from honeyflow.session import configure, job_store, work_dir
 from honeyflow.sources.streams import read_parquet_stream
-from honeyflow.sources.tables import METRIC_SAMPLES, TECHNIQUE_MAP, load
+from honeyflow.sources.tables import METRIC_SAMPLES, TECHNIQUE_MAP, load, table_path
 from honeyflow.streaming import alerts as SA
 from honeyflow.streaming import jobs as SJ
 
@@ -109,35 +109,25 @@ def attack_chains_stream(spark: SparkSession, base: str, gap_s: int = 1800,
     return streamed.unionByName(repaired)
 
 
-def stage_samples(spark: SparkSession, base: str) -> str:
-    """Write the counter samples as a table partitioned by hour; returns its folder."""
-    path = work_dir(spark, "metric-samples")
-    load(spark, base, METRIC_SAMPLES).withColumn("hour", F.date_format("ts", "yyyyMMddHH")) \
-        .write.partitionBy("hour").parquet(path)
-    return path
-
-
 def alert_hold_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None,
-                      delay: str = "2 minutes") -> DataFrame:
-    """Both alert rules evaluated on the sample stream with per-series state.
+                      delay: str = "25 hours") -> DataFrame:
+    """Both alert rules evaluated on the sample stream, with each series' state kept between micro-batches.
 
-    Ticks after the final watermark are still pending in the stream's state
-    when the available data ends; the batch evaluation supplies them.
+    Samples of the evaluated day may come in any order within ``delay``.  A last
+    sample after its end lets the watermark pass every tick, so the stream
+    itself evaluates them all.  Alerts that start firing or are resolved go to
+    the topic in the ``notifications`` folder beside the stream's checkpoint.
     """
-    table = stage_samples(spark, base)
-    store, checkpoint = work_dir(spark, "alerts-store"), work_dir(spark, "alerts-checkpoint")
-    samples = read_parquet_stream(spark, table, max_files_per_trigger=max_files_per_trigger)
-    query = SJ.start_parquet(SA.alert_stream(samples, PM.GRID_START, PM.GRID_END, delay),
-                             store, checkpoint)
-    query.awaitTermination()
-    outcome = SJ.StreamOutcome.of(query)
-    batch = PM.high_threat_events_alert(spark, base).unionByName(
-        PM.anomalous_ip_activity_alert(spark, base))
-    since = outcome.repair_since()
-    if since is None:
-        return batch
-    streamed = spark.read.schema(batch.schema).parquet(store).where(F.col("t") <= F.lit(since))
-    return streamed.unionByName(batch.where(F.col("t") > F.lit(since)))
+    source = table_path(base, METRIC_SAMPLES)
+    store = job_store(configure(spark), "alert-states", source)
+    samples = read_parquet_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    after = F.lit(PM.GRID_END) + F.expr(f"interval {delay}") + F.expr("interval 1 minute")
+    columns = [after.alias(f.name) if f.name == "ts" else F.lit(None).cast(f.dataType).alias(f.name) for f in samples.schema]
+    spark.range(1).select(*columns).write.mode("ignore").parquet(f"{store}/end")
+    samples = samples.unionByName(read_parquet_stream(spark, f"{store}/end", samples.schema))
+    evaluations = SA.alert_stream(samples, PM.GRID_START, PM.GRID_END, delay)
+    SA.hold_alerts(evaluations, f"{store}/states", f"{store}/notifications", f"{store}/position").awaitTermination()
+    return spark.read.schema(SA.STATE_COLUMNS).parquet(f"{store}/states").drop("batch_id")
 
 
 # Jobs of this module, each (spark, data_dir) -> DataFrame.

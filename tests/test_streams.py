@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from honeyflow.plans import context, metrics, rollups, streams
-from honeyflow.session import work_dir
 from honeyflow.sources.streams import read_parquet_stream
+from honeyflow.sources.tables import METRIC_SAMPLES, load
 from honeyflow.streaming import alerts as SA
-from honeyflow.streaming import jobs as SJ
 
 
 def same_rows(a, b, float_cols=()):
@@ -39,25 +38,33 @@ def test_chain_stream_equals_batch(spark, small):
 
 
 def test_alert_stream_equals_batch(spark, medium):
-    got = streams.alert_hold_stream(spark, medium, max_files_per_trigger=4)
     want = metrics.high_threat_events_alert(spark, medium).unionByName(
         metrics.anomalous_ip_activity_alert(spark, medium))
+    for _ in range(2):  # the second run finds nothing new
+        got = streams.alert_hold_stream(spark, medium)
+        assert same_rows(got.drop("description"), want.drop("description"), {"value"})
+
+
+def test_alerts_fire_and_are_resolved_once_across_restarts(spark, medium, tmp_path):
+    samples = load(spark, medium, METRIC_SAMPLES).where("hour(ts) between 8 and 15")
+    folder, states, topic = (str(tmp_path / n) for n in ("samples", "states", "topic"))
+    for hour in range(8, 17):  # the last file moves the watermark only
+        part = samples.where(f"hour(ts) = {hour}") if hour < 16 else \
+            samples.limit(1).withColumn("metric", F.lit("up")).withColumn("ts", F.lit(metrics.GRID_END) + F.expr("interval 5 minutes"))
+        part.coalesce(1).write.mode("append").parquet(folder)
+        if hour % 2 == 0:
+            stream = read_parquet_stream(spark, folder, max_files_per_trigger=1)
+            SA.hold_alerts(SA.alert_stream(stream, metrics.GRID_START, metrics.GRID_END), states, topic,
+                           str(tmp_path / "position")).awaitTermination()
+    alert = lambda name, evaluations: metrics._alert(evaluations(samples), name[1], name[0], *name[2:])
+    want = alert(metrics.HIGH_THREAT, metrics.high_threat_evaluations).unionByName(
+        alert(metrics.ANOMALOUS_IPS, metrics.anomalous_ip_evaluations))
+    got = spark.read.schema(SA.STATE_COLUMNS).parquet(states).drop("batch_id")
+    assert want.count() > 20 and spark.read.parquet(states).select("batch_id").distinct().count() > 2
     assert same_rows(got.drop("description"), want.drop("description"), {"value"})
-
-
-def test_alert_state_emits_inside_the_stream(spark, medium):
-    table = streams.stage_samples(spark, medium)
-    store, checkpoint = work_dir(spark, "alerts-test"), work_dir(spark, "alerts-test-ck")
-    samples = read_parquet_stream(spark, table, max_files_per_trigger=3)
-    q = SJ.start_parquet(SA.alert_stream(samples, metrics.GRID_START, metrics.GRID_END), store, checkpoint)
-    q.awaitTermination()
-    assert len(q.recentProgress) > 3
-    want = metrics.high_threat_events_alert(spark, medium).unionByName(
-        metrics.anomalous_ip_activity_alert(spark, medium))
-    streamed = spark.read.schema(want.schema).parquet(store)
-    assert streamed.count() > 0
-    keys = ["alertname", "instance", "t", "state", "active_since"]
-    assert streamed.select(*keys).subtract(want.select(*keys)).count() == 0
+    sent = spark.read.parquet(topic).select(F.from_json(F.col("value").cast("string"), ", ".join(
+        f"{f.name} {f.dataType.simpleString()}" for f in metrics.notifications(want).schema)).alias("n")).select("n.*")
+    assert same_rows(sent, metrics.notifications(want), {"value", "peak_value"}) and sent.count() > 1
 
 
 def test_parsers_accept_streaming_input(spark, small):
