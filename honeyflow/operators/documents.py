@@ -345,3 +345,6 @@ CANONICAL_COLUMNS = [
     "source_ip", "destination_ip", "source_port", "destination_port", "host", "country",
     "risk_score",
 ]
+CANONICAL_SCHEMA = ("event_key string, timestamp timestamp, ingest_time timestamp, source_type string, event_type string, "
+                    "severity string, source_ip string, destination_ip string, source_port int, destination_port int, "
+                    "host string, country string, risk_score double")

@@ -1,112 +1,109 @@
-"""Streaming runs of the rollups, chains and alert rules, with their batch repair.
-
-Each job lands its input as a table in the shared work folder (the canonical
-events partitioned by month, or the samples partitioned by hour), tails that
-table with Structured Streaming until the available data is processed, and
-reads the result back.  Results the stream still holds open at the end, or
-that late rows could have changed, are recomputed by the batch job for that
-part only, so the returned rows equal the batch result.
+"""Streaming runs of the rollups, chains and alert rules, with their repair.
+
+The bus messages feed one table of canonical events, which the other streams
+tail.  Each stream keeps its position and results in a folder of its own under
+the shared work space, so another run goes on where the last one stopped.  What
+a stream still holds open, or closed before late rows came, is computed by the
+batch operators for these windows or addresses only, so the returned rows equal
+the batch result.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from honeyflow.functions.severity import is_threat
 from honeyflow.operators import rollups as R
 from honeyflow.operators.chains import attack_chains as batch_chains
 from honeyflow.operators.chains import finish_chains
+from honeyflow.operators.documents import CANONICAL_SCHEMA
+from honeyflow.operators.enrich import geo_table
 from honeyflow.plans import metrics as PM
-from honeyflow.plans.rollups import events as canonical
-from honeyflow.session import configure, job_store, work_dir
-from honeyflow.sources.streams import read_parquet_stream
-from honeyflow.sources.tables import METRIC_SAMPLES, TECHNIQUE_MAP, load, table_path
+from honeyflow.session import configure, job_store
+from honeyflow.sources.streams import read_parquet_stream, read_stored
+from honeyflow.sources.tables import GEO_BLOCKS, METRIC_SAMPLES, TECHNIQUE_MAP, TOPIC_MESSAGES, load, table_path
 from honeyflow.streaming import alerts as SA
 from honeyflow.streaming import jobs as SJ
+from honeyflow.streaming.producers import canonical_events_stream
 
+EVENTS = CANONICAL_SCHEMA + ", day date"
 
-def stage_canonical(spark: SparkSession, base: str) -> str:
-    """Write the canonical events as a table partitioned by month; returns its folder."""
-    path = work_dir(spark, "canonical-events")
-    canonical(spark, base).withColumn("month", F.date_format("timestamp", "yyyyMM")) \
-        .write.partitionBy("month").parquet(path)
-    return path
 
-
-def _floor(ts: datetime, unit: timedelta) -> datetime:
-    epoch = datetime(1970, 1, 1, tzinfo=ts.tzinfo)
-    return epoch + ((ts - epoch) // unit) * unit
+def event_table(spark: SparkSession, base: str) -> str:
+    """Bring the table of canonical events up to date; returns the folder of the streams fed by it."""
+    source = table_path(base, TOPIC_MESSAGES)
+    store = job_store(configure(spark), "event-streams", source)
+    canonical_events_stream(read_parquet_stream(spark, source), geo_table(load(spark, base, GEO_BLOCKS)),
+                            f"{store}/events", f"{store}/position").awaitTermination()
+    return store
 
 
 def summary_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The hourly summary kept as one appended partial per micro-batch, merged on read."""
-    table = stage_canonical(spark, base)
-    store, checkpoint = work_dir(spark, "summary-partials"), work_dir(spark, "summary-checkpoint")
-    events = read_parquet_stream(spark, table, max_files_per_trigger=max_files_per_trigger)
-    SJ.summary_partials_stream(events, store, checkpoint).awaitTermination()
-    return R.finish_summary(spark.read.parquet(store))
-
-
-def _windowed(spark: SparkSession, base: str, build, batch, unit: timedelta, name: str,
-              max_files_per_trigger: int | None) -> DataFrame:
-    table = stage_canonical(spark, base)
-    store, checkpoint = work_dir(spark, f"{name}-store"), work_dir(spark, f"{name}-checkpoint")
-    events = read_parquet_stream(spark, table, max_files_per_trigger=max_files_per_trigger)
-    query = SJ.start_parquet(build(events), store, checkpoint)
-    query.awaitTermination()
-    since = SJ.StreamOutcome.of(query).repair_since()
-    full = spark.read.parquet(table)
-    if since is None:
-        return batch(full)
-    cutoff = _floor(since, unit) - unit
-    streamed = spark.read.schema(batch(full).schema).parquet(store) \
-        .where(F.col("time") < F.lit(cutoff))
-    repaired = batch(full.where(F.col("timestamp") >= F.lit(cutoff)))
-    return streamed.unionByName(repaired)
+    store = event_table(spark, base)
+    events = read_parquet_stream(spark, f"{store}/events", EVENTS, max_files_per_trigger)
+    SJ.summary_partials_stream(events, f"{store}/summary", f"{store}/summary-position").awaitTermination()
+    partials = R.summary_partials(spark.createDataFrame([], EVENTS)).schema
+    return R.finish_summary(read_stored(spark, f"{store}/summary", partials))
+
+
+def closed_results(events: DataFrame, results: DataFrame, arriving: DataFrame, arriving_key: Column, results_key: Column,
+                   store: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Run a stream of closed results; returns those that are final, and the events to compute the rest from.
+
+    ``arriving`` are the streamed rows that ``results`` counts in ``n_rows``, and
+    the keys tell which belong together.  ``events`` is the table behind both.
+    """
+    spark = events.sparkSession
+    queries = [SJ.start_parquet(results, f"{store}/closed", f"{store}/position"),
+               SJ.count_arrivals(arriving, arriving_key, f"{store}/arrived", f"{store}/arrived-position")]
+    for query in queries:
+        query.awaitTermination()
+    closed = read_stored(spark, f"{store}/closed", results.schema)
+    touched = SJ.lacking(read_stored(spark, f"{store}/arrived", SJ.ARRIVALS), closed, results_key)
+    final = closed.join(touched, results_key.cast("string") == touched["key"], "left_anti").drop("n_rows")
+    return final, events.join(touched, arriving_key.cast("string") == touched["key"], "left_semi"), touched
+
+
+def _windowed(spark: SparkSession, base: str, name: str, unit: str, stream: Callable[[DataFrame], DataFrame],
+              batch: Callable[[DataFrame], DataFrame], counted: Column, max_files_per_trigger: int | None) -> DataFrame:
+    store = event_table(spark, base)
+    arriving = read_parquet_stream(spark, f"{store}/events", EVENTS, max_files_per_trigger)
+    final, rest, _ = closed_results(read_stored(spark, f"{store}/events", EVENTS), stream(arriving), arriving.where(counted),
+                                    F.date_trunc(unit, "timestamp"), F.col("time"), f"{store}/{name}")
+    return final.unionByName(batch(rest))
 
 
 def hourly_events_stream(spark: SparkSession, base: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly mean and maximum of minute counts, emitted as each hour closes."""
-    return _windowed(spark, base, SJ.hourly_rollup_stream,
-                     lambda ev: R.hourly_events(R.event_points(ev)), timedelta(hours=1),
-                     "hourly-events", max_files_per_trigger)
+    return _windowed(spark, base, "hourly-events", "hour", SJ.hourly_rollup_stream,
+                     lambda ev: R.hourly_events(R.event_points(ev)), F.lit(True), max_files_per_trigger)
 
 
 def daily_threats_stream(spark: SparkSession, base: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily threat totals and mean risk, emitted as each UTC day closes."""
-    return _windowed(spark, base, SJ.daily_threat_stream,
-                     lambda ev: R.daily_threats(R.threat_points(ev)), timedelta(days=1),
-                     "daily-threats", max_files_per_trigger)
+    return _windowed(spark, base, "daily-threats", "day", SJ.daily_threat_stream,
+                     lambda ev: R.daily_threats(R.threat_points(ev)), is_threat(F.col("severity")), max_files_per_trigger)
 
 
 def attack_chains_stream(spark: SparkSession, base: str, gap_s: int = 1800,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Attack chains kept as per-address session state, appended when a session closes.
 
-    Chains of addresses with a session still open at the end (or every chain,
-    when rows were dropped as late) come from the batch job instead.
+    Addresses with an open session or late events get their chains from the batch job.
     """
-    table = stage_canonical(spark, base)
-    store, checkpoint = work_dir(spark, "chains-store"), work_dir(spark, "chains-checkpoint")
-    events = read_parquet_stream(spark, table, max_files_per_trigger=max_files_per_trigger)
-    query = SJ.start_parquet(SJ.chain_sessions_stream(events, gap_s), store, checkpoint)
-    query.awaitTermination()
+    store = event_table(spark, base)
+    arriving = read_parquet_stream(spark, f"{store}/events", EVENTS, max_files_per_trigger)
+    final, rest, _ = closed_results(read_stored(spark, f"{store}/events", EVENTS), SJ.chain_sessions_stream(arriving, gap_s),
+                                    arriving.where("source_ip is not null"), F.col("source_ip"), F.col("source_ip"),
+                                    f"{store}/chains-{gap_s}")
     techniques = load(spark, base, TECHNIQUE_MAP)
-    full = spark.read.parquet(table)
-    since = SJ.StreamOutcome.of(query).repair_since()
-    if since is None:
-        return batch_chains(full, techniques, gap_s)
-    open_from = since - timedelta(seconds=gap_s)
-    affected = full.where(F.col("source_ip").isNotNull() & (F.col("timestamp") >= F.lit(open_from))) \
-        .select("source_ip").distinct()
-    sessions = spark.read.parquet(store).drop("s")
-    streamed = finish_chains(sessions.join(affected, "source_ip", "left_anti"), techniques)
-    repaired = batch_chains(full.join(affected, "source_ip", "left_semi"), techniques, gap_s)
-    return streamed.unionByName(repaired)
+    return finish_chains(final, techniques).unionByName(batch_chains(rest, techniques, gap_s))
 
 
 def alert_hold_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None,

@@ -34,6 +34,15 @@ def read_parquet_stream(spark: SparkSession, path: str, schema=None,
     return reader.parquet(path)
 
 
+def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
+    """What a stream has stored so far under ``path``; no rows if it has stored nothing yet."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(path)
+    return rows.select(*spark.createDataFrame([], schema).columns)
+
+
 def read_topics(spark: SparkSession, bootstrap_servers: str, topics: list[str],
                 starting_offsets: str = "latest") -> DataFrame:
     """Subscribe to bus topics; rows have the envelope ``key, value, topic, partition, offset, timestamp``.

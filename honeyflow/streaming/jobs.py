@@ -1,19 +1,17 @@
 """Structured Streaming jobs built from the same operators as the batch jobs.
 
 Windowed jobs aggregate under an event-time watermark in append mode and
-emit a window once the watermark passes its end.  Rows behind the watermark
-are dropped by Spark; the jobs record how many, and ``repair_since`` tells a
-batch rerun which part of the result to recompute (the still-open tail, or
-everything when rows were dropped).  Partial-aggregate jobs use
-``foreachBatch`` and write each micro-batch to its own folder, so a replay
-after a restart overwrites instead of adding copies.
+emit a window once the watermark passes its end.  Spark drops rows that come
+later.  A second, stateless query therefore counts what arrives for each window
+or address; where a stored result holds fewer rows than arrived, late rows have
+touched it or it is still open, and only that part is computed again.
+Partial-aggregate jobs use ``foreachBatch`` and write each micro-batch to its own
+folder, so a replay after a restart overwrites instead of adding copies.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,42 +32,24 @@ def start_parquet(df: DataFrame, path: str, checkpoint: str, available_now: bool
     return w.start()
 
 
-class StreamOutcome:
-    """What a finished run tells the repair step."""
-
-    def __init__(self, watermark: datetime | None, dropped_rows: int, complete: bool = True):
-        self.watermark = watermark
-        self.dropped_rows = dropped_rows
-        # False when Spark kept only part of the run's progress history, so
-        # rows dropped in the forgotten batches cannot be ruled out.
-        self.complete = complete
-
-    @classmethod
-    def of(cls, query: StreamingQuery) -> "StreamOutcome":
-        watermark, dropped = None, 0
-        history = query.recentProgress
-        session = SparkSession.getActiveSession()
-        kept = int(session.conf.get("spark.sql.streaming.numRecentProgressUpdates", "100")) \
-            if session is not None else 100
-        for progress in history:
-            wm = (progress.get("eventTime") or {}).get("watermark")
-            if wm:
-                watermark = datetime.strptime(wm, "%Y-%m-%dT%H:%M:%S.%fZ").replace(tzinfo=timezone.utc)
-            for op in progress.get("stateOperators") or []:
-                dropped += int(op.get("numRowsDroppedByWatermark") or 0)
-        return cls(watermark, dropped, complete=len(history) < kept)
-
-    def repair_since(self) -> datetime | None:
-        """Earliest event time whose results the batch rerun must recompute.
-
-        None means everything: rows were dropped as late, the progress history
-        is incomplete, or no watermark was ever set.  Otherwise results at or
-        after the final watermark are still open in the stream's state.
-        """
-        if (self.dropped_rows > 0 or not self.complete or self.watermark is None
-                or self.watermark.year < 1971):
-            return None
-        return self.watermark
+ARRIVALS = "key string, n bigint"
+
+
+def count_arrivals(rows: DataFrame, key: Column, store: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Count the rows that arrive for each key, one partial count per micro-batch."""
+    def count(batch: DataFrame, batch_id: int) -> None:
+        batch.groupBy(key.cast("string").alias("key")).agg(F.count("*").alias("n")) \
+            .write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
+
+    w = rows.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint)
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")).start()
+
+
+def lacking(arrived: DataFrame, closed: DataFrame, key: Column) -> DataFrame:
+    """Keys for which more rows arrived than the ``n_rows`` of the closed results hold: open ones and those with late rows."""
+    held = closed.groupBy(key.cast("string").alias("key")).agg(F.sum("n_rows").alias("held"))
+    return arrived.groupBy("key").agg(F.sum("n").alias("n")).join(held, "key", "left") \
+        .where(F.coalesce("held", F.lit(0)) < F.col("n")).select("key")
 
 
 def summary_partials_stream(events: DataFrame, store: str, checkpoint: str,
@@ -96,9 +76,10 @@ def hourly_rollup_stream(events: DataFrame, delay: str = "10 minutes") -> DataFr
         .agg(F.count(F.lit(1)).alias("event_count"))
     hours = minutes.groupBy(F.window(F.window_time("w"), "1 hour").alias("h"),
                             "source_type", "severity") \
-        .agg(F.avg("event_count").alias("mean_events"), F.max("event_count").alias("max_events"))
+        .agg(F.avg("event_count").alias("mean_events"), F.max("event_count").alias("max_events"),
+             F.sum("event_count").alias("n_rows"))
     return hours.select(F.col("h.start").alias("time"), "source_type", "severity",
-                        "mean_events", "max_events")
+                        "mean_events", "max_events", "n_rows")
 
 
 def daily_threat_stream(events: DataFrame, delay: str = "10 minutes") -> DataFrame:
@@ -110,7 +91,7 @@ def daily_threat_stream(events: DataFrame, delay: str = "10 minutes") -> DataFra
     days = points.groupBy(F.window(F.window_time("w"), "1 day").alias("d"), "threat_type", "source") \
         .agg(F.sum("threat_count").alias("total_threats"), F.avg("risk_score").alias("avg_risk"))
     return days.select(F.col("d.start").alias("time"), "threat_type", "source",
-                       "total_threats", "avg_risk")
+                       "total_threats", "avg_risk", F.col("total_threats").alias("n_rows"))
 
 
 def chain_sessions_stream(events: DataFrame, gap_s: int = 1800, delay: str = "10 minutes") -> DataFrame:
@@ -128,4 +109,4 @@ def chain_sessions_stream(events: DataFrame, gap_s: int = 1800, delay: str = "10
         F.collect_set("destination_ip").alias("_assets"),
         F.max(severity_rank(F.col("severity"))).alias("_rank"),
         F.collect_set("event_type").alias("_types"),
-        F.min("us").alias("chain_start"), F.max("us").alias("_last"))
+        F.min("us").alias("chain_start"), F.max("us").alias("_last"), F.count("*").alias("n_rows")).drop("s")

@@ -20,7 +20,7 @@ from honeyflow.operators import agent as A
 from honeyflow.operators import documents as D
 from honeyflow.operators import normalize as N
 from honeyflow.operators.correlate import BURST_COLUMNS, correlate_bursts
-from honeyflow.operators.enrich import RangeTable, enrich_geo
+from honeyflow.operators.enrich import RangeTable, add_country, enrich_geo
 from honeyflow.session import written
 from honeyflow.sources.archive import store_documents
 from honeyflow.sources.landing import number_lines
@@ -76,13 +76,27 @@ def topic_archiver_stream(messages: DataFrame, archive_path: str, quarantine_pat
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with ledger.first_deliveries(batch.where(F.col("topic").isin(*D.SOURCE_TOPICS)), batch_id) as fresh:
-            decoded = D.decode_messages(fresh, D.SOURCE_TOPICS, keep_key=True, keep_value=True).persist()
+            decoded = D.decode_messages(fresh, D.SOURCE_TOPICS, keep_key=True, keep_value=True, distinct=False).persist()
             store_documents(decoded.where(F.col("reject_reason").isNull()), _folder(archive_path, batch_id))
             D.rejected(decoded, "topic_archiver").write.mode("overwrite").parquet(_folder(quarantine_path, batch_id))
             decoded.unpersist()
     return _start(messages, handle, checkpoint, available_now)
 
 
+def canonical_events_stream(messages: DataFrame, geo: RangeTable, events_path: str, checkpoint: str,
+                            available_now: bool = True) -> StreamingQuery:
+    """Source-topic messages to the table of canonical events, each identity once, by the event's day."""
+    ledger = OffsetLedger(checkpoint)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with ledger.first_deliveries(batch.where(F.col("topic").isin(*D.SOURCE_TOPICS)), batch_id) as fresh:
+            docs = D.decode_messages(fresh, D.SOURCE_TOPICS, distinct=False).where(F.col("reject_reason").isNull())
+            add_country(D.canonical_from_documents(docs), "source_ip", geo).select(*D.CANONICAL_COLUMNS) \
+                .withColumn("day", F.to_date("timestamp")) \
+                .write.mode("overwrite").partitionBy("day").parquet(_folder(events_path, batch_id))
+    return _start(messages, handle, checkpoint, available_now)
+
+
 def burst_stream(cowrie_records: DataFrame, delay: str = "10 minutes", window: str = "5 minutes",
                  threshold: int = 10) -> DataFrame:
     """Bursts over honeypot-cowrie records under an event-time watermark (append mode).
@@ -154,7 +168,7 @@ def agent_snapshot_stream(messages: DataFrame, alerts_path: str, training_path:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with ledger.first_deliveries(batch.where(F.col("topic") == D.HEALTH_TOPIC), batch_id) as fresh:
-            docs = D.decode_messages(fresh, [D.HEALTH_TOPIC]).where(F.col("reject_reason").isNull())
+            docs = D.decode_messages(fresh, [D.HEALTH_TOPIC], distinct=False).where(F.col("reject_reason").isNull())
             events = A.analysed(A.snapshot_inputs(docs)).persist()
             _file_agent_outputs(events, alerts_path, training_path, batch_id, min_level)
             events.unpersist()
