@@ -277,11 +277,21 @@ def conform_documents(messages: DataFrame, family: str) -> DataFrame:
         .drop("_failed", "value")
 
 
+def typed_schema(family: str) -> str:
+    """Columns of a family's stored documents: those of ``conform_documents``, and the month of their time."""
+    fields = ", ".join(f"{name} {kind}" for name, kind, _ in TEMPLATES[family][1])
+    return f"topic string, partition int, offset bigint, {fields}, extra map<string,string>, month string"
+
+
 def conform_rejects(messages: DataFrame, family: str, stage: str,
                     decoded: DataFrame | None = None) -> DataFrame:
     """Documents a template rejects, with the first failing field as the reason."""
-    bad = conform_all(messages, family, decoded).where(F.col("_failed").isNotNull())
-    return bad.select(
+    return template_rejects(conform_all(messages, family, decoded), stage)
+
+
+def template_rejects(typed: DataFrame, stage: str) -> DataFrame:
+    """What ``conform_all`` rejected, as the quarantine holds it."""
+    return typed.where(F.col("_failed").isNotNull()).select(
         F.lit(stage).alias("stage"),
         F.concat_ws(":", "topic", "partition", "offset").alias("source_ref"),
         F.concat(F.lit("invalid_field:"), F.col("_failed")).alias("reason"),

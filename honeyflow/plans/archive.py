@@ -9,10 +9,11 @@ from honeyflow.operators import documents as D
 from honeyflow.operators.enrich import add_country, geo_table
 from honeyflow.session import configure, job_store, work_dir, written
 from honeyflow.sources.archive import COLUMNS, read_archive
+from honeyflow.sources.search import newest, search_text
 from honeyflow.sources.sinks import write_canonical
-from honeyflow.sources.streams import read_parquet_stream
+from honeyflow.sources.streams import read_parquet_stream, read_stored
 from honeyflow.sources.tables import GEO_BLOCKS, TOPIC_MESSAGES, load, table_path
-from honeyflow.streaming.producers import topic_archiver_stream
+from honeyflow.streaming.producers import template_stream, topic_archiver_stream
 
 
 def topic_archiver(spark: SparkSession, base: str) -> DataFrame:
@@ -28,19 +29,35 @@ def topic_archiver(spark: SparkSession, base: str) -> DataFrame:
     return read_archive(spark, f"{store}/documents").select(*COLUMNS)
 
 
+SEARCHED = {"honeypot": "raw_log"}  # the templates' full-text fields
+
+
+def document_store(spark: SparkSession, base: str, family: str) -> str:
+    """Bring the typed documents of a family up to date; returns the folder that holds them, their rejects and token index."""
+    source = table_path(base, TOPIC_MESSAGES)
+    store = job_store(configure(spark), f"{family}-documents", source)
+    template_stream(read_parquet_stream(spark, source), family, store, SEARCHED.get(family)).awaitTermination()
+    return store
+
+
+def typed_documents(spark: SparkSession, base: str, family: str) -> DataFrame:
+    """The stored documents of a family, with the month of their time."""
+    return read_stored(spark, f"{document_store(spark, base, family)}/documents", D.typed_schema(family))
+
+
 def conform_honeypot_docs(spark: SparkSession, base: str) -> DataFrame:
-    """Honeypot documents typed to the honeypot template; invalid ones left out."""
-    return D.conform_documents(load(spark, base, TOPIC_MESSAGES), "honeypot")
+    """Honeypot documents typed to the honeypot template; invalid ones go to the quarantine."""
+    return typed_documents(spark, base, "honeypot").drop("month")
 
 
 def conform_firewall_docs(spark: SparkSession, base: str) -> DataFrame:
-    """Firewall documents typed to the firewall template; invalid ones left out."""
-    return D.conform_documents(load(spark, base, TOPIC_MESSAGES), "firewall")
+    """Firewall documents typed to the firewall template; invalid ones go to the quarantine."""
+    return typed_documents(spark, base, "firewall").drop("month")
 
 
 def conform_siem_docs(spark: SparkSession, base: str) -> DataFrame:
-    """SIEM documents typed to the SIEM template, nested indicators included."""
-    return D.conform_documents(load(spark, base, TOPIC_MESSAGES), "siem")
+    """SIEM documents typed to the SIEM template, nested indicators included; invalid ones go to the quarantine."""
+    return typed_documents(spark, base, "siem").drop("month")
 
 
 def typed_events(messages: DataFrame, topics: list[str] = D.SOURCE_TOPICS, also: tuple[str, ...] = ()) -> DataFrame:
@@ -122,34 +139,23 @@ DEFAULT_TERMS = ["wget", "busybox"]
 def raw_log_search(spark: SparkSession, base: str, terms: list[str] | None = None) -> DataFrame:
     """Term search on archived honeypot ``raw_log``: any term equal to a token matches.
 
-    Tokens are maximal runs of Unicode letters and digits, lower-cased.
+    Tokens are maximal runs of Unicode letters and digits, lower-cased.  Only
+    files that hold a term are read.
     """
-    wanted = sorted({t.lower() for t in (terms or DEFAULT_TERMS)})
-    docs = D.conform_documents(load(spark, base, TOPIC_MESSAGES), "honeypot") \
-        .where(F.col("raw_log").isNotNull())
-    tokens = F.split(F.lower("raw_log"), "[^\\p{L}\\p{Nd}]+")
-    matched = F.array_sort(F.array_intersect(F.array(*[F.lit(t) for t in wanted]), tokens))
-    return docs.select("topic", "partition", "offset", "timestamp", "raw_log",
-                       matched.alias("matched_terms")) \
-        .where(F.size("matched_terms") > 0)
-
-
-def integration_smoke_search(spark: SparkSession, base: str) -> DataFrame:
-    """Total hits in the honeypot-cowrie indices and the newest document.
-
-    One global aggregate: ``max_by`` keeps the newest row per partition and
-    merges the partials, so no sort of the whole index is needed.  Null times
-    sort last; ties go to the lowest partition, then offset.
+    store = document_store(spark, base, "honeypot")
+    found = search_text(spark, f"{store}/documents", D.typed_schema("honeypot"), f"{store}/tokens", "raw_log", terms or DEFAULT_TERMS)
+    return found.select("topic", "partition", "offset", "timestamp", "raw_log", "matched_terms")
+
+
+def integration_smoke_search(spark: SparkSession, base: str, pattern: str = "honeypot-cowrie-*", size: int = 1) -> DataFrame:
+    """Total hits in the honeypot indices that match ``pattern``, and the ``size`` newest documents, one row for each.
+
+    Null times sort last; ties go to the lowest partition, then offset.  Without
+    hits there is one row that says so.
     """
-    docs = D.conform_documents(load(spark, base, TOPIC_MESSAGES), "honeypot") \
-        .where(F.col("topic") == "honeypot-cowrie")
-    newest_key = F.struct(F.col("timestamp").isNotNull(), F.col("timestamp"),
-                          -F.col("partition"), -F.col("offset"))
-    row = F.struct("partition", "offset", "timestamp", "source_ip", "severity", "raw_log")
-    return docs.agg(F.count(F.lit(1)).alias("total_hits"),
-                    F.max_by(row, newest_key).alias("d")) \
-        .select("total_hits", "d.partition", "d.offset", "d.timestamp", "d.source_ip",
-                "d.severity", "d.raw_log")
+    total, found = newest(typed_documents(spark, base, "honeypot"), pattern, size)
+    shown = ["partition", "offset", "timestamp", "source_ip", "severity", "raw_log"]
+    return spark.range(1).select(F.lit(total).cast("bigint").alias("total_hits")).join(found.select(*shown), F.lit(True), "left")
 
 
 # Jobs of this module, each (spark, data_dir) -> DataFrame.

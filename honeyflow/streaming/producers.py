@@ -25,6 +25,7 @@ from honeyflow.session import written
 from honeyflow.sources.archive import store_documents
 from honeyflow.sources.landing import number_lines
 from honeyflow.sources.ledger import OffsetLedger
+from honeyflow.sources.search import index_files
 from honeyflow.sources.streams import MICROS_FORMAT, to_topic_records
 
 
@@ -97,6 +98,29 @@ def canonical_events_stream(messages: DataFrame, geo: RangeTable, events_path: s
     return _start(messages, handle, checkpoint, available_now)
 
 
+def template_stream(messages: DataFrame, family: str, store: str, text: str | None = None, available_now: bool = True) -> StreamingQuery:
+    """Type the documents of one family to their index template as they arrive, each identity once.
+
+    Accepted documents go to ``documents`` in the ``store`` folder, by topic and
+    month, and rejected ones to ``rejects``.  With ``text``, the words of that
+    field go to the token index in ``tokens``.
+    """
+    topics, ledger = D.TEMPLATES[family][0], OffsetLedger(f"{store}/position")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with ledger.first_deliveries(batch.where(F.col("topic").isin(*topics)), batch_id) as fresh:
+            typed = D.conform_all(fresh, family, D.decode_messages(fresh, topics, keep_value=True, distinct=False)).persist()
+            documents = _folder(f"{store}/documents", batch_id)
+            typed.where("_failed is null").drop("_failed", "value").withColumn("month", F.date_format("timestamp", "yyyy.MM")) \
+                .write.mode("overwrite").partitionBy("topic", "month").parquet(documents)
+            D.template_rejects(typed, f"conform_{family}_docs").write.mode("overwrite").parquet(_folder(f"{store}/rejects", batch_id))
+            typed.unpersist()
+        if text:
+            stored = batch.sparkSession.read.schema(D.typed_schema(family)).parquet(documents)
+            index_files(stored, text, _folder(f"{store}/tokens", batch_id))
+    return _start(messages, handle, f"{store}/position", available_now)
+
+
 def burst_stream(cowrie_records: DataFrame, delay: str = "10 minutes", window: str = "5 minutes",
                  threshold: int = 10) -> DataFrame:
     """Bursts over honeypot-cowrie records under an event-time watermark (append mode).
