@@ -103,24 +103,18 @@ def daily_threats(points: DataFrame) -> DataFrame:
 RETENTION = {"hot": timedelta(days=90), "warm": timedelta(days=365), "cold": timedelta(days=2555)}
 
 
-def apply_retention(points: DataFrame, as_of: datetime, policy: str = "hot",
-                    time_col: str = "time") -> DataFrame:
-    """Rows younger than the policy's duration as of ``as_of``; older rows expire.
+SKETCH_BITS = 14  # a sketch of 2**14 registers is 0.8 % off on average
 
-    A literal bound on the time column, so a store partitioned by date prunes
-    expired partitions instead of reading them.
-    """
-    cutoff = as_of - RETENTION[policy]
-    return points.where(F.col(time_col) >= F.lit(cutoff))
 
+def source_sketches(events: DataFrame) -> DataFrame:
+    """Event counts and a mergeable sketch of the distinct source addresses, by hour and source type."""
+    address = F.when(F.col("source_ip").isNotNull(), F.xxhash64("source_ip"))
+    return events.groupBy(F.date_trunc("hour", "timestamp").alias("time"), "source_type").agg(
+        F.count(F.lit(1)).alias("event_count"), F.hll_sketch_agg(address, SKETCH_BITS).alias("sources"))
 
-def approx_unique(events: DataFrame, keys: list, rsd: float = 0.01) -> DataFrame:
-    """Exact event count and HyperLogLog++ distinct source addresses per group.
 
-    Sketches merge across partitions, so the distinct estimate needs no
-    shuffle of the addresses themselves; ``rsd`` 0.01 keeps estimates well
-    inside a 5 % error.
-    """
-    return events.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("event_count"),
-        F.approx_count_distinct("source_ip", rsd).cast("double").alias("approx_unique"))
+def merge_sketches(partials: DataFrame, keys: list) -> DataFrame:
+    """Exact event counts and about how many distinct sources there are at a coarser grain, from the sketches alone."""
+    return partials.groupBy(*keys).agg(
+        F.sum("event_count").alias("event_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("sources")).cast("double").alias("approx_unique"))

@@ -13,7 +13,7 @@ from honeyflow.sources.search import newest, search_text
 from honeyflow.sources.sinks import write_canonical
 from honeyflow.sources.streams import read_parquet_stream, read_stored
 from honeyflow.sources.tables import GEO_BLOCKS, TOPIC_MESSAGES, load, table_path
-from honeyflow.streaming.producers import template_stream, topic_archiver_stream
+from honeyflow.streaming.producers import canonical_events_stream, template_stream, topic_archiver_stream
 
 
 def topic_archiver(spark: SparkSession, base: str) -> DataFrame:
@@ -85,6 +85,18 @@ def canonical_table(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path).drop("month")
 
 
+EVENTS = D.CANONICAL_SCHEMA + ", day date"
+
+
+def event_table(spark: SparkSession, base: str) -> str:
+    """Bring the table of canonical events up to date; returns the folder of the streams fed by it."""
+    source = table_path(base, TOPIC_MESSAGES)
+    store = job_store(configure(spark), "event-streams", source)
+    canonical_events_stream(read_parquet_stream(spark, source), geo_table(load(spark, base, GEO_BLOCKS)),
+                            f"{store}/events", f"{store}/position").awaitTermination()
+    return store
+
+
 def canonical_security_events(spark: SparkSession, base: str) -> DataFrame:
     """Honeypot, firewall and SIEM feeds as one typed event table with identity and country."""
     return canonical_events(load(spark, base, TOPIC_MESSAGES), load(spark, base, GEO_BLOCKS))

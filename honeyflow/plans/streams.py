@@ -19,27 +19,13 @@ from honeyflow.functions.severity import is_threat
 from honeyflow.operators import rollups as R
 from honeyflow.operators.chains import attack_chains as batch_chains
 from honeyflow.operators.chains import finish_chains
-from honeyflow.operators.documents import CANONICAL_SCHEMA
-from honeyflow.operators.enrich import geo_table
 from honeyflow.plans import metrics as PM
+from honeyflow.plans.archive import EVENTS, event_table
 from honeyflow.session import configure, job_store
 from honeyflow.sources.streams import read_parquet_stream, read_stored
-from honeyflow.sources.tables import GEO_BLOCKS, METRIC_SAMPLES, TECHNIQUE_MAP, TOPIC_MESSAGES, load, table_path
+from honeyflow.sources.tables import METRIC_SAMPLES, TECHNIQUE_MAP, load, table_path
 from honeyflow.streaming import alerts as SA
 from honeyflow.streaming import jobs as SJ
-from honeyflow.streaming.producers import canonical_events_stream
-
-EVENTS = CANONICAL_SCHEMA + ", day date"
-
-
-def event_table(spark: SparkSession, base: str) -> str:
-    """Bring the table of canonical events up to date; returns the folder of the streams fed by it."""
-    source = table_path(base, TOPIC_MESSAGES)
-    store = job_store(configure(spark), "event-streams", source)
-    canonical_events_stream(read_parquet_stream(spark, source), geo_table(load(spark, base, GEO_BLOCKS)),
-                            f"{store}/events", f"{store}/position").awaitTermination()
-    return store
-
 
 def summary_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The hourly summary kept as one appended partial per micro-batch, merged on read."""

@@ -10,12 +10,14 @@ keys, so no single task receives one hot key's month.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from honeyflow.operators.rollups import RETENTION
+from honeyflow.session import job_store, work_dir
 from honeyflow.sources.streams import MICROS_FORMAT, to_topic_records
 
 
@@ -86,12 +88,56 @@ def quarantine(rejects: DataFrame, path: str, mode: str = "append") -> None:
     rejects.write.mode(mode).partitionBy("stage").parquet(path)
 
 
-def expired_days(spark: SparkSession, path: str, as_of: datetime, policy: str = "hot") -> list[str]:
-    """Day partitions of a point store that the retention policy expires as of ``as_of``.
+def publish(df: DataFrame, name: str, source: str, write: Callable[[DataFrame, str], None]) -> DataFrame:
+    """Store a job's result as the newest version under ``name``, with one of the writers above; returns it as stored.
 
-    Returns the partition folder names; removing them is left to the store's
-    owner, so this never deletes data it did not write.
+    ``source`` is the input that it came from.  Readers of ``latest`` see the version before until this one is complete.
     """
-    cutoff = (as_of - RETENTION[policy]).strftime("%Y-%m-%d")
-    days = spark.read.parquet(path).select("day").distinct().where(F.col("day") < cutoff)
-    return sorted(f"day={r['day']}" for r in days.collect())
+    path = f"{job_store(df.sparkSession, name, source)}/version={time.time_ns()}"
+    write(df, path)
+    return _read_version(df.sparkSession, path, df.schema)
+
+
+def latest(spark: SparkSession, name: str, source: str, schema) -> DataFrame:
+    """The newest complete version that ``publish`` stored."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(job_store(spark, name, source))
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    marks = files.globStatus(spark._jvm.org.apache.hadoop.fs.Path(folder, "version=*/_SUCCESS")) or []
+    return _read_version(spark, max(m.getPath().getParent().toString() for m in marks), schema)
+
+
+def _read_version(spark: SparkSession, path: str, schema) -> DataFrame:
+    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema])
+
+
+class PointStore:
+    """A retention store of time-series points, by day, in a folder of its own making."""
+
+    def __init__(self, points: DataFrame, time_col: str = "time"):
+        self.spark, self.schema, self.time_col = points.sparkSession, points.schema, time_col
+        self.path = work_dir(self.spark, "points")
+        write_points(points, self.path, time_col=time_col)
+
+    def read(self) -> DataFrame:
+        return _read_version(self.spark, self.path, self.schema)
+
+    def expire(self, cutoff: datetime) -> list[str]:
+        """Drop all points before ``cutoff`` (UTC); returns the days dropped as a whole.
+
+        Days before it go with their folders, and only the day that the cutoff
+        splits is written again.  Later days keep their files.
+        """
+        path = self.spark._jvm.org.apache.hadoop.fs.Path
+        files = path(self.path).getFileSystem(self.spark._jsc.hadoopConfiguration())
+        days = sorted(s.getPath().getName().removeprefix("day=") for s in files.globStatus(path(self.path, "day=*")))
+        split = cutoff.strftime("%Y-%m-%d")
+        if split in days:
+            folder = f"{self.path}/day={split}"
+            kept = self.spark.read.parquet(folder).where(F.col(self.time_col) >= F.lit(cutoff))
+            kept.write.parquet(f"{self.path}-{split}")
+            files.delete(path(folder), True)
+            files.rename(path(f"{self.path}-{split}"), path(folder))
+        gone = [day for day in days if day < split]
+        for day in gone:
+            files.delete(path(self.path, f"day={day}"), True)
+        return gone

@@ -11,6 +11,8 @@ folder, so a replay after a restart overwrites instead of adding copies.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,13 +38,9 @@ ARRIVALS = "key string, n bigint"
 
 
 def count_arrivals(rows: DataFrame, key: Column, store: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Count the rows that arrive for each key, one partial count per micro-batch."""
-    def count(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy(key.cast("string").alias("key")).agg(F.count("*").alias("n")) \
-            .write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
-
-    w = rows.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint)
-    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")).start()
+    """Count the rows that arrive for each key."""
+    return partials_stream(rows, lambda batch: batch.groupBy(key.cast("string").alias("key")).agg(F.count("*").alias("n")),
+                           store, checkpoint, available_now)
 
 
 def lacking(arrived: DataFrame, closed: DataFrame, key: Column) -> DataFrame:
@@ -52,21 +50,23 @@ def lacking(arrived: DataFrame, closed: DataFrame, key: Column) -> DataFrame:
         .where(F.coalesce("held", F.lit(0)) < F.col("n")).select("key")
 
 
-def summary_partials_stream(events: DataFrame, store: str, checkpoint: str,
-                            available_now: bool = True) -> StreamingQuery:
-    """Append one partial hourly summary per micro-batch, idempotent on the batch id.
+def partials_stream(events: DataFrame, partial: Callable[[DataFrame], DataFrame], store: str, checkpoint: str,
+                    available_now: bool = True) -> StreamingQuery:
+    """Append one partial aggregate per micro-batch, idempotent on the batch id, to be merged on read."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        found = partial(batch)
+        writer = found.write.mode("overwrite")
+        (writer.partitionBy("month") if "month" in found.columns else writer).parquet(f"{store.rstrip('/')}/batch_id={batch_id}")
 
-    Partials are stored partitioned by ``yyyyMM`` of their date under a folder
-    per batch; ``operators.rollups.finish_summary`` merges them on read.
-    """
-    def write_partial(batch: DataFrame, batch_id: int) -> None:
-        partial = R.summary_partials(batch).withColumn("month", F.date_format("date", "yyyyMM"))
-        partial.write.mode("overwrite").partitionBy("month") \
-            .parquet(f"{store.rstrip('/')}/batch_id={batch_id}")
+    w = events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")).start()
 
-    w = events.writeStream.foreachBatch(write_partial).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")
-    return w.start()
+
+def summary_partials_stream(events: DataFrame, store: str, checkpoint: str,
+                            available_now: bool = True) -> StreamingQuery:
+    """Partial hourly summaries by ``yyyyMM`` of their date; ``operators.rollups.finish_summary`` merges them."""
+    return partials_stream(events, lambda batch: R.summary_partials(batch).withColumn("month", F.date_format("date", "yyyyMM")),
+                           store, checkpoint, available_now)
 
 
 def hourly_rollup_stream(events: DataFrame, delay: str = "10 minutes") -> DataFrame:
