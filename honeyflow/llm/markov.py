@@ -65,7 +65,8 @@ class StateModel:
 def fit_words(counts: DataFrame) -> WordModel:
     """The bounded part of a word model from ``(word, n)`` counts of any number of words."""
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = {bytes(w): n for w, n in counts.orderBy(F.desc("n"), "word").limit(FREQUENT).select("word", "n").collect()}
+    most = written(counts.orderBy(F.desc("n"), "word").limit(FREQUENT).select("word", "n"), "frequent-words")
+    frequent = {bytes(w): n for w, n in sorted(most.collect(), key=lambda r: (-r["n"], r["word"]))}
     own = {word: SHARED_CLASSES + i for i, word in enumerate(list(frequent)[:OWN_CLASSES])}
     sums = np.zeros((2, SHARED_CLASSES + len(own)))
     ending = F.crc32(F.substring("word", -3, 3)) % SHARED_CLASSES

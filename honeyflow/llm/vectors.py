@@ -104,7 +104,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, vector: str = "emb
     total = distinct.count()
     indexes: dict[int, Index] = {}
     samples: dict[int, list] = {}
-    for (sample,) in bounded_sample(distinct, "node", SAMPLE).select("vector").collect():
+    chosen = written(bounded_sample(distinct, "node", SAMPLE).select("vector"), "sample")  # the driver gets these rows only
+    for (sample,) in chosen.collect():
         samples.setdefault(len(sample), []).append(sample)
     for size, sample in samples.items():
         lists = int(min(math.sqrt(total), len(sample) / 16))

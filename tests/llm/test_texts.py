@@ -144,6 +144,14 @@ def test_mix_meets_its_targets(corpus, texts):
         assert abs(sum(r["times"] * r["size"] for r in mine) - target) <= max(r["size"] for r in mine)
 
 
+def test_frequent_words_are_those_of_all_partitions(spark, monkeypatch):
+    monkeypatch.setattr(markov, "FREQUENT", 50)
+    counts = spark.range(0, 4000, 1, 40).select(F.concat(F.lit("word-"), F.col("id")).cast("binary").alias("word"), (F.col("id") * 7 % 4001).alias("n"))
+    model = markov.fit_words(counts)
+    most = sorted(((i * 7 % 4001, f"word-{i}".encode()) for i in range(4000)), key=lambda p: (-p[0], p[1]))[:50]
+    assert list(model.counts.items()) == [(word, n) for n, word in most]
+
+
 def test_splitting_tree_deals_every_block():
     dealt = mixing.deal_blocks(np.array([50, 7, 0, 13]), 6, seed=1)
     assert dealt.sum(axis=0).tolist() == [50, 7, 0, 13]
@@ -188,20 +196,24 @@ def test_license_phrases_and_blocks(spark, texts):
     made = ["Released under the MIT License.", "cc by-nc, CC BY NC cc by nc", None, "", "license under mit the",
             "x\nThis work is licensed under the GNU Public License, version 3!\ny", "Apache License, Version 2.0 under the mit license",
             "a\n# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that",
-            "released " + "far apart " * 9 + "under " + "far apart " * 9 + "the license", "the license of " * 50 + "the GNU mit"]
+            "released " + "far apart " * 9 + "under " + "far apart " * 9 + "the license", "the license of " * 50 + "the GNU mit",
+            "Released under the GPL License", "Licensed under CC BY 4.0", "This work is licensed under the GNU Lesser General Public License version 3",
+            "This work is licensed under the GNU General Public License version 2", "This work is licensed under the GNU General\nPublic License, version 3"]
     df = spark.createDataFrame(list(enumerate(made)), "doc_id bigint, text string")
-    got = licenses.find_licenses(df, licenses.PHRASES, licenses.TEMPLATES).collect()
+    got = licenses.find_licenses(df, licenses.PHRASES, licenses.NOTICES).collect()
     for r, text in zip(sorted(got), made):
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())
         starts = [i for p in licenses.PHRASES for i in range(len(words)) if words[i:i + len(p.split())] == p.split()]
         assert (r["n_words"], r["n_phrases"]) == (len(words), len(starts))
         assert (r["first_word"], r["last_word"]) == ((min(starts), max(starts)) if starts else (None, None))
-        blocks = [(i, label, round(held / len(t), 6)) for template, label in licenses.TEMPLATES.items()
-                  for i, word in enumerate(words) if word in (t := set(template.split()))
-                  and (held := len(t & set(words[i:i + 2 * len(template.split())]))) >= 0.8 * len(t)]
+        blocks = [(i, n.label, round(held / len(t), 6)) for n in licenses.NOTICES
+                  for i, word in enumerate(words) if word in (t := set(n.text.split()))
+                  and (held := len(t & (window := set(words[i:i + 2 * len(n.text.split())])))) >= 0.8 * len(t)
+                  and window >= set(n.needs.split()) and not window & set(n.excludes.split())]
         assert sorted((b["block"], b["label"], round(b["containment"], 6)) for b in r["blocks"]) == sorted(blocks)
     labels = [{b["label"] for b in r["blocks"]} for r in sorted(got)]
     assert labels[7:9] == [{"bsd"}, set()]  # over a line break, and words scattered over one line
+    assert labels[10:] == [set(), set(), set(), set(), {"gpl-3"}]  # other licenses share most of the words
 
 
 def test_rules_count_repeats_and_keep_prose(corpus, texts):
@@ -256,7 +268,7 @@ def test_empty_tables(spark, corpus):
     none = corpus.limit(0)
     made = [bpe.encode_texts(none), repeats.without_repeats(none), simhash.near_duplicates(none),
             markov.score_texts(none, F.lit(True)), mixing.mixed(none), urls.filter_urls(none, urls.DOMAIN_RULES, url="text"),
-            licenses.find_licenses(none, licenses.PHRASES, licenses.TEMPLATES),
+            licenses.find_licenses(none, licenses.PHRASES, licenses.NOTICES),
             divergence.describe_divergence(none, divergence.language_references(none)),
             quality.score_quality(none, none.select("doc_id", F.lit(1).alias("quality"))),
             vectors.near_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int"))]
@@ -266,7 +278,7 @@ def test_empty_tables(spark, corpus):
 def test_extra_columns_do_not_clash(corpus):
     n = corpus.count()
     labels = corpus.select("doc_id", (F.length("text") > 300).cast("int").alias("quality"), "words")
-    made = [quality.score_quality(corpus, labels), licenses.find_licenses(corpus, licenses.PHRASES, licenses.TEMPLATES),
+    made = [quality.score_quality(corpus, labels), licenses.find_licenses(corpus, licenses.PHRASES, licenses.NOTICES),
             repeats.without_repeats(corpus), divergence.describe_divergence(corpus, divergence.language_references(corpus)),
             urls.filter_urls(corpus, urls.DOMAIN_RULES, url="text"), bpe.encode_texts(corpus)]
     for df in made:
