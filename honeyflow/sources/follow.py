@@ -31,6 +31,7 @@ FIELDS = ["file_path", "byte_offset", "ingest_time", "line"]
 HEAD = 256  # bytes at a file's start that tell it from a later one
 BLOCK = 1 << 20
 SPLIT_BYTES = 64 << 20  # new bytes of a file that one task reads
+OPEN_BYTES = 1 << 20  # what opening a file counts for when small ones share a task
 BATCH_BYTES = 4 << 20
 
 
@@ -67,10 +68,9 @@ def local_path(path: str) -> str:
 
 
 @dataclass
-class Stretch(InputPartition):
+class Stretch:
     """Lines that start in ``[begin, end)`` of a file; the first one does unless ``inside`` a line."""
     path: str
-    at: str
     number: int
     begin: int
     end: int
@@ -78,8 +78,14 @@ class Stretch(InputPartition):
     found: int
 
 
+@dataclass
+class Share(InputPartition):
+    """What one task reads: part of a large file, or many small ones."""
+    stretches: list[Stretch]
+
+
 class LogFollower(DataSourceStreamReader):
-    """Positions are ``{key: file}``: where a file's complete lines end, its first name, its present one and its start."""
+    """Positions are ``{key: file}``: where a file's complete lines end, its first name and its start."""
 
     def __init__(self, folder: str, pattern: str, position: str, strict: bool):
         self.folder, self.pattern, self.strict = folder, pattern, strict
@@ -104,7 +110,7 @@ class LogFollower(DataSourceStreamReader):
             end = last_line_end(path, file["end"], status.st_size)
             if end != file["end"]:
                 file = file | {"end": end, "start": start_of(path, min(end, HEAD)), "found": time.time_ns() // 1000}
-            now[key] = file | {"at": path}
+            now[key] = file
         now = dict(sorted(now.items()))
         if now != before:
             os.makedirs(os.path.dirname(self.journal), exist_ok=True)
@@ -120,15 +126,25 @@ class LogFollower(DataSourceStreamReader):
         except FileNotFoundError:
             return {}
 
-    def partitions(self, start: dict, end: dict) -> list[Stretch]:
-        parts = []
+    def partitions(self, start: dict, end: dict) -> list[Share]:
+        shares, room = [], 0
         for key, file in end.items():
             begin = start.get(key, {"end": 0})["end"]
-            parts += [Stretch(file["path"], file["at"], int(key.split("-")[0]), at, min(at + SPLIT_BYTES, file["end"]), at > begin, file["found"])
-                      for at in range(begin, file["end"], SPLIT_BYTES)]
-        return parts
-
-    def read(self, part: Stretch) -> Iterator[pa.RecordBatch]:
+            for at in range(begin, file["end"], SPLIT_BYTES):
+                part = Stretch(file["path"], int(key.split("-")[0]), at, min(at + SPLIT_BYTES, file["end"]), at > begin, file["found"])
+                cost = part.end - part.begin + OPEN_BYTES
+                if cost > room:
+                    shares.append(Share([]))
+                    room = SPLIT_BYTES
+                shares[-1].stretches.append(part)
+                room -= cost
+        return shares
+
+    def read(self, share: Share) -> Iterator[pa.RecordBatch]:
+        for part in share.stretches:
+            yield from self._lines(part)
+
+    def _lines(self, part: Stretch) -> Iterator[pa.RecordBatch]:
         path = self._present_name(part)
         if path is None:
             return
