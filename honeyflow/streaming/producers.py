@@ -26,7 +26,8 @@ from honeyflow.sources.archive import store_documents
 from honeyflow.sources.landing import number_lines
 from honeyflow.sources.ledger import OffsetLedger
 from honeyflow.sources.search import index_files
-from honeyflow.sources.streams import MICROS_FORMAT, to_topic_records
+from honeyflow.sources.sinks import archive_all, route_records
+from honeyflow.sources.streams import to_topic_records
 
 
 def _folder(path: str, batch_id: int) -> str:
@@ -209,10 +210,7 @@ def collector_stream(lines: DataFrame, archive_path: str, topics_path: str, chec
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         records = N.collect_records(batch).persist()
-        archived = records.where(F.col("destination") == "archive") \
-            .withColumn("date", F.to_date("ingest_time"))
-        archived.write.mode("overwrite").partitionBy("tag", "date").option("timestampFormat", MICROS_FORMAT).json(_folder(archive_path, batch_id))
-        records.where(F.col("destination") != "archive").write.mode("overwrite") \
-            .partitionBy("destination").parquet(_folder(topics_path, batch_id))
+        archive_all(records, _folder(archive_path, batch_id), "overwrite")
+        route_records(records, _folder(topics_path, batch_id), "overwrite")
         records.unpersist()
     return _start(lines, handle, checkpoint, available_now)
