@@ -24,7 +24,7 @@ from honeyflow.sources.streams import MICROS_FORMAT, to_topic_records
 def archive_monthly(docs: DataFrame, path: str, mode: str = "append") -> None:
     """Archived documents under ``topic=<t>/month=<yyyy.MM>``, from their ``index_name``."""
     docs.withColumn("month", F.regexp_extract("index_name", r"([0-9]{4}\.[0-9]{2})$", 1)) \
-        .write.mode(mode).partitionBy("topic", "month").parquet(path)
+        .hint("rebalance", "topic", "month").write.mode(mode).partitionBy("topic", "month").parquet(path)
 
 
 def archive_all(records: DataFrame, path: str, mode: str = "append") -> None:

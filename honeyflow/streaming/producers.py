@@ -95,7 +95,7 @@ def canonical_events_stream(messages: DataFrame, geo: RangeTable, events_path: s
             docs = D.decode_messages(fresh, D.SOURCE_TOPICS, distinct=False).where(F.col("reject_reason").isNull())
             add_country(D.canonical_from_documents(docs), "source_ip", geo).select(*D.CANONICAL_COLUMNS) \
                 .withColumn("day", F.to_date("timestamp")) \
-                .write.mode("overwrite").partitionBy("day").parquet(_folder(events_path, batch_id))
+                .hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(_folder(events_path, batch_id))
     return _start(messages, handle, checkpoint, available_now)
 
 
@@ -113,7 +113,7 @@ def template_stream(messages: DataFrame, family: str, store: str, text: str | No
             typed = D.conform_all(fresh, family, D.decode_messages(fresh, topics, keep_value=True, distinct=False)).persist()
             documents = _folder(f"{store}/documents", batch_id)
             typed.where("_failed is null").drop("_failed", "value").withColumn("month", F.date_format("timestamp", "yyyy.MM")) \
-                .write.mode("overwrite").partitionBy("topic", "month").parquet(documents)
+                .hint("rebalance", "topic", "month").write.mode("overwrite").partitionBy("topic", "month").parquet(documents)
             D.template_rejects(typed, f"conform_{family}_docs").write.mode("overwrite").parquet(_folder(f"{store}/rejects", batch_id))
             typed.unpersist()
         if text:
