@@ -11,7 +11,7 @@ together, while only counts pass through the tree.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
 import numpy as np
 import pandas as pd
@@ -26,6 +26,9 @@ from honeyflow.sources.tables import load
 WEIGHT_CYCLE = (5, 2, 1)  # weights of the sources in order of their names, over and over
 BLOCK_WORDS = 50_000  # words of a block, as long as a source has no more than BLOCKS of them
 BLOCKS = 4096
+MOST_BLOCK_WORDS = 2_000_000  # words of a block in the largest sources, which have more blocks
+SHARD_WORDS = 20_000_000  # words of an output shard, about 128 MB of text, once there are more than SHARDS
+SHARDS = 16
 
 
 def with_size(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
@@ -88,18 +91,25 @@ def turn_of(key: str, seed: int) -> Column:
     return F.xxhash64(F.col(key), F.lit(seed + 1))
 
 
+def shards_for(sources: DataFrame) -> int:
+    """How many shards the mix fills: more of them, not larger ones, as its words grow."""
+    words = sources.agg(F.sum("target")).first()[0] or 0
+    return max(SHARDS, math.ceil(words / SHARD_WORDS))
+
+
 def plan_mix(sizes: DataFrame, key: str = "doc_id", weights: tuple[float, ...] = WEIGHT_CYCLE, total: float = 1.5,
-             most: float = 2.0, shards: int = 16, seed: int = 3) -> tuple[DataFrame, DataFrame]:
+             most: float = 2.0, shards: int | None = None, seed: int = 3) -> tuple[DataFrame, DataFrame]:
     """Which blocks of each source the mix takes, how often, and for which shards.
 
     ``sizes`` has ``key``, ``source`` and ``size``.  Returns the sources
     (with ``source_size``, ``target``, the number of ``blocks``) and their
     blocks: all documents of a block are taken ``passes`` times, those whose
     turn is at most ``until`` once more, and ``shards`` names a shard for each
-    time.
+    time.  Without a number of ``shards``, ``shards_for`` sets it.
     """
     sources = source_targets(sizes, weights, total, most).withColumns({
-        "blocks": F.greatest(F.lit(1), F.least(F.lit(BLOCKS), F.ceil(F.col("source_size") / BLOCK_WORDS))).cast("bigint"),
+        "blocks": F.greatest(F.lit(1), F.least(F.lit(BLOCKS), F.ceil(F.col("source_size") / BLOCK_WORDS)),
+                             F.ceil(F.col("source_size") / MOST_BLOCK_WORDS)).cast("bigint"),
         "passes": F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)})
     sources = written(sources.withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size")), "mix-sources")
     placed = with_source(sizes, sources).withColumn("block", block_of(key, seed))
@@ -121,23 +131,35 @@ def plan_mix(sizes: DataFrame, key: str = "doc_id", weights: tuple[float, ...] =
              .withColumn("sum", F.sum("size").over(inner)).where(F.col("sum") - F.col("size") / 2 <= F.col("left"))
              .groupBy("s", "b").agg(F.max("turn").alias("until")))
 
-    quotas = blocks.groupBy("source").agg(
-        F.sum(F.col("passes") + (F.col("left") > 0).cast("int")).cast("bigint").alias("quota"))
+    # A source's blocks stand in a row, once for each time they are taken, and every shard gets a stretch of it.
+    times = F.col("passes") + (F.col("left") > 0).cast("int")
+    quotas = blocks.groupBy("source").agg(F.sum(times).cast("bigint").alias("quota"))
+    shards = shards or shards_for(sources)
 
     def deal(table: pd.DataFrame) -> pd.DataFrame:
         table = table.sort_values("source", na_position="last")
-        ends = deal_blocks(table["quota"].to_numpy(), shards, seed).cumsum(axis=0)
-        return pd.DataFrame({"s": table["source"], "ends": list(ends.T)})
-
-    ends = quotas.withColumn("all", F.lit(True)).groupBy("all").applyInPandas(deal, T.StructType([
-        T.StructField("s", sizes.schema["source"].dataType), T.StructField("ends", T.ArrayType(T.LongType()))]))
-    shard = lambda time: F.size(F.filter("ends", lambda end: end <= time * F.col("count") + F.col("place") - 1))
-    taken = (blocks.join(until, blocks["source"].eqNullSafe(until["s"]) & (blocks["block"] == until["b"]), "left").drop("s", "b")
-             .join(ends, F.col("source").eqNullSafe(F.col("s"))))
+        dealt = deal_blocks(table["quota"].to_numpy(), shards, seed)
+        shard, source = np.nonzero(dealt)
+        ends = dealt.cumsum(axis=0)[shard, source]
+        return pd.DataFrame({"s": table["source"].to_numpy()[source], "shard": shard,
+                             "start": ends - dealt[shard, source], "end": ends})
+
+    stretches = quotas.withColumn("all", F.lit(True)).groupBy("all").applyInPandas(deal, T.StructType([
+        T.StructField("s", sizes.schema["source"].dataType), *[T.StructField(c, T.LongType()) for c in ("shard", "start", "end")]]))
+    stretches = stretches.select("s", "shard", F.explode(F.sequence("start", F.col("end") - 1)).alias("position"))
+    turns = blocks.where(times > 0).select(
+        "source", "block", "place", "count", F.explode(F.sequence(F.lit(0), times.cast("int") - 1)).alias("time"))
+    shard_of = turns.join(stretches, turns["source"].eqNullSafe(stretches["s"])
+                          & (F.col("position") == F.col("time") * F.col("count") + F.col("place") - 1)) \
+        .groupBy(F.col("source").alias("s"), F.col("block").alias("b")).agg(
+            F.transform(F.array_sort(F.collect_list(F.struct("time", "shard"))), lambda t: t["shard"].cast("int")).alias("shards"))
+
+    same = lambda other: blocks["source"].eqNullSafe(other["s"]) & (blocks["block"] == other["b"])
+    taken = blocks.join(until, same(until), "left").drop("s", "b").join(shard_of, same(shard_of), "left")
     whole = F.when(F.col("left") >= F.col("words"), F.lit(2 ** 63 - 1)).otherwise(F.col("until"))
     return sources, written(taken.select(
         "source", "block", "passes", F.when(F.col("left") > 0, whole).alias("until"),
-        F.transform(F.sequence(F.lit(0), F.col("passes").cast("int")), shard).alias("shards")), "mix-plan")
+        F.coalesce("shards", F.array().cast("array<int>")).alias("shards")), "mix-plan")
 
 
 def with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
@@ -157,18 +179,21 @@ def take(rows: DataFrame, sources: DataFrame, plan: DataFrame, key: str = "doc_i
         F.slice("__shards", F.lit(1), times.cast("int")).alias("shards"))
 
 
-def mixed(docs: DataFrame, text: str = "text", key: str = "doc_id", shards: int = 16, seed: int = 3, **options) -> DataFrame:
-    """The mix itself: each document as often as the mix takes it, by shard and shuffled within.
+def mixed(docs: DataFrame, text: str = "text", key: str = "doc_id", shards: int | None = None, seed: int = 3,
+          **options) -> DataFrame:
+    """The mix itself: each document as often as the mix takes it, one shard a partition and shuffled within.
 
-    Keeps the columns of ``docs``.  Documents without words add nothing to any
-    source and are left out.
+    Keeps all columns of ``docs``, whatever their names.  Documents without words
+    add nothing to any source and are left out.  Repeated rows are taken alike, and
+    null keys and sources count as values of their own.
     """
     sizes = written(with_size(docs, [key, "source"], text), "sizes")
     sources, plan = plan_mix(sizes, key, shards=shards, seed=seed, **options)
-    rows = docs.where(F.length(F.btrim(F.col(text), F.lit(" \t\n\x0b\f\r"))) > 0)
-    taken = take(rows, sources, plan, key, seed).select(*docs.columns, F.posexplode("shards").alias("__time", "__shard"))
-    return (taken.repartition(shards, "__shard").sortWithinPartitions("__shard", F.xxhash64(key, "__time", F.lit(seed)))
-            .select(*docs.columns))
+    rows = docs.where(F.length(F.btrim(F.col(text), F.lit(" \t\n\x0b\f\r"))) > 0).select(
+        key, "source", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("__row"))
+    taken = take(rows, sources, plan, key, seed).select(key, "__row", F.posexplode("shards").alias("time", "shard"))
+    return (taken.repartitionById(shards or shards_for(sources), F.col("shard"))
+            .sortWithinPartitions(F.xxhash64(key, "time", F.lit(seed))).select("__row.*"))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

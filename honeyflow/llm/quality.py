@@ -21,8 +21,9 @@ from honeyflow.llm.texts import with_text_columns
 from honeyflow.llm.trees import bounded_sample, read_tree, tree_paths
 from honeyflow.sources.tables import load
 
-STATISTICS = ["words", "word_length", "distinct_words", "repeated_next", "upper_letters", "symbols",
-              "digits", "ends", "lines_repeated", "lone_symbols"]
+# The underscores keep these columns apart from those that documents have.
+STATISTICS = ["__words", "__word_length", "__distinct_words", "__repeated_next", "__upper_letters", "__symbols",
+              "__digits", "__ends", "__lines_repeated", "__lone_symbols"]
 SYMBOLS = b"#*$%&|<>=+~^_{}[]\\/@!"
 UPPER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LABELLED_ROWS = 20_000  # labelled documents a classifier is fitted on, at most
@@ -90,14 +91,15 @@ def score_quality(docs: DataFrame, labels: DataFrame, training: Column | None =
     ``training`` limits the label rows that may be learned from.  ``judged``
     holds the labelled documents if they are not among ``docs``.  Documents
     without text are scored by the statistics of an empty text.  Repeated rows
-    stay, and null labels or ids teach nothing.
+    stay, and null labels or ids teach nothing.  All other columns come out
+    unchanged; only an existing ``quality_score`` is replaced.
     """
     chosen = bounded_sample(labels.where(F.col("quality").isNotNull() & (F.lit(True) if training is None else training))
                             .select("doc_id", "quality"), "doc_id", LABELLED_ROWS)
     examples = (docs if judged is None else judged).select("doc_id", text).join(F.broadcast(chosen), "doc_id")
     score = fit_quality_rules(text_statistics(examples, ["doc_id", "quality"], text))
-    names = [c for c in (docs.columns if keep is None else keep) if c not in STATISTICS]
-    return text_statistics(docs, names, text).select(*names, score.alias("quality_score"))
+    names = [c for c in (docs.columns if keep is None else keep) if c.lower() != "quality_score"]
+    return text_statistics(docs, names, text).select(*[F.col(f"`{c}`") for c in names], score.alias("quality_score"))
 
 
 def held_out(key: Column) -> Column:

@@ -144,6 +144,17 @@ def test_mix_meets_its_targets(corpus, texts):
         assert abs(sum(r["times"] * r["size"] for r in mine) - target) <= max(r["size"] for r in mine)
 
 
+def test_every_shard_has_a_partition(spark):
+    df = spark.range(20_000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), (F.col("id") % 700).cast("int")).alias("text"),
+                                    F.when(F.col("id") % 3 > 0, F.concat(F.lit("s"), F.col("id") % 3)).alias("source"))
+    sizes = mixing.with_size(df, ["doc_id", "source"])
+    taken = mixing.take(sizes, *mixing.plan_mix(sizes, shards=64)).where("size > 0")
+    want = Counter((r["doc_id"], s) for r in taken.collect() for s in r["shards"])
+    got = mixing.mixed(df, shards=64).select("doc_id", F.spark_partition_id()).collect()
+    assert Counter(map(tuple, got)) == want
+    assert len({part for _, part in want}) == 64
+
+
 def test_frequent_words_are_those_of_all_partitions(spark, monkeypatch):
     monkeypatch.setattr(markov, "FREQUENT", 50)
     counts = spark.range(0, 4000, 1, 40).select(F.concat(F.lit("word-"), F.col("id")).cast("binary").alias("word"), (F.col("id") * 7 % 4001).alias("n"))
@@ -257,6 +268,21 @@ def test_url_rules_and_verdicts(spark):
     assert all(r["verdict"] in ("allow", "block") for r in got)
 
 
+def test_url_trees_judge_hosts_by_how_they_are_written(spark):
+    # Made-up hosts: unwanted ones have hyphens, and only half of their words are known.
+    draw = random.Random(8)
+    plain, known, new = ["river", "stone", "paper", "garden"], ["casino", "pills", "spam"], ["lottery", "replica", "miracle"]
+    made = [(i, f"http://{draw.choice(plain)}{i % 50}.com/{draw.choice('ab')}/{i}") for i in range(400)]
+    made += [(i, f"http://{draw.choice(known if i % 2 else new)}-{draw.choice('abc')}{i % 9}.com/{i}") for i in range(400, 500)]
+    df = spark.createDataFrame(made, "page_id bigint, url string").withColumn("length", F.lit("mine"))
+    told = F.when(F.col("page_id") % 2 == 1, (F.col("page_id") >= 400).cast("int"))  # odd ids are labelled
+    got = urls.filter_urls(df, urls.DOMAIN_RULES, label=told).where("page_id % 2 = 0").collect()
+    assert {r["rule"] for r in got} == {None} and {r["length"] for r in got} == {"mine"}
+    assert all((r["verdict"] == "block") == (r["page_id"] >= 400) for r in got)
+    labels = df.select(urls.unwanted_host(F.col("url")).alias("label"), "page_id").collect()
+    assert all(r["label"] == (r["page_id"] >= 400 and r["page_id"] % 2) for r in labels)
+
+
 def test_quality_rules_tell_held_out_documents(spark, medium):
     got = quality.scored_documents(spark, medium)
     judged = got.where("held_out").join(spark.read.parquet(f"{medium}/labels.parquet"), "doc_id")
@@ -283,3 +309,14 @@ def test_extra_columns_do_not_clash(corpus):
             urls.filter_urls(corpus, urls.DOMAIN_RULES, url="text"), bpe.encode_texts(corpus)]
     for df in made:
         assert df.count() == n and len(df.columns) == len({c.lower() for c in df.columns})
+
+
+def test_extra_columns_keep_their_values(corpus):
+    named = ["words", "Symbols", "length", "entropy", "blocks", "shards", "target", "size", "time", "passes"]
+    docs = corpus.drop("words").withColumns({c: F.concat(F.lit(c), F.col("doc_id")) for c in named})
+    labels = corpus.select("doc_id", (F.length("text") > 300).cast("int").alias("quality"))
+    kept = lambda df: rows(df.select("doc_id", *named))
+    assert kept(quality.score_quality(docs, labels)) == kept(docs)
+    assert kept(urls.filter_urls(docs, urls.DOMAIN_RULES, url="text")) == kept(docs)
+    mix = mixing.mixed(docs)
+    assert mix.columns == docs.columns and set(kept(mix)) <= set(kept(docs))
