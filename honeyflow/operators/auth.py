@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from honeyflow.functions.ip import ipv4_to_long
 from honeyflow.operators.correlate import sorted_list_text
+from honeyflow.operators.enrich import RangeTable
 from honeyflow.operators.normalize import LINE_ID
 from honeyflow.session import written
 
@@ -16,6 +18,10 @@ FAILED_PASSWORD_RE = r"Failed password for (invalid user )?(\S+) from (\S+) port
 PASSWORD_RE = r"(?s)\A(Accepted|Failed) password for (.*) from ([^ ]+) port [0-9]+ ssh2\z"
 HOUR = 3_600_000_000  # microseconds
 
+# sshd's whole message for any accepted login: method, user (any text) and source address.
+LOGIN_RE = r"(?s)\AAccepted [^ ]+ for (.*) from ([^ ]+) port [0-9]+ ssh2(:.*)?\z"
+EARTH_KM = 6371.0
+
 
 def failed_logins(records: DataFrame) -> DataFrame:
     """One row per failed SSH password attempt in ``system.auth`` collector records.
@@ -98,3 +104,45 @@ def break_ins(tried: DataFrame, attacks: DataFrame, more_than: int = 10) -> Data
         "login.*", "source_ip", (F.col("failed") + F.col("failed_earlier")).alias("failed_before"),
         (F.col("attacked") + F.col("attacked_earlier")).alias("honeypot_before")) \
         .where((F.col("failed_before") > more_than) | (F.col("honeypot_before") > 0))
+
+
+def accepted_logins(records: DataFrame) -> DataFrame:
+    """Every accepted SSH login, by any method; a file line counts once, as first read."""
+    rec = F.col("record")
+    message = F.when(rec["_SYSTEMD_UNIT"].isNotNull(), rec["MESSAGE"]).otherwise(rec["message"])
+    told = F.when(message.rlike(LOGIN_RE), F.struct(
+        F.col("event_time").alias("time"), F.regexp_extract(message, LOGIN_RE, 1).alias("username"),
+        F.regexp_extract(message, LOGIN_RE, 2).alias("source_ip")))
+    return records.where((F.col("destination") == "archive") & (F.col("tag") == "system.auth")) \
+        .select(*LINE_ID, "ingest_time", told.alias("told")) \
+        .groupBy(*LINE_ID).agg(F.min_by("told", "ingest_time").alias("told")) \
+        .where(F.col("told").isNotNull()).select(*LINE_ID, "told.*")
+
+
+def impossible_moves(logins: DataFrame, places: RangeTable, most_km_h: float = 1000.0) -> DataFrame:
+    """Logins too far from the same user's previous one for the time between them.
+
+    ``places`` gives ``latitude`` and ``longitude``; logins without a place or a
+    time are left out.  Each login is compared within its user's day, and a day's
+    first one with the last of the days before, so a busy account is spread over
+    many tasks.
+    """
+    placed = places.join(logins.where(F.col("time").isNotNull()), ipv4_to_long(F.col("source_ip"))).where("latitude is not null")
+    seen = written(placed.select("username", F.to_date("time").alias("day"),
+                                 F.struct("time", *LINE_ID, "source_ip", "latitude", "longitude").alias("now")), "placed-logins")
+    ends = seen.groupBy("username", "day").agg(F.max("now").alias("last"))
+    before = ends.select("username", "day", F.lag("last").over(Window.partitionBy("username").orderBy("day")).alias("before"))
+    previous = F.coalesce(F.lag("now").over(Window.partitionBy("username", "day").orderBy("now")), F.col("before"))
+    moves = seen.join(before, ["username", "day"]).withColumn("previous", previous).where(F.col("previous").isNotNull())
+    hours = (F.unix_micros("now.time") - F.unix_micros("previous.time")) / HOUR
+    return moves.withColumn("distance_km", distance_km("previous", "now")).where(F.col("distance_km") > most_km_h * hours).select(
+        *[F.col(f"now.{c}") for c in LINE_ID], "username", "now.time", "now.source_ip",
+        F.col("previous.time").alias("previous_time"), F.col("previous.source_ip").alias("previous_ip"), "distance_km")
+
+
+def distance_km(a: str, b: str) -> Column:
+    """The great-circle distance between two places, by their ``latitude`` and ``longitude``."""
+    angle = lambda place, c: F.radians(F.col(f"{place}.{c}"))
+    half = lambda c: F.pow(F.sin((angle(b, c) - angle(a, c)) / 2), 2)
+    return 2 * EARTH_KM * F.asin(F.sqrt(F.least(F.lit(1.0), half("latitude") + F.cos(angle(a, "latitude"))
+                                                * F.cos(angle(b, "latitude")) * half("longitude"))))

@@ -31,6 +31,14 @@ def geo_table(geo_blocks: DataFrame) -> RangeTable:
     return RangeTable(pieces, pieces_bound(geo_blocks, "ip_lo", "ip_hi"))
 
 
+def place_table(geo_blocks: DataFrame) -> RangeTable:
+    """Coordinates by address block; blocks that lack one are left out, and the narrowest block wins."""
+    known = geo_blocks.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    pieces = disjoint_ranges(known, "ip_lo", "ip_hi", payload=["latitude", "longitude"],
+                             order=[F.col("ip_hi") - F.col("ip_lo"), F.col("ip_lo"), F.col("latitude"), F.col("longitude")])
+    return RangeTable(pieces, pieces_bound(known, "ip_lo", "ip_hi"))
+
+
 def enrich_geo(df: DataFrame, ip_col: str, geo: RangeTable) -> DataFrame:
     """Add ``geolocation`` for a valid IPv4 address inside a block.
 

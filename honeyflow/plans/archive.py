@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+import secrets
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from honeyflow.operators import documents as D
 from honeyflow.operators.enrich import add_country, geo_table
-from honeyflow.session import configure, job_store, work_dir, written
+from honeyflow.operators.pseudonyms import hide_addresses
+from honeyflow.session import configure, job_store, kept_dir, work_dir, written
 from honeyflow.sources.archive import COLUMNS, read_archive
-from honeyflow.sources.search import newest, search_text
+from honeyflow.sources.search import matches, newest, search_text
 from honeyflow.sources.sinks import write_canonical
 from honeyflow.sources.streams import read_parquet_stream, read_stored
 from honeyflow.sources.tables import GEO_BLOCKS, TOPIC_MESSAGES, load, table_path
@@ -170,6 +174,52 @@ def integration_smoke_search(spark: SparkSession, base: str, pattern: str = "hon
     return spark.range(1).select(F.lit(total).cast("bigint").alias("total_hits")).join(found.select(*shown), F.lit(True), "left")
 
 
+PATTERNS = ["honeypot-*", "firewall-*", "siem-*"]
+
+
+def archive_search(spark: SparkSession, base: str, patterns: list[str] | None = None, size: int = 10) -> DataFrame:
+    """For every address that a SIEM reports: the total hits and the newest documents in each index pattern.
+
+    Hits are ranked without their text, which only the returned ones fetch from the archive.
+    """
+    wanted = siem_indicators(spark, base).select(F.col("value").alias("address")).where("address is not null").distinct()
+    key = F.split("event_key", ":")
+    events = typed_events(load(spark, base, TOPIC_MESSAGES)).select(
+        key[0].alias("topic"), key[1].cast("int").alias("partition"), key[2].cast("bigint").alias("offset"), "timestamp",
+        F.concat(key[0], F.lit("-"), F.date_format("ingest_time", "yyyy.MM")).alias("index_name"),
+        F.explode(F.array_distinct(F.array("source_ip", "destination_ip"))).alias("address"))
+    matched = [F.when(matches(F.col("index_name"), p), F.lit(p)) for p in patterns or PATTERNS]
+    hits = written(events.join(wanted, "address").withColumn("index_pattern", F.explode(F.array_compact(F.array(*matched)))), "hits")
+    newest_first = Window.partitionBy("address", "index_pattern").orderBy(F.desc("timestamp"), "topic", "partition", "offset")
+    top = hits.withColumn("hit_rank", F.row_number().over(newest_first)).where(F.col("hit_rank") <= size)
+    totals = hits.groupBy("address", "index_pattern").agg(F.count("*").alias("total_hits"))
+    stored = topic_archiver(spark, base).select("topic", "partition", "offset", "document")
+    return top.join(totals, ["address", "index_pattern"]).join(stored, ["topic", "partition", "offset"]).select(
+        "address", "index_pattern", "hit_rank", "total_hits", "index_name", "topic", "partition", "offset", "timestamp", "document")
+
+
+SHARING_KEY = "honeyflow.sharing.key"
+
+
+def sharing_key(spark: SparkSession) -> bytes:
+    """The secret key of pseudonyms: the session's ``honeyflow.sharing.key``, else one drawn once and kept in the shared work space."""
+    given = spark.conf.get(SHARING_KEY, None)
+    if given is None:
+        path = kept_dir(spark, "sharing-key")
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+        if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+            spark.createDataFrame([(secrets.token_hex(32),)], "key string").write.mode("overwrite").parquet(path)
+        given = spark.read.schema("key string").parquet(path).first()["key"]
+    return hashlib.blake2b(given.encode()).digest()
+
+
+def shared_honeypot_logs(spark: SparkSession, base: str) -> DataFrame:
+    """Honeypot documents for other researchers: addresses are pseudonyms that keep the network structure."""
+    documents = conform_honeypot_docs(spark, base).select(
+        "topic", "partition", "offset", "timestamp", "source_ip", "destination_ip", "destination_port", "attack_type", "severity", "raw_log")
+    return hide_addresses(documents, sharing_key(spark), ["source_ip", "destination_ip"], "raw_log")
+
+
 # Jobs of this module, each (spark, data_dir) -> DataFrame.
 JOBS = [
     "topic_archiver",
@@ -181,4 +231,6 @@ JOBS = [
     "siem_indicators",
     "raw_log_search",
     "integration_smoke_search",
+    "archive_search",
+    "shared_honeypot_logs",
 ]

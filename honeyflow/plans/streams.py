@@ -19,11 +19,12 @@ from honeyflow.functions.severity import is_threat
 from honeyflow.operators import rollups as R
 from honeyflow.operators.chains import attack_chains as batch_chains
 from honeyflow.operators.chains import finish_chains
+from honeyflow.operators.watermarks import late_events
 from honeyflow.plans import metrics as PM
-from honeyflow.plans.archive import EVENTS, event_table
+from honeyflow.plans.archive import EVENTS, event_table, typed_events
 from honeyflow.session import configure, job_store
 from honeyflow.sources.streams import read_parquet_stream, read_stored
-from honeyflow.sources.tables import METRIC_SAMPLES, TECHNIQUE_MAP, load, table_path
+from honeyflow.sources.tables import METRIC_SAMPLES, TECHNIQUE_MAP, TOPIC_MESSAGES, load, table_path
 from honeyflow.streaming import alerts as SA
 from honeyflow.streaming import jobs as SJ
 
@@ -113,6 +114,11 @@ def alert_hold_stream(spark: SparkSession, base: str, max_files_per_trigger: int
     return spark.read.schema(SA.STATE_COLUMNS).parquet(f"{store}/states").drop("batch_id")
 
 
+def watermark_losses(spark: SparkSession, base: str, delays: tuple[int, ...] = (0, 1, 10, 60, 360, 1440)) -> DataFrame:
+    """What each watermark delay, in minutes, would cost the burst windows: dropped events and incomplete windows."""
+    return late_events(typed_events(load(spark, base, TOPIC_MESSAGES)), list(delays))
+
+
 # Jobs of this module, each (spark, data_dir) -> DataFrame.
 JOBS = [
     "summary_stream",
@@ -120,4 +126,5 @@ JOBS = [
     "daily_threats_stream",
     "attack_chains_stream",
     "alert_hold_stream",
+    "watermark_losses",
 ]
