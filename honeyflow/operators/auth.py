@@ -119,6 +119,20 @@ def accepted_logins(records: DataFrame) -> DataFrame:
         .where(F.col("told").isNotNull()).select(*LINE_ID, "told.*")
 
 
+def auth_messages(records: DataFrame, without_text: DataFrame) -> DataFrame:
+    """``time`` and ``message`` of every auth record that has one; a file line counts once, as first read.
+
+    ``without_text`` names the journal lines whose message is no text.
+    """
+    rec = F.col("record")
+    journal = rec["_SYSTEMD_UNIT"].isNotNull()
+    read = records.where((F.col("destination") == "archive") & (F.col("tag") == "system.auth")) \
+        .select(*LINE_ID, "ingest_time", F.struct(F.col("event_time").alias("time"), F.when(journal, rec["MESSAGE"])
+                                                  .otherwise(rec["message"]).alias("message")).alias("told"))
+    told = read.groupBy(*LINE_ID).agg(F.min("ingest_time").alias("ingest_time"), F.min_by("told", "ingest_time").alias("told"))
+    return told.join(without_text, [*LINE_ID, "ingest_time"], "left_anti").where("told.message is not null").select(*LINE_ID, "told.*")
+
+
 def impossible_moves(logins: DataFrame, places: RangeTable, most_km_h: float = 1000.0) -> DataFrame:
     """Logins too far from the same user's previous one for the time between them.
 

@@ -277,3 +277,9 @@ def collect_records(lines: DataFrame) -> DataFrame:
         .otherwise(F.array(F.lit("archive")))
     return staged.select(F.explode(destinations).alias("destination"), "tag", *LINE_ID,
                          "ingest_time", "event_time", tagged.alias("record"))
+
+
+def journal_lines_without_text(lines: DataFrame) -> DataFrame:
+    """Journal lines whose ``MESSAGE`` is no JSON string; the journal writes messages that are no text as lists of bytes."""
+    told = F.try_variant_get(J.parse_object(py_strip(decode_utf8_lossy(F.col("line")))), "$.MESSAGE", "variant")
+    return lines.where(F.col("tag") == JOURNAL_TAG).where(F.schema_of_variant(told) != "STRING").select(*LINE_ID, "ingest_time")

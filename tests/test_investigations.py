@@ -11,7 +11,9 @@ import random
 from honeyflow.operators.auth import accepted_logins, impossible_moves
 from honeyflow.operators.enrich import place_table
 from honeyflow.operators.networks import heavy_networks
+from honeyflow.operators.normalize import JOURNAL_TAG, journal_lines_without_text
 from honeyflow.operators.pseudonyms import hide_addresses, pseudonymizer
+from honeyflow.operators.templates import message_templates
 from honeyflow.operators.watermarks import late_events
 from honeyflow.plans import archive
 
@@ -148,3 +150,28 @@ def test_shared_logs_hold_no_address_of_the_originals(spark, small):
         if r["source_ip"] and ":" not in r["source_ip"]:
             assert mine["source_ip"] == hidden(r["source_ip"])
         assert (mine["severity"], mine["timestamp"]) == (r["severity"], r["timestamp"])
+
+
+def test_templates_are_learned_from_the_records(spark):
+    dice = random.Random(7)
+    names = [a + b for a in "abcdefg" for b in "hijklm"] + ["root"] * 30 + ["user"] * 5
+    forms = [lambda: f"Failed login for {dice.choice(names)} from 10.0.{dice.randrange(99)}.7 port {dice.randrange(9999)}",
+             lambda: f"session  opened by {dice.choice(['cron', 'sshd'])}", lambda: f" closed user {dice.choice(names)} 10.0.0.{dice.randrange(99)} now"]
+    messages = [dice.choice(forms)() for _ in range(3000)] + ["", " \t", "one odd message that nobody knows"]
+    df = spark.createDataFrame([(m, at(i)) for i, m in enumerate(messages)], "message string, time timestamp")
+    got = message_templates(df).collect()
+    assert {r["template"] for r in got} == {"Failed login for <*> from <*> port <*>", "session opened by cron", "session opened by sshd",
+                                           "closed user <*> <*> now", "", " ".join(["<*>"] * 6)}
+    for r in got:
+        mine = [o["time"] for o in got if o["template"] == r["template"]] if r["time"] < at(20) else None
+        assert all(t in ("<*>", w) for t, w in zip(r["template"].split(), r["message"].split(), strict=True))
+        assert mine is None or (r["template_count"], r["first_seen"]) == (len(mine), min(mine))
+    assert len(got) == len(messages) and message_templates(df.limit(0)).count() == 0
+
+
+def test_journal_messages_that_are_no_text(spark):
+    lines = [("host.journal", '{"MESSAGE": "[1,2]"}'), ("host.journal", '{"MESSAGE": [1,2]}'), ("host.journal", '{"MESSAGE": 7}'),
+             ("host.journal", '{"OTHER": 7}'), ("other", '{"MESSAGE": 7}'), ("host.journal", "no json")]
+    df = spark.createDataFrame([(JOURNAL_TAG if tag == "host.journal" else tag, "/j", i, at(0), line.encode()) for i, (tag, line) in enumerate(lines)],
+                               "tag string, file_path string, byte_offset bigint, ingest_time timestamp, line binary")
+    assert {r["byte_offset"] for r in journal_lines_without_text(df).collect()} == {1, 2}
