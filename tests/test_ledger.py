@@ -8,6 +8,7 @@ import random
 
 import pytest
 
+from honeyflow.sources import ledger as L
 from honeyflow.sources.archive import read_archive
 from honeyflow.sources.ledger import OffsetLedger
 from honeyflow.sources.streams import read_parquet_stream
@@ -60,6 +61,22 @@ def test_a_batch_that_runs_again_takes_the_same_messages(spark, tmp_path):
         assert ledger.snapshot(spark, batch_id).count() == 2 * sum(o - 1 not in taken for o in taken)
 
 
+def test_a_busy_bus_partition_is_taken_in_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(L, "BLOCK_BITS", 3)
+    ledger = OffsetLedger(str(tmp_path))
+    batches = [range(3, 45), [*range(40, 61), 70, 2], [*range(100), 7]]
+    taken = set()
+    for batch_id, offsets in enumerate(batches):
+        batch = spark.createDataFrame([("t", 0, o) for o in offsets], "topic string, partition int, offset bigint")
+        groups = L.place_offsets(ledger.snapshot(spark, batch_id - 1), batch).groupBy("topic", "partition", "block").count().collect()
+        assert max(g["count"] for g in groups) <= 8 and sum(g["count"] for g in groups) == len(set(offsets))
+        with ledger.first_deliveries(batch, batch_id) as fresh:
+            assert sorted(r["offset"] for r in fresh.collect()) == sorted(set(offsets) - taken)
+        taken |= set(offsets)
+    assert sorted(tuple(r) for r in ledger.snapshot(spark, 1).collect()) == [("t", 0, 2, 60), ("t", 0, 70, 70)]
+    assert [tuple(r) for r in ledger.snapshot(spark, 2).collect()] == [("t", 0, 0, 99)]
+
+
 def test_snapshots_are_triaged_after_a_batch_without_any(spark, tmp_path):
     landed = str(tmp_path / "landed")
     snapshot = json.dumps({"host": "h", "timestamp": "2026-01-06T12:00:00", "status": "critical", "cpu_percent": 99.0})
