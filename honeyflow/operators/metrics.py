@@ -182,12 +182,15 @@ def cumulative_on_grid(counts: DataFrame, keys: list[str], start: datetime, end:
     tick ``t_us``.  A running sum per key gives the value at each counted
     tick; each value then holds until the key's next counted tick, and is
     exploded over those ticks (as timestamps, flat columns) after the
-    shuffle, so the grid itself is never shuffled.  Returns ``(*keys, t, value)``.
+    shuffle, so the grid itself is never shuffled.  A few bytes of counts
+    become thousands of rows, so the keys are dealt over all shuffle
+    partitions, however small these look.  Returns ``(*keys, t, value)``.
     """
+    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     step_us = step_s * MICROS
     end_us = _micros(end)
     w = Window.partitionBy(*keys).orderBy("t_us")
-    stepped = counts.select(
+    stepped = counts.repartition(tasks, *keys).select(
         *keys, "t_us",
         F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("double").alias("value"),
         F.coalesce(F.lead("t_us").over(w), F.lit(end_us + step_us)).alias("_next"))

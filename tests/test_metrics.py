@@ -84,6 +84,13 @@ def test_event_counters_step_values(spark):
     assert got == [(0, 3.0), (15, 3.0), (30, 5.0), (45, 5.0), (60, 5.0)]
 
 
+def test_event_counters_are_spread_over_tasks(spark):
+    counts = spark.createDataFrame([(f"k{i}", 0, 1) for i in range(100)], "k string, t_us bigint, n bigint")
+    out = M.cumulative_on_grid(counts, ["k"], EPOCH, EPOCH + dt.timedelta(hours=1))
+    per_task = [r["count"] for r in out.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(per_task) == 100 * 241 and max(per_task) < 50 * 241
+
+
 def duck(base, sql):
     con = duckdb.connect()
     con.sql(f"CREATE VIEW metric_samples AS SELECT * FROM '{base}/metric_samples.parquet'")
