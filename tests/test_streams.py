@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from honeyflow.plans import context, metrics, rollups, streams
+from honeyflow.sources import ledger
 from honeyflow.sources.streams import read_parquet_stream
-from honeyflow.sources.tables import METRIC_SAMPLES, load
+from honeyflow.sources.tables import GEO_BLOCKS, METRIC_SAMPLES, TOPIC_MESSAGES, load, table_path
 from honeyflow.streaming import alerts as SA
 
 
@@ -22,6 +23,20 @@ def test_summary_stream_equals_batch(spark, small):
     assert same_rows(got, rollups.events_summary_view(spark, small), {"risk_score", "risk_sum"})
 
 
+def land_messages(spark, small, base, condition):
+    """Add some of the bus messages to the tables in ``base``."""
+    load(spark, small, GEO_BLOCKS).write.mode("ignore").parquet(table_path(base, GEO_BLOCKS))
+    load(spark, small, TOPIC_MESSAGES).where(condition).write.mode("append").parquet(table_path(base, TOPIC_MESSAGES))
+
+
+def test_summary_stream_takes_offsets_in_blocks(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "BLOCK_BITS", 2)
+    for condition in ("offset % 7 < 4", "offset % 7 > 2"):  # some messages come again
+        land_messages(spark, small, str(tmp_path), condition)
+        got = streams.summary_stream(spark, str(tmp_path))
+        assert same_rows(got, rollups.events_summary_view(spark, str(tmp_path)), {"risk_score", "risk_sum"})
+
+
 def test_hourly_stream_equals_batch(spark, small):
     got = streams.hourly_events_stream(spark, small, max_files_per_trigger=2)
     assert same_rows(got, rollups.hourly_security_events(spark, small), {"mean_events"})
