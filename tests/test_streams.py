@@ -47,6 +47,14 @@ def test_daily_stream_equals_batch(spark, small):
     assert same_rows(got, rollups.daily_threat_trends(spark, small), {"avg_risk"})
 
 
+def test_daily_stream_takes_offsets_in_blocks(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "BLOCK_BITS", 2)
+    for condition in ("offset % 7 < 4", "offset % 7 > 2"):  # some messages come again
+        land_messages(spark, small, str(tmp_path), condition)
+        got = streams.daily_threats_stream(spark, str(tmp_path))
+        assert same_rows(got, rollups.daily_threat_trends(spark, str(tmp_path)), {"avg_risk"})
+
+
 def test_chain_stream_equals_batch(spark, small):
     got = streams.attack_chains_stream(spark, small, max_files_per_trigger=2)
     assert same_rows(got, context.attack_chains(spark, small))
