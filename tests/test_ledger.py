@@ -77,6 +77,14 @@ def test_a_busy_bus_partition_is_taken_in_blocks(spark, tmp_path, monkeypatch):
     assert [tuple(r) for r in ledger.snapshot(spark, 2).collect()] == [("t", 0, 0, 99)]
 
 
+def test_messages_are_shuffled_before_copies_are_dropped(spark, tmp_path):
+    batch = spark.createDataFrame([("t", 0, o % 5, str(o % 5).encode()) for o in range(9)], "topic string, partition int, offset bigint, value binary")
+    with OffsetLedger(str(tmp_path)).first_deliveries(batch, 0) as fresh:
+        plan = spark._jvm.PythonSQLUtils.explainString(fresh._jdf.queryExecution(), "simple")
+        assert 0 < plan.index("partial_first(value") < plan.index("Exchange")  # a plan starts with its last step
+        assert sorted((r["offset"], bytes(r["value"])) for r in fresh.collect()) == [(o, str(o).encode()) for o in range(5)]
+
+
 def test_snapshots_are_triaged_after_a_batch_without_any(spark, tmp_path):
     landed = str(tmp_path / "landed")
     snapshot = json.dumps({"host": "h", "timestamp": "2026-01-06T12:00:00", "status": "critical", "cpu_percent": 99.0})
