@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import json
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from honeyflow.sources import ledger as L
 from honeyflow.sources.archive import read_archive
@@ -85,6 +87,15 @@ def test_messages_are_shuffled_before_copies_are_dropped(spark, tmp_path):
         assert sorted((r["offset"], bytes(r["value"])) for r in fresh.collect()) == [(o, str(o).encode()) for o in range(5)]
 
 
+def test_a_large_batch_is_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(L, "TASK_MESSAGES", 20)
+    batch = spark.range(800).selectExpr("'t' topic", "0 partition", "id % 600 offset", "cast(cast(id % 600 as string) as binary) value")
+    with OffsetLedger(str(tmp_path)).first_deliveries(batch, 0) as fresh:
+        taken = fresh.select("offset", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r["offset"] for r in taken) == list(range(600))
+    assert max(Counter(r["task"] for r in taken).values()) < 60
+
+
 def test_snapshots_are_triaged_after_a_batch_without_any(spark, tmp_path):
     landed = str(tmp_path / "landed")
     snapshot = json.dumps({"host": "h", "timestamp": "2026-01-06T12:00:00", "status": "critical", "cpu_percent": 99.0})
